@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap when the
+    side is large; a larger side is returned unhinted and joined by shuffle
+    (AQE may still pick a broadcast from run-time sizes).
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
