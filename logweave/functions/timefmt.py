@@ -3,7 +3,8 @@
 Logged event times are text. Only an optionally signed decimal integer that
 fits in 64 bits and lands in the years 0001 to 9999 counts as an instant;
 anything else ('', '-', 'null', words, out-of-range numbers) gives NULL.
-Formatting uses the session time zone, which jobs set to UTC.
+Text layouts are always UTC wall-clock time, whatever the session time zone:
+they format a ``timestamp_ntz`` built from the epoch by arithmetic.
 """
 
 from __future__ import annotations
@@ -38,18 +39,35 @@ def epoch_ms_to_timestamp(text: Column | str) -> Column:
     return F.timestamp_millis(epoch_ms(text))
 
 
+MS_PER_DAY = 86_400_000
+
+
+def utc_wall_clock(ms: Column) -> Column:
+    """The UTC wall-clock time of epoch milliseconds as ``timestamp_ntz``."""
+    days = F.floor(ms / F.lit(MS_PER_DAY))
+    ms_of_day = ms - days * F.lit(MS_PER_DAY)
+    midnight = F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(secs=(ms_of_day / F.lit(1000)).cast("decimal(18,3)"))
+
+
+def utc_date_text(ts: Column | str) -> Column:
+    """'yyyy-MM-dd' UTC date of a timestamp column."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MS_PER_DAY * 1000))
+    return F.date_format(F.date_from_unix_date(days.cast("int")), DATE_FORMAT)
+
+
 def minute_key(text: Column | str, fallback_minute: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm' of the event time, or ``fallback_minute`` when invalid.
 
     The fallback is an argument rather than the wall clock, so reruns agree.
     """
     fb = F.lit(fallback_minute) if isinstance(fallback_minute, str) else fallback_minute
-    return F.coalesce(F.date_format(epoch_ms_to_timestamp(text), MINUTE_FORMAT), fb)
+    return F.coalesce(F.date_format(utc_wall_clock(epoch_ms(text)), MINUTE_FORMAT), fb)
 
 
 def event_date(text: Column | str) -> Column:
-    """'yyyy-MM-dd' of the event time, or NULL when invalid."""
-    return F.date_format(epoch_ms_to_timestamp(text), DATE_FORMAT)
+    """'yyyy-MM-dd' UTC date of the event time, or NULL when invalid."""
+    return F.date_format(utc_wall_clock(epoch_ms(text)), DATE_FORMAT)
 
 
 def time_formats(text: Column | str) -> list[Column]:
@@ -60,19 +78,28 @@ def time_formats(text: Column | str) -> list[Column]:
     the text is not a valid instant.
     """
     ts = epoch_ms_to_timestamp(text)
+    wall = utc_wall_clock(epoch_ms(text))
     return [
         ts.alias("event_ts"),
-        F.date_format(ts, SECOND_FORMAT).alias("ts_text"),
-        F.date_format(ts, COMPACT_FORMAT).alias("ts_compact"),
+        F.date_format(wall, SECOND_FORMAT).alias("ts_text"),
+        F.date_format(wall, COMPACT_FORMAT).alias("ts_compact"),
         F.unix_millis(ts).alias("epoch_ms"),
     ]
 
 
 def parse_compact(text: Column | str) -> Column:
-    """Parse 'yyyyMMddHHmmss' text into a timestamp (NULL when malformed)."""
-    return F.try_to_timestamp(_col(text), F.lit(COMPACT_FORMAT))
+    """Parse UTC 'yyyyMMddHHmmss' text into epoch milliseconds (NULL when malformed)."""
+    return _ntz_to_epoch_ms(F.try_to_timestamp(_col(text), F.lit(COMPACT_FORMAT)).cast("timestamp_ntz"))
 
 
 def parse_seconds_text(text: Column | str) -> Column:
-    """Parse 'yyyy-MM-dd HH:mm:ss' text into a timestamp (NULL when malformed)."""
-    return F.try_to_timestamp(_col(text), F.lit(SECOND_FORMAT))
+    """Parse UTC 'yyyy-MM-dd HH:mm:ss' text into epoch milliseconds (NULL when malformed)."""
+    return _ntz_to_epoch_ms(F.try_to_timestamp(_col(text), F.lit(SECOND_FORMAT)).cast("timestamp_ntz"))
+
+
+def _ntz_to_epoch_ms(ntz: Column) -> Column:
+    days = F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date"))
+    ms_of_day = (
+        F.hour(ntz) * 3_600_000 + F.minute(ntz) * 60_000 + (F.second(ntz) * 1000)
+    ).cast("bigint")
+    return days.cast("bigint") * F.lit(MS_PER_DAY) + ms_of_day

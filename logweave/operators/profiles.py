@@ -76,16 +76,19 @@ def marker_test(profile: Profile, line: str = "line"):
     )
 
 
-def select_payloads(lines: DataFrame, profile: Profile, group: list[str] | None = None) -> DataFrame:
+def select_payloads(
+    lines: DataFrame, profile: Profile, group: list[str] | None = None, dedup: bool = True
+) -> DataFrame:
     """Lines to de-duplicated payload texts for ``profile``.
 
     ``lines`` has a ``line`` column; ``group`` columns (such as the run date)
     are kept and de-duplication happens within each group. Returns ``group``
-    columns, ``payload`` and the profile's envelope fields.
+    columns, ``payload`` and the profile's envelope fields. ``dedup=False``
+    keeps every line (a record delivered twice counts twice).
     """
     group = list(group or [])
     df = lines.where(marker_test(profile)) if (profile.all_of or profile.any_of or profile.none_of) else lines
-    if profile.dedup == "line":
+    if dedup and profile.dedup == "line":
         df = df.select(*group, "line").distinct()
     if not profile.enveloped:
         return df.select(*group, F.col("line").alias("payload"))
@@ -93,7 +96,7 @@ def select_payloads(lines: DataFrame, profile: Profile, group: list[str] | None
     payload = env["_env"]["message"]
     extra = [F.col("_env")[k].alias(k) for k in profile.envelope_fields]
     out = env.where(payload.isNotNull()).select(*group, payload.alias("payload"), *extra)
-    if profile.dedup == "payload":
+    if dedup and profile.dedup == "payload":
         out = out.select(*group, "payload").distinct()
     return out
 
@@ -103,15 +106,18 @@ def flatten_events(
     profile: Profile | str = DEFAULT_PROFILE,
     spec: FieldSpec = EVENT_SPEC,
     group: list[str] | None = None,
+    dedup: bool = True,
 ) -> DataFrame:
     """Flatten app log lines with a profile into one row per logged event.
 
     ``lines`` needs a ``line`` column. The flat profile returns its five
     top-level columns; the receive-time profile appends ``receive_time``.
+    ``group`` columns are kept and bound de-duplication; ``dedup=False``
+    skips it.
     """
     prof = profile_named(profile) if isinstance(profile, str) else profile
     group = list(group or [])
-    payloads = select_payloads(lines, prof, group)
+    payloads = select_payloads(lines, prof, group, dedup)
     if prof.flat:
         return flatten_top_level(payloads, FLAT_KEYS, keep=group)
     overrides = {}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.functions.text import row_shape_ok
 from logweave.functions.timefmt import DATE_FORMAT, time_formats
@@ -17,6 +18,8 @@ from logweave.operators import metrics, quality
 from logweave.operators.dimension import enrich_events, unknown_ids
 from logweave.operators.flatten import EVENT_SPEC, FieldSpec, default_if_empty, default_if_null
 from logweave.operators.profiles import flatten_events
+from logweave.session import work_path
+from logweave.sinks.tables import overwrite_partitions
 from logweave.sources.tables import read_table
 
 EVENT_COLUMNS = EVENT_SPEC.names
@@ -262,3 +265,28 @@ def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
 def resent_payload_report(spark: SparkSession, root: str) -> DataFrame:
     """Upload texts found inside two or more distinct envelopes."""
     return quality.resent_payloads(app_lines(spark, root)).select("message", "lines", "distinct_lines", "hosts")
+
+
+# Partition overwrite ------------------------------------------------------------
+
+HISTORY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in HISTORY_COLUMNS])
+
+
+def load_into_event_table(new_rows: DataFrame, table_path: str) -> None:
+    """Write daily event rows into the table at ``table_path``, replacing only their dates."""
+    overwrite_partitions(new_rows.select(*HISTORY_COLUMNS), table_path, ["dt"])
+
+
+def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The event table with ``dt`` read as text (not inferred as a date)."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(table_path)
+
+
+def event_partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Final contents of an event table that first holds the earlier loads and then
+    receives the daily load of the app logs, date partitions replaced one by one."""
+    table_path = work_path(spark, "tables", "event_table", unique=True)
+    history = read_table(spark, root, "event_history").select(*HISTORY_COLUMNS)
+    history.write.mode("overwrite").partitionBy("dt").parquet(table_path)
+    load_into_event_table(event_etl_daily(spark, root), table_path)
+    return read_event_table(spark, table_path)
