@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.cookies import cookie_pairs, identity_columns
 from logweave.functions.json import STRICT_JSON, ends_like_object
+from logweave.operators.staging import once
 
 # The Apache layout: IP _ _ [_:TIME _] DOMAIN "METHOD PATH _" STATUS VICE BYTES
 # "FIRST" "SECOND" _ "COOKIE". Captures, in order: client_ip, hourkey, domain,
@@ -76,7 +77,7 @@ def parse_envelope(line: Column | str = "line") -> Column:
 def envelope_fields(df: DataFrame, keep: list[str], line: str = "line") -> DataFrame:
     """Adds ``valid`` (line is a JSON object), ``type`` (text, NULL if absent or
     null) and ``message`` (NULL unless a JSON string)."""
-    staged = df.select(*keep, parse_envelope(line).alias("_env"))
+    staged = once(df, keep, parse_envelope(line), "_env")
     env = F.col("_env")
     msg = env["message"]
     return staged.select(
@@ -137,9 +138,7 @@ def parse_access(df: DataFrame, keep: list[str]) -> DataFrame:
 
     ``df`` has ``type`` and ``message``. The layout regex runs once per row.
     """
-    staged = df.select(
-        *keep, "type", "message", _matched_captures(F.col("type"), F.col("message")).alias("_joined")
-    )
+    staged = once(df, [*keep, "type", "message"], _matched_captures(F.col("type"), F.col("message")), "_joined")
     has_sep = F.col("message").contains(_SEP)
     matched = F.when(has_sep, layout_match(F.col("type"), F.col("message"))).otherwise(
         F.coalesce(F.col("_joined").contains(_SEP), F.lit(False))

@@ -15,7 +15,8 @@ element columns; an empty array gives no row; a null element gives a row with
 '' in the element columns.
 
 Each level is parsed once into ``map<string,string>`` and held in its own
-column, so Catalyst keeps one parse per document however many keys are read.
+column (through ``staging.once``, so filters on the output, such as the
+row-shape check, read map lookups instead of parsing again).
 Everything stays in built-in expressions (no Python UDF), and the explode is
 a plain ``Generate`` inside the same stage: flattening adds no shuffle.
 """
@@ -36,6 +37,7 @@ from logweave.functions.json import (
     parse_array,
     parse_object,
 )
+from logweave.operators.staging import once
 
 # Item forms of a field list.
 _TOP = re.compile(r"^\w+$")
@@ -141,10 +143,12 @@ def flatten(
     keep = list(keep or [])
     overrides = dict(overrides or {})
     p = "_obj"
-    staged = df.select(*keep, *[v.alias(f"_ovr_{k}") for k, v in overrides.items()], parse_object(F.col(payload)).alias(p))
+    carry = keep + [f"_ovr_{k}" for k in overrides]
+    staged = df.select(*keep, *[v.alias(f"_ovr_{k}") for k, v in overrides.items()], F.col(payload).alias("_text"))
+    staged = once(staged, carry, parse_object(F.col("_text")), p)
     if require_object:
         staged = staged.where(F.col(p).isNotNull())
-    carry = keep + [f"_ovr_{k}" for k in overrides] + [p]
+    carry = carry + [p]
 
     # One parsed column per distinct parent path, shallow first.
     parents: list[tuple[str, ...]] = []
@@ -156,14 +160,14 @@ def flatten(
                     parents.append(prefix)
     for prefix in parents:
         up = p if len(prefix) == 1 else _parent_col(prefix[:-1])
-        staged = staged.select(*carry, child_object(F.col(up), prefix[-1]).alias(_parent_col(prefix)))
+        staged = once(staged, carry, child_object(F.col(up), prefix[-1]), _parent_col(prefix))
         carry.append(_parent_col(prefix))
 
     arr = spec.array_name
     if arr is not None:
         elements = F.coalesce(parse_array(F.col(p)[arr]), F.array(F.lit(None).cast("string")))
         staged = staged.select(*carry, F.explode(elements).alias("_el"))
-        staged = staged.select(*carry, "_el", parse_object(F.col("_el")).alias("_el_obj"))
+        staged = once(staged, carry + ["_el"], parse_object(F.col("_el")), "_el_obj")
 
     outputs = []
     for item in spec.items:
@@ -198,7 +202,7 @@ def flatten_top_level(
     Rows whose payload is not a JSON object are dropped.
     """
     keep = list(keep or [])
-    staged = df.select(*keep, parse_object(F.col(payload)).alias("_obj")).where(F.col("_obj").isNotNull())
+    staged = once(df, keep, parse_object(F.col(payload)), "_obj").where(F.col("_obj").isNotNull())
     return staged.select(*keep, *[member_text(F.col("_obj"), k, NO_PARENT).alias(k) for k in keys])
 
 

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.json import parse_object
 from logweave.functions.timefmt import event_date, minute_key
+from logweave.operators.staging import once
 
 
 def pv_uv(events: DataFrame, keys: list[str], device: str = "device_id") -> DataFrame:
@@ -85,9 +87,7 @@ def host_line_counts(lines: DataFrame, group: list[str]) -> DataFrame:
 
     Counted before any de-duplication or marker test.
     """
-    from logweave.functions.json import parse_object
-
-    parsed = lines.select(*group, parse_object(F.col("line")).alias("_env"))
+    parsed = once(lines, group, parse_object(F.col("line")), "_env")
     valid = parsed.where(F.col("_env").isNotNull())
     hosts = valid.select(*group, F.coalesce(F.col("_env")["host"], F.lit("null")).alias("host"))
     return hosts.groupBy(*group, "host").agg(F.count(F.lit(1)).alias("line_count"))

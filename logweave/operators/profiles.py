@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from logweave.functions.json import parse_object
 from logweave.functions.text import contains_all, contains_any, contains_none
 from logweave.operators.flatten import EVENT_SPEC, FieldSpec, flatten, flatten_top_level
+from logweave.operators.staging import once
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def select_payloads(
         df = df.select(*group, "line").distinct()
     if not profile.enveloped:
         return df.select(*group, F.col("line").alias("payload"))
-    env = df.select(*group, parse_object(F.col("line")).alias("_env"))
+    env = once(df, group, parse_object(F.col("line")), "_env")
     payload = env["_env"]["message"]
     extra = [F.col("_env")[k].alias(k) for k in profile.envelope_fields]
     out = env.where(payload.isNotNull()).select(*group, payload.alias("payload"), *extra)

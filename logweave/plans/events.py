@@ -18,6 +18,7 @@ from logweave.operators import metrics, quality
 from logweave.operators.dimension import enrich_events, unknown_ids
 from logweave.operators.flatten import EVENT_SPEC, FieldSpec, default_if_empty, default_if_null
 from logweave.operators.profiles import flatten_events
+from logweave.operators.staging import once
 from logweave.session import work_path
 from logweave.sinks.tables import overwrite_partitions
 from logweave.sources.tables import read_table
@@ -207,9 +208,10 @@ def run_audit(lines: DataFrame, profile: str = "manual", spec: FieldSpec = EVENT
 
     prof = profile_named(profile)
     dt = F.date_format("file_date", DATE_FORMAT).alias("dt")
-    staged = lines.select(dt, "line", parse_object(F.col("line")).alias("_env"))
+    staged = once(lines.select(dt, "line"), ["dt", "line"], parse_object(F.col("line")), "_env")
+    staged = once(staged, ["dt", "line", "_env"], parse_object(F.col("_env")["message"]), "_payload")
     msg = F.col("_env")["message"]
-    selected = marker_test(prof) & msg.isNotNull() & parse_object(msg).isNotNull()
+    selected = marker_test(prof) & msg.isNotNull() & F.col("_payload").isNotNull()
     read_counts = staged.groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("_env").isNotNull(), 1)).alias("json_lines"),
