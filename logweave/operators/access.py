@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.cookies import cookie_pairs, identity_columns
+from logweave.functions.cookies import cookie_keys, cookie_values, identity_columns
 from logweave.functions.json import STRICT_JSON, ends_like_object
 from logweave.operators.staging import once
 
@@ -157,8 +157,8 @@ def parse_access(df: DataFrame, keep: list[str]) -> DataFrame:
 
 def with_identity(df: DataFrame) -> DataFrame:
     """Adds the six cookie identity columns after the existing ones."""
-    staged = df.select("*", cookie_pairs("cookie").alias("_pairs"))
-    return staged.select(*df.columns, *identity_columns(F.col("_pairs")))
+    staged = df.select("*", cookie_keys("cookie").alias("_keys"), cookie_values("cookie").alias("_values"))
+    return staged.select(*df.columns, *identity_columns(F.col("_keys"), F.col("_values")))
 
 
 def unparsed(df: DataFrame, keep: list[str]) -> DataFrame:

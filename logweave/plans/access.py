@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.cookies import cookie_pairs as pairs_of
-from logweave.functions.cookies import identity_columns, last_pairs
+from logweave.functions.cookies import cookie_keys, cookie_values, identity_columns, last_pair_rows
 from logweave.operators import access
 from logweave.sources.tables import read_table
 
@@ -40,15 +39,15 @@ def access_nginx(spark: SparkSession, root: str) -> DataFrame:
 
 def cookie_pairs(spark: SparkSession, root: str) -> DataFrame:
     """One row per parsed line and cookie key, with the value of the key's last pair."""
-    lines = parsed_lines(spark, root).select(*LINE_KEY, last_pairs(pairs_of("cookie")).alias("_pairs"))
-    exploded = lines.select(*LINE_KEY, F.explode("_pairs").alias("_p"))
-    return exploded.select(*LINE_KEY, F.col("_p")["k"].alias("cookie_key"), F.col("_p")["v"].alias("cookie_value"))
+    return last_pair_rows(parsed_lines(spark, root).select(*LINE_KEY, "cookie"), LINE_KEY)
 
 
 def cookie_identity(spark: SparkSession, root: str) -> DataFrame:
     """The six visitor identity columns of each parsed line."""
-    lines = parsed_lines(spark, root).select(*LINE_KEY, pairs_of("cookie").alias("_pairs"))
-    return lines.select(*LINE_KEY, *identity_columns(F.col("_pairs")))
+    lines = parsed_lines(spark, root).select(
+        *LINE_KEY, cookie_keys("cookie").alias("_keys"), cookie_values("cookie").alias("_values")
+    )
+    return lines.select(*LINE_KEY, *identity_columns(F.col("_keys"), F.col("_values")))
 
 
 def access_type_routing(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logweave.functions.cookies import cookie_pairs, identity_columns, last_pairs
+from logweave.functions.cookies import cookie_keys, cookie_values, identity_columns, last_pair_rows
 from logweave.functions.json import is_json_object
 from logweave.functions.text import row_shape_ok, space_tokens
 from logweave.functions.timefmt import epoch_ms, minute_key, time_formats
@@ -110,15 +110,15 @@ def test_profiles_overlap_and_dedup(spark):
 )
 def test_cookie_identity(spark, cookie, expected):
     df = spark.createDataFrame([(cookie,)], "cookie string")
-    row = df.select(*identity_columns(cookie_pairs("cookie"))).first().asDict()
+    row = df.select(*identity_columns(cookie_keys("cookie"), cookie_values("cookie"))).first().asDict()
     for k, v in expected.items():
         assert row[k] == v
 
 
 def test_cookie_last_pairs(spark):
-    df = spark.createDataFrame([("a=1; b=2; a=3; c=4; b=5",)], "cookie string")
-    pairs = df.select(last_pairs(cookie_pairs("cookie")).alias("p")).first()["p"]
-    assert [(p["k"], p["v"]) for p in pairs] == [("a", "3"), ("c", "4"), ("b", "5")]
+    df = spark.createDataFrame([(1, "a=1; b=2; a=3; c=4; b=5"), (2, "-"), (3, None)], "id int, cookie string")
+    rows = sorted(tuple(r) for r in last_pair_rows(df, ["id"]).collect())
+    assert rows == [(1, "a", "3"), (1, "b", "5"), (1, "c", "4")]
 
 
 @pytest.mark.parametrize(
