@@ -22,6 +22,7 @@ from logweave.session import work_path
 from logweave.sources.tables import read_table
 from logweave.streaming import events as sev
 from logweave.streaming.sinks import (
+    add_to_totals,
     partition_writer,
     read_batches,
     read_latest_snapshot,
@@ -368,23 +369,32 @@ def start_event_metrics(
 
     * flatten the batch with ``profile``, de-duplicating within the batch;
     * write its minute counts and PV/UV under ``out/minutes`` and ``out/pv_uv``;
+    * add its minute counts to the running totals under ``out/totals``;
     * write the offset ranges it read under ``out/ledger``.
 
-    Every output is keyed by batch id and overwritten on replay, so running
-    totals (``running_totals``) are sums over batches and never double count.
+    Every output is keyed by batch id and overwritten on replay. A totals
+    snapshot is the previous snapshot plus the batch's counts, so a replay
+    writes the same totals and nothing is counted twice; each batch costs
+    the size of the totals, not of the whole history.
     """
+    totals_written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         try:
             rows = sev.stream_rows(batch, profile=profile, dedup=True).persist()
-            metrics.minute_counts(rows, fallback_minute).write.mode("overwrite").parquet(
-                f"{out}/minutes/batch_id={batch_id}"
-            )
+            minutes = metrics.minute_counts(rows, fallback_minute).persist()
+            minutes.write.mode("overwrite").parquet(f"{out}/minutes/batch_id={batch_id}")
             metrics.pv_uv(rows, ["event_id"]).write.mode("overwrite").parquet(f"{out}/pv_uv/batch_id={batch_id}")
+            add_to_totals(
+                spark, f"{out}/totals", MINUTE_SCHEMA, ["event_id", "minute", "app_version"], ["events"],
+                minutes, batch_id, written=totals_written,
+            )
             offsets.offset_ranges(batch, batch_id).drop("batch_id").write.mode("overwrite").parquet(
                 f"{out}/ledger/batch_id={batch_id}"
             )
+            minutes.unpersist()
             rows.unpersist()
         finally:
             batch.unpersist()
@@ -394,9 +404,8 @@ def start_event_metrics(
 
 
 def running_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Running minute counts of the event-metrics job: the sum over its batches."""
-    minutes = read_batches(spark, f"{out}/minutes", MINUTE_SCHEMA)
-    return minutes.groupBy("event_id", "minute", "app_version").agg(F.sum("events").cast("bigint").alias("events"))
+    """Running minute counts of the event-metrics job, as of its newest batch."""
+    return read_latest_snapshot(spark, f"{out}/totals", MINUTE_SCHEMA)
 
 
 def stream_event_metrics(spark: SparkSession, root: str, fallback_minute: str = DEFAULT_FALLBACK_MINUTE) -> DataFrame:

@@ -5,6 +5,8 @@
 * A result that is whole in every batch (complete mode) is written by
   ``foreachBatch`` to ``<path>/batch_id=<id>``, overwriting only that folder,
   so a replayed batch rewrites the same snapshot; readers take the newest.
+  Older snapshots that the same writer made are removed once a newer one is
+  written, so the folder does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -15,15 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch_id"
 
+# Snapshots a writer keeps: the newest and the one before it, so a reader
+# that listed the folder just before a write still finds its snapshot.
+KEEP_SNAPSHOTS = 2
 
-def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's result to its own folder."""
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/{BATCH_COL}={batch_id}"
+
+
+def snapshot_writer(path: str, keep: int = KEEP_SNAPSHOTS) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's whole result to its own folder."""
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        batch.write.mode("overwrite").parquet(batch_path(path, batch_id))
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep:
+            _delete(batch.sparkSession, batch_path(path, written.pop(0)))
 
     return write
 
@@ -32,7 +54,7 @@ def partition_writer(path: str, transform: Callable[[DataFrame, int], DataFrame]
     """A ``foreachBatch`` function writing ``transform(batch, id)`` to the batch's folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch, batch_id).write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        transform(batch, batch_id).write.mode("overwrite").parquet(batch_path(path, batch_id))
 
     return write
 
@@ -43,13 +65,59 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(full).parquet(path)
 
 
+def newest_batch(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> int | None:
+    """The greatest batch id under ``path`` (below ``before`` when given), or None.
+
+    Reads only the partition column, so Spark answers from folder names.
+    """
+    try:
+        batches = read_batches(spark, path, schema).select(BATCH_COL)
+    except AnalysisException:
+        return None  # nothing written yet
+    if before is not None:
+        batches = batches.where(F.col(BATCH_COL) < F.lit(before))
+    return batches.agg(F.max(BATCH_COL)).first()[0]
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    return read_batches(spark, path, schema).where(F.col(BATCH_COL) == F.lit(batch_id)).select(*schema.names)
+
+
 def read_latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest batch's snapshot under ``path``, without the ``batch_id`` column."""
-    batches = read_batches(spark, path, schema)
-    newest = batches.agg(F.max(BATCH_COL)).first()[0]
+    newest = newest_batch(spark, path, schema)
     if newest is None:
         return spark.createDataFrame([], schema)
-    return batches.where(F.col(BATCH_COL) == F.lit(newest)).select(*schema.names)
+    return read_snapshot(spark, path, schema, newest)
+
+
+def add_to_totals(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: list[str],
+    counts: list[str],
+    delta: DataFrame,
+    batch_id: int,
+    keep: int = KEEP_SNAPSHOTS,
+    written: list[int] | None = None,
+) -> None:
+    """Write snapshot ``batch_id`` of running totals: the newest earlier snapshot plus ``delta``.
+
+    The earlier snapshot is immutable and a replayed batch has the same
+    delta, so a replay writes the same totals again.
+    """
+    previous = newest_batch(spark, path, schema, before=batch_id)
+    merged = delta.select(*keys, *counts)
+    if previous is not None:
+        merged = read_snapshot(spark, path, schema, previous).unionByName(merged)
+    totals = merged.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+    totals.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    if written is not None:
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep:
+            _delete(spark, batch_path(path, written.pop(0)))
 
 
 def run_available(query: StreamingQuery) -> None:

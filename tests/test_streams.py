@@ -106,3 +106,39 @@ def test_per_batch_outputs(spark, odd):
     assert set(r["metric"] for r in per_batch.select("metric").distinct().collect()) == {"minute_counts", "pv_uv"}
     windows = streams.stream_minute_window_watermark(spark, odd)
     assert windows.where(F.col("window_end") <= F.col("window_start")).count() == 0
+
+
+def test_event_metrics_totals_add_up_over_batches_and_restarts(spark, odd, scratch_dir):
+    parts = _split_records(spark, odd, scratch_dir, 3)
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
+    per_batch = None
+    for i, part in enumerate(parts):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(feed, f"{i}-{name}"))
+        run_available(streams.start_event_metrics(topic_stream(spark, feed), out, checkpoint, available_now=True))
+        # Each file is one micro-batch, de-duplicated on its own.
+        counts = metrics.minute_counts(
+            sev.stream_rows(spark.read.parquet(part), dedup=True), streams.DEFAULT_FALLBACK_MINUTE
+        )
+        per_batch = counts if per_batch is None else per_batch.unionByName(counts)
+    want = per_batch.groupBy("event_id", "minute", "app_version").agg(F.sum("events").cast("bigint").alias("events"))
+    assert rows_of_spark(streams.running_totals(spark, out)) == rows_of_spark(want)
+
+
+def test_one_run_keeps_only_newest_snapshots(spark, odd, scratch_dir):
+    parts = _split_records(spark, odd, scratch_dir, 3)
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    for i, part in enumerate(parts):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(feed, f"{i}-{name}"))
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
+    records = topic_stream(spark, feed, max_files_per_trigger=1)
+    run_available(streams.start_event_metrics(records, out, checkpoint, available_now=True))
+    snapshots = sorted(d for d in os.listdir(os.path.join(out, "totals")) if d.startswith("batch_id="))
+    assert snapshots == ["batch_id=1", "batch_id=2"]
+    assert len([d for d in os.listdir(os.path.join(out, "minutes")) if d.startswith("batch_id=")]) == 3
