@@ -236,3 +236,149 @@ SELECT {", ".join(f"CASE WHEN {c} = '' THEN 'unknown' ELSE {c} END AS {c}" for c
                    "event_id", "event_time", "page"])}
 FROM em
 """
+
+
+# Other profiles -------------------------------------------------------------------
+
+ANDROID_MARKERS = "contains(line, 'message') AND contains(line, 'event_log') AND contains(line, 'auto_record_point')"
+IOS_MARKERS = (
+    "contains(line, 'message') AND contains(line, 'event_log') "
+    "AND (contains(line, 'FFVCLOAD') OR contains(line, 'FFVCDISAPPEAR'))"
+)
+
+
+def _text_nulls_absent(doc: str, path: str) -> str:
+    """Like ``_text`` but a JSON null reads as an absent key."""
+    return _text(doc, path, null="'-'")
+
+
+def _flatten_columns(text) -> str:
+    def el(key: str) -> str:
+        return f"CASE WHEN {_is_object('el')} THEN {text('el', '$.' + key)} ELSE '' END"
+
+    return f"""
+  {text('p', '$.device_id')} AS device_id,
+  {text('p', '$.upload_id')} AS upload_id,
+  {text('p', '$.app_version')} AS app_version,
+  {text('p', '$.channel')} AS channel,
+  {text('p', '$.tag')} AS tag,
+  CASE WHEN {_is_object('p', '$.device')} THEN {text('p', '$.device.os')} ELSE '' END AS os,
+  CASE WHEN {_is_object('p', '$.device')} AND {_is_object('p', '$.device.geo')}
+       THEN {text('p', '$.device.geo.city_id')} ELSE '' END AS city_id,
+  {el('seq')} AS seq,
+  {el('event_id')} AS event_id,
+  {el('event_time')} AS event_time,
+  {el('page')} AS page
+"""
+
+
+def profile_events_sql(markers: str) -> str:
+    """Rows of a payload-merging enveloped profile with the given marker test."""
+    return manual_events_sql().replace(MANUAL_MARKERS, markers)
+
+
+EVENTS_AUTO_ANDROID_SQL = profile_events_sql(ANDROID_MARKERS)
+EVENTS_AUTO_IOS_SQL = profile_events_sql(IOS_MARKERS)
+
+EVENTS_BARE_SQL = f"""
+WITH d AS (SELECT DISTINCT line FROM app_log_lines),
+j AS (SELECT CASE WHEN json_valid(line) THEN line END AS p FROM d),
+payloads AS (SELECT p FROM j WHERE json_type(p) = 'OBJECT'),
+exploded AS (
+  SELECT p, unnest(CASE WHEN json_type(p, '$.event_log') = 'ARRAY'
+                   THEN json_extract(p, '$.event_log[*]') ELSE [NULL::JSON] END) AS el
+  FROM payloads
+)
+SELECT {_FLATTEN_COLUMNS} FROM exploded
+"""
+
+EVENTS_FLAT_SQL = f"""
+WITH d AS (SELECT DISTINCT line FROM app_log_lines WHERE contains(line, 'message')),
+j AS (SELECT line, CASE WHEN json_valid(line) THEN line END AS jl FROM d),
+env AS (
+  SELECT CASE WHEN json_type(jl, '$.message') = 'VARCHAR' THEN json_extract_string(jl, '$.message')
+              ELSE json_extract(jl, '$.message')::VARCHAR END AS payload
+  FROM j WHERE json_type(jl) = 'OBJECT' AND json_type(jl, '$.message') <> 'NULL'
+),
+p AS (SELECT CASE WHEN json_valid(payload) THEN payload END AS p FROM env)
+SELECT {_text('p', '$.device_id', "''")} AS device_id, {_text('p', '$.upload_id', "''")} AS upload_id,
+       {_text('p', '$.app_version', "''")} AS app_version, {_text('p', '$.channel', "''")} AS channel,
+       {_text('p', '$.tag', "''")} AS tag
+FROM p WHERE json_type(p) = 'OBJECT'
+"""
+
+EVENTS_MANUAL_RECEIVED_SQL = f"""
+WITH d AS (SELECT DISTINCT line FROM app_log_lines WHERE {MANUAL_MARKERS}),
+j AS (SELECT line, CASE WHEN json_valid(line) THEN line END AS jl FROM d),
+env AS (
+  SELECT CASE WHEN json_type(jl, '$.message') = 'VARCHAR' THEN json_extract_string(jl, '$.message')
+              ELSE json_extract(jl, '$.message')::VARCHAR END AS payload,
+         {_text('jl', '$.receive_time', "'-'", "'-'")} AS receive_time
+  FROM j WHERE json_type(jl) = 'OBJECT' AND json_type(jl, '$.message') <> 'NULL'
+),
+payloads AS (
+  SELECT p, receive_time FROM (SELECT CASE WHEN json_valid(payload) THEN payload END AS p, receive_time FROM env)
+  WHERE json_type(p) = 'OBJECT'
+),
+exploded AS (
+  SELECT p, receive_time, unnest(CASE WHEN json_type(p, '$.event_log') = 'ARRAY'
+                                 THEN json_extract(p, '$.event_log[*]') ELSE [NULL::JSON] END) AS el
+  FROM payloads
+)
+SELECT {_flatten_columns(_text_nulls_absent)}, receive_time FROM exploded
+"""
+
+EVENTS_BY_PROFILE_SQL = EVENTS_MANUAL_SQL
+
+def _elements_raw_sql() -> str:
+    base = manual_events_sql()
+    head = base[: base.rindex("SELECT")]
+    return head + f"SELECT {_text('p', '$.upload_id')} AS upload_id, CASE WHEN el IS NULL OR json_type(el) = 'NULL' THEN '' ELSE el::VARCHAR END AS orig_info FROM exploded"
+
+
+EVENT_ELEMENTS_RAW_SQL = _elements_raw_sql()
+
+
+def _run_audit_sql() -> str:
+    flat = manual_events_sql("file_date")
+    return f"""
+WITH j AS (SELECT file_date, line, CASE WHEN json_valid(line) THEN line END AS jl FROM app_log_lines),
+m AS (
+  SELECT file_date, line, jl,
+         CASE WHEN json_type(jl, '$.message') = 'VARCHAR' THEN json_extract_string(jl, '$.message')
+              ELSE json_extract(jl, '$.message')::VARCHAR END AS payload
+  FROM j
+),
+s AS (
+  SELECT *, coalesce({MANUAL_MARKERS} AND json_type(jl) = 'OBJECT' AND json_type(jl, '$.message') <> 'NULL'
+                     AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT', false) AS selected
+  FROM m
+),
+reads AS (
+  SELECT strftime(file_date, '%Y-%m-%d') AS dt, count(*) AS lines,
+         count(*) FILTER (WHERE json_type(jl) = 'OBJECT') AS json_lines,
+         count(*) FILTER (WHERE selected) AS selected_lines,
+         count(DISTINCT CASE WHEN selected THEN payload END) AS payloads
+  FROM s GROUP BY ALL
+),
+f AS ({flat}),
+rows AS (
+  SELECT strftime(file_date, '%Y-%m-%d') AS dt, count(*) AS rows_flattened,
+         count(*) FILTER (WHERE {ROW_SHAPE_OK}) AS rows_written
+  FROM f GROUP BY ALL
+)
+SELECT reads.dt, lines, json_lines, selected_lines, payloads,
+       coalesce(rows_flattened, 0) AS rows_flattened, coalesce(rows_written, 0) AS rows_written
+FROM reads LEFT JOIN rows USING (dt)
+"""
+
+
+EVENT_ETL_RUN_AUDIT_SQL = _run_audit_sql()
+
+EVENT_PARTITION_OVERWRITE_SQL = f"""
+WITH n AS ({EVENT_ETL_DAILY_SQL})
+SELECT device_id, upload_id, app_version, channel, tag, os, city_id, seq, event_id, event_time, page, dt
+FROM event_history WHERE dt NOT IN (SELECT DISTINCT dt FROM n)
+UNION ALL
+SELECT * FROM n
+"""

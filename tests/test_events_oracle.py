@@ -27,6 +27,15 @@ CASES = [
     (events.quarantine_invalid_lines, events_sql.QUARANTINE_INVALID_LINES_SQL),
     (events.history_default_if_null, events_sql.HISTORY_DEFAULT_IF_NULL_SQL),
     (events.events_default_if_empty, events_sql.EVENTS_DEFAULT_IF_EMPTY_SQL),
+    (events.events_bare, events_sql.EVENTS_BARE_SQL),
+    (events.events_flat, events_sql.EVENTS_FLAT_SQL),
+    (events.events_manual_received, events_sql.EVENTS_MANUAL_RECEIVED_SQL),
+    (events.events_auto_android, events_sql.EVENTS_AUTO_ANDROID_SQL),
+    (events.events_auto_ios, events_sql.EVENTS_AUTO_IOS_SQL),
+    (events.events_by_profile, events_sql.EVENTS_BY_PROFILE_SQL),
+    (events.event_elements_raw, events_sql.EVENT_ELEMENTS_RAW_SQL),
+    (events.event_etl_run_audit, events_sql.EVENT_ETL_RUN_AUDIT_SQL),
+    (events.event_partition_overwrite, events_sql.EVENT_PARTITION_OVERWRITE_SQL),
 ]
 
 
