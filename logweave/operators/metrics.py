@@ -26,6 +26,19 @@ def pv_uv(events: DataFrame, keys: list[str], device: str = "device_id") -> Data
     )
 
 
+PV_UV_SQL = "SELECT event_id, count(*) AS pv, count(DISTINCT device_id) AS uv FROM {view} GROUP BY event_id"
+
+
+def pv_uv_sql(events: DataFrame, view: str = "events") -> DataFrame:
+    """PV/UV per event id written in SQL over a temporary view of ``events``.
+
+    For analysts who extend the metric in SQL; Catalyst plans it exactly as
+    ``pv_uv``. The view lives in the session of ``events``.
+    """
+    events.createOrReplaceTempView(view)
+    return events.sparkSession.sql(PV_UV_SQL.format(view=view))
+
+
 def pv_uv_approx(
     events: DataFrame, keys: list[str], device: str = "device_id", rsd: float = 0.01
 ) -> DataFrame:

@@ -177,6 +177,12 @@ def late_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return metrics.late_events(event_etl_daily(spark, root))
 
 
+def report_line(sep: str, prefixes: list[str], columns: list[str]) -> F.Column:
+    """Text of fixed prefixes and column values joined by ``sep`` (NULL values as 'null')."""
+    parts = [F.lit(p) for p in prefixes] + [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]
+    return F.concat_ws(sep, *parts)
+
+
 def host_report_rows(lines: DataFrame, job: str) -> DataFrame:
     """Report rows per run and host: ``lines`` has ``file_date`` and ``line``."""
     counts = metrics.host_line_counts(lines, ["file_date"])
@@ -186,9 +192,7 @@ def host_report_rows(lines: DataFrame, job: str) -> DataFrame:
         F.lit(job).alias("job"),
         "host",
         "line_count",
-        F.concat_ws(",", report_date, F.lit(job), F.col("host"), F.col("line_count").cast("string")).alias(
-            "report_line"
-        ),
+        F.concat_ws(",", report_date, F.lit(job), report_line(",", [], ["host", "line_count"])).alias("report_line"),
     )
 
 

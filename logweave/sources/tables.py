@@ -37,15 +37,12 @@ def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_event_dim(spark: SparkSession, path: str) -> DataFrame:
     """The event dictionary file: seven strings per row, tab-separated, no header.
 
-    Values are read as is, spaces included.
+    Read as text lines split on tabs, so values stay exactly as written:
+    empty labels stay '' and trailing spaces stay. Blank lines are skipped;
+    missing trailing fields of a short line are NULL.
     """
-    return (
-        spark.read.schema(EVENT_DIM_SCHEMA)
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("quote", "\u0000")
-        .csv(path)
+    fields = F.split(F.col("value"), "\t", -1)
+    lines = spark.read.option("encoding", "UTF-8").text(path).where(F.col("value") != "")
+    return lines.select(
+        *[F.try_element_at(fields, F.lit(i + 1)).alias(f.name) for i, f in enumerate(EVENT_DIM_SCHEMA.fields)]
     )

@@ -120,6 +120,17 @@ def add_to_totals(
             _delete(spark, batch_path(path, written.pop(0)))
 
 
+def start_console_preview(
+    df: DataFrame, num_rows: int = 20, output_mode: str = "append", interval: str | None = None
+) -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch to the console (for operators)."""
+    writer = df.writeStream.format("console").outputMode(output_mode).option("numRows", str(num_rows))
+    writer = writer.option("truncate", "false")
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and raise its error, if any."""
     query.awaitTermination()
