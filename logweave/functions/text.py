@@ -78,3 +78,12 @@ def space_tokens(text: Column | str) -> Column:
         .when(trimmed == "", F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, " ", -1))
     )
+
+
+def report_line(sep: str, prefixes: list[str], columns: list[str]) -> Column:
+    """Fixed prefixes and column values joined by ``sep``; a NULL value reads 'null'.
+
+    ``concat_ws`` alone would skip NULLs and shift the fields.
+    """
+    parts = [F.lit(p) for p in prefixes] + [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]
+    return F.concat_ws(sep, *parts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.functions.text import row_shape_ok
+from logweave.functions.text import report_line, row_shape_ok
 from logweave.functions.timefmt import DATE_FORMAT, time_formats
 from logweave.operators import metrics, quality
 from logweave.operators.dimension import enrich_events, unknown_ids
@@ -177,12 +177,6 @@ def late_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return metrics.late_events(event_etl_daily(spark, root))
 
 
-def report_line(sep: str, prefixes: list[str], columns: list[str]) -> F.Column:
-    """Text of fixed prefixes and column values joined by ``sep`` (NULL values as 'null')."""
-    parts = [F.lit(p) for p in prefixes] + [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]
-    return F.concat_ws(sep, *parts)
-
-
 def host_report_rows(lines: DataFrame, job: str) -> DataFrame:
     """Report rows per run and host: ``lines`` has ``file_date`` and ``line``."""
     counts = metrics.host_line_counts(lines, ["file_date"])

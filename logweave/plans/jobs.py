@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.text import row_shape_ok
+from logweave.functions.text import report_line, row_shape_ok
 from logweave.operators import access, metrics, quality
-from logweave.operators.flatten import EVENT_SPEC, FieldSpec
+from logweave.operators.flatten import FieldSpec
 from logweave.operators.profiles import flatten_events
-from logweave.sinks.tables import insert_partitions, overwrite_partitions, write_single_text_file
+from logweave.sinks.tables import cluster_for_write, insert_partitions, overwrite_partitions, write_single_text_file
 from logweave.sources.tables import read_log_lines
 
 
@@ -32,21 +32,26 @@ class EventEtlArgs:
     check_row_shape: bool = True
 
 
-def event_rows_for_run(lines: DataFrame, spec: FieldSpec, profile: str, run_date: str, check: bool = True) -> DataFrame:
-    """Event-table rows of one run: flattened lines, ``dt`` last, row shape checked."""
+def event_rows_for_run(
+    lines: DataFrame, spec: FieldSpec, profile: str, run_date: str, check: bool = True
+) -> DataFrame:
+    """Event-table rows of one run: flattened lines, ``dt`` last, row shape checked.
+
+    The check needs a visible ``device_id`` (the first spec column when the
+    list has no device id) and no tab in any column.
+    """
     rows = flatten_events(lines, profile, spec).select(*spec.names, F.lit(run_date).alias("dt"))
-    return rows.where(row_shape_ok(spec.names, ["device_id"] if "device_id" in spec.names else [spec.names[0]])) if check else rows
+    if not check:
+        return rows
+    visible = "device_id" if "device_id" in spec.names else spec.names[0]
+    return rows.where(row_shape_ok(spec.names, [visible]))
 
 
 def host_report_lines(lines: DataFrame, job_name: str, run_date: str) -> DataFrame:
     """Report lines 'yyyyMMdd,job,host,count' of one run."""
     counts = metrics.host_line_counts(lines, [])
     stamp = run_date.replace("-", "")
-    return counts.select(
-        F.concat_ws(",", F.lit(stamp), F.lit(job_name), F.col("host"), F.col("line_count").cast("string")).alias(
-            "value"
-        )
-    )
+    return counts.select(report_line(",", [stamp, job_name], ["host", "line_count"]).alias("value"))
 
 
 def report_path(report_root: str, job_name: str, run_date: str) -> str:
@@ -69,7 +74,7 @@ def run_event_etl(spark: SparkSession, args: EventEtlArgs) -> DataFrame:
     if _is_path(args.table):
         overwrite_partitions(rows, args.table, ["dt"])
     else:
-        insert_partitions(rows, args.table)
+        insert_partitions(cluster_for_write(rows, ["dt"]), args.table)
     write_single_text_file(
         host_report_lines(lines, args.job_name, args.run_date),
         report_path(args.report_root, args.job_name, args.run_date),
@@ -96,7 +101,7 @@ def run_access_etl(spark: SparkSession, args: AccessEtlArgs) -> DataFrame:
     if _is_path(args.table):
         overwrite_partitions(rows, args.table, ["dt", "source", "domain"])
     else:
-        insert_partitions(rows.hint("rebalance", "dt", "source", "domain"), args.table)
+        insert_partitions(cluster_for_write(rows, ["dt", "source", "domain"]), args.table)
     return rows
 
 
@@ -111,5 +116,3 @@ def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
     overwrite_partitions(rejected, path, ["file_date"])
     return rejected
 
-
-EVENT_SPEC_TEXT = str(EVENT_SPEC)

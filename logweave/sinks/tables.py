@@ -12,15 +12,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` as Parquet under ``path``, replacing only the partitions it holds.
+def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
 
-    Rows are grouped by the partition columns with a rebalance hint: AQE
-    splits a hot partition value (such as one busy domain) over several
-    tasks instead of sending it all to one, and merges small ones.
+    With adaptive execution on, a rebalance hint clusters each partition
+    value into few files, splits a hot value (one busy domain, or the single
+    date of a daily run) over several tasks and merges small ones. Without
+    it a hash shuffle would send a hot value to one task, so rows are left
+    where they are and every task writes its own files.
     """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", *partition_by)
+    return df
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` as Parquet under ``path``, replacing only the partitions it holds."""
     (
-        df.hint("rebalance", *partition_by)
+        cluster_for_write(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
