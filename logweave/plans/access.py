@@ -102,3 +102,19 @@ def top_paths(rows: DataFrame, k: int = 10) -> DataFrame:
 def access_top_paths(spark: SparkSession, root: str) -> DataFrame:
     """The ten most requested paths per domain over all dates."""
     return top_paths(access_etl_daily(spark, root))
+
+
+def access_hourly_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, server errors (5xx) and client errors (4xx) per date, domain and hour.
+
+    The hour is the first two characters of ``hourkey`` ('HH:mm:ss'); it shows
+    the day's traffic shape and when errors spike.
+    """
+    rows = access_etl_daily(spark, root).select(
+        "dt", "domain", F.substring("hourkey", 1, 2).alias("hour"), "status"
+    )
+    return rows.groupBy("dt", "domain", "hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("status").startswith("5"), 1)).alias("server_errors"),
+        F.count(F.when(F.col("status").startswith("4"), 1)).alias("client_errors"),
+    )

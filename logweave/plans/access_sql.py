@@ -127,3 +127,11 @@ WHERE valid AND type IN ('apache', 'nginx')
        OR (type = 'apache' AND NOT regexp_full_match(message, '{APACHE_PATTERN}'))
        OR (type = 'nginx' AND NOT regexp_full_match(message, '{NGINX_PATTERN}')))
 """
+
+ACCESS_HOURLY_REQUESTS_SQL = f"""
+WITH a AS ({ACCESS_ETL_DAILY_SQL})
+SELECT dt, domain, substr(hourkey, 1, 2) AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE starts_with(status, '5')) AS server_errors,
+       count(*) FILTER (WHERE starts_with(status, '4')) AS client_errors
+FROM a GROUP BY ALL
+"""

@@ -290,3 +290,33 @@ def event_partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
     history.write.mode("overwrite").partitionBy("dt").parquet(table_path)
     load_into_event_table(event_etl_daily(spark, root), table_path)
     return read_event_table(spark, table_path)
+
+
+# Daily activity views ------------------------------------------------------------
+
+
+def event_city_daily_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Events and distinct devices per load date and city id (sentinels as cities).
+
+    City-level daily active devices for mall operations.
+    """
+    rows = event_etl_daily(spark, root)
+    return rows.groupBy("dt", "city_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("device_id").alias("devices")
+    )
+
+
+def event_version_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices per load date and app version, and their share of the day's devices.
+
+    Tracks how fast a release spreads. A device on two versions in one day
+    counts for both, so shares may sum above 1. The day totals are one row
+    per date and join without moving the per-version rows.
+    """
+    rows = event_etl_daily(spark, root).select("dt", "app_version", "device_id")
+    per_version = rows.groupBy("dt", "app_version").agg(F.count_distinct("device_id").alias("devices"))
+    per_day = rows.groupBy("dt").agg(F.count_distinct("device_id").alias("day_devices"))
+    joined = per_version.join(per_day, "dt")
+    return joined.select(
+        "dt", "app_version", "devices", "day_devices", F.round(F.col("devices") / F.col("day_devices"), 6).alias("share")
+    )

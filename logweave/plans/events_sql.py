@@ -382,3 +382,16 @@ FROM event_history WHERE dt NOT IN (SELECT DISTINCT dt FROM n)
 UNION ALL
 SELECT * FROM n
 """
+
+EVENT_CITY_DAILY_UV_SQL = f"""
+WITH d AS ({EVENT_ETL_DAILY_SQL})
+SELECT dt, city_id, count(*) AS events, count(DISTINCT device_id) AS devices FROM d GROUP BY dt, city_id
+"""
+
+EVENT_VERSION_ADOPTION_SQL = f"""
+WITH d AS ({EVENT_ETL_DAILY_SQL}),
+v AS (SELECT dt, app_version, count(DISTINCT device_id) AS devices FROM d GROUP BY ALL),
+t AS (SELECT dt, count(DISTINCT device_id) AS day_devices FROM d GROUP BY ALL)
+SELECT v.dt, app_version, devices, day_devices, round(devices / day_devices, 6) AS share
+FROM v JOIN t USING (dt)
+"""

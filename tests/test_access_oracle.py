@@ -18,6 +18,7 @@ CASES = [
     (access.access_top_paths, access_sql.ACCESS_TOP_PATHS_SQL),
     (access.access_type_routing, access_sql.ACCESS_TYPE_ROUTING_SQL),
     (access.access_unparsed_lines, access_sql.ACCESS_UNPARSED_LINES_SQL),
+    (access.access_hourly_requests, access_sql.ACCESS_HOURLY_REQUESTS_SQL),
 ]
 
 

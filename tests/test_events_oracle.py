@@ -36,6 +36,8 @@ CASES = [
     (events.event_elements_raw, events_sql.EVENT_ELEMENTS_RAW_SQL),
     (events.event_etl_run_audit, events_sql.EVENT_ETL_RUN_AUDIT_SQL),
     (events.event_partition_overwrite, events_sql.EVENT_PARTITION_OVERWRITE_SQL),
+    (events.event_city_daily_uv, events_sql.EVENT_CITY_DAILY_UV_SQL),
+    (events.event_version_adoption, events_sql.EVENT_VERSION_ADOPTION_SQL),
 ]
 
 
