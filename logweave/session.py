@@ -7,6 +7,7 @@ tables and lineage cuts go under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,11 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Reads the session setting first, then the context's checkpoint folder.
-    Raises when neither is set: a cluster job must be given a shared folder.
+    A local-mode session without one (a laptop or a test) gets a fresh
+    temporary folder; on a cluster a missing setting is an error, since a
+    machine-local folder is not visible to the other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="logweave-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; give the session a shared folder "
