@@ -10,7 +10,7 @@ of all rows does not land whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.json import parse_object
@@ -39,19 +39,31 @@ def pv_uv_sql(events: DataFrame, view: str = "events") -> DataFrame:
     return events.sparkSession.sql(PV_UV_SQL.format(view=view))
 
 
-def pv_uv_approx(
-    events: DataFrame, keys: list[str], device: str = "device_id", rsd: float = 0.01
-) -> DataFrame:
-    """Rows (pv) and HyperLogLog++ distinct devices (uv_approx) per ``keys``.
+# log2 of the HyperLogLog sketch's bucket count: 2^14 buckets give a relative
+# standard error near 0.8% once a group is large; smaller groups are counted
+# exactly in the sketch's list and set modes.
+SKETCH_LG_K = 14
+
+
+def device_sketch(device: str = "device_id", lg_k: int = SKETCH_LG_K) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch (Apache DataSketches) of devices.
 
-    State per group is a fixed-size sketch, so no (group, device) shuffle is
-    needed. ``rsd`` is the relative standard deviation; 0.01 keeps estimates
-    well inside 5% of the exact count.
+    The sketch ignores empty strings, but '' is a device value here, so every
+    value is prefixed with '#' (one-to-one, so distinct values stay distinct).
     """
-    return events.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("pv"),
-        F.approx_count_distinct(F.col(device), rsd).alias("uv_approx"),
-    )
+    return F.hll_sketch_agg(F.concat(F.lit("#"), F.col(device)), lg_k)
+
+
+def pv_uv_approx(events: DataFrame, keys: list[str], device: str = "device_id", lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Rows (pv) and sketch-estimated distinct devices (uv_approx) per ``keys``.
+
+    Each group carries one bounded sketch (at most 2^lg_k bytes), so no
+    (group, device) shuffle is needed and a hot group costs no more than a
+    small one. Small groups are exact; large ones are within about 1%.
+    Sketches merge (``hll_union_agg``), so daily sketches roll up to weeks.
+    """
+    counted = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("pv"), device_sketch(device, lg_k).alias("_sketch"))
+    return counted.select(*keys, "pv", F.hll_sketch_estimate("_sketch").alias("uv_approx"))
 
 
 def minute_counts(

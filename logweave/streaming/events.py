@@ -16,6 +16,7 @@ from logweave.functions.text import row_shape_ok
 from logweave.functions.timefmt import epoch_ms_to_timestamp, minute_key, utc_date_text
 from logweave.operators.dimension import DIM_LABELS, enrich_events
 from logweave.operators.flatten import STREAM_SPEC, FieldSpec
+from logweave.operators.metrics import SKETCH_LG_K, device_sketch
 from logweave.operators.profiles import flatten_events
 
 
@@ -69,11 +70,16 @@ def running_pv_uv(rows: DataFrame) -> DataFrame:
     )
 
 
-def running_uv_approx(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and HyperLogLog++ distinct devices per event id; state is one sketch per id."""
-    return rows.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("device_id", rsd).alias("uv_approx")
+def running_uv_approx(rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Rows and sketch-estimated distinct devices per event id.
+
+    The state is one bounded HyperLogLog sketch per event id, whatever the
+    number of devices.
+    """
+    counted = rows.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("pv"), device_sketch("device_id", lg_k).alias("_sketch")
     )
+    return counted.select("event_id", "pv", F.hll_sketch_estimate("_sketch").alias("uv_approx"))
 
 
 def enriched_rows(rows: DataFrame, dim: DataFrame) -> DataFrame:

@@ -142,3 +142,26 @@ def test_one_run_keeps_only_newest_snapshots(spark, odd, scratch_dir):
     snapshots = sorted(d for d in os.listdir(os.path.join(out, "totals")) if d.startswith("batch_id="))
     assert snapshots == ["batch_id=1", "batch_id=2"]
     assert len([d for d in os.listdir(os.path.join(out, "minutes")) if d.startswith("batch_id=")]) == 3
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_batch_uv_approx_within_five_percent_at_every_scale(spark, request, folder):
+    from logweave.plans import events
+
+    root = request.getfixturevalue(folder)
+    exact = {r["event_id"]: r["uv"] for r in events.event_pv_uv(spark, root).collect()}
+    approx = {r["event_id"]: r["uv_approx"] for r in events.event_uv_approx(spark, root).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_uv_approx_within_five_percent_on_largest_tables(spark):
+    from logweave.plans import events
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    exact = {r["event_id"]: r["uv"] for r in events.event_pv_uv(spark, root).collect()}
+    approx = {r["event_id"]: r["uv_approx"] for r in events.event_uv_approx(spark, root).collect()}
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+    stream_exact = {r["event_id"]: r["uv"] for r in streams.stream_running_pv_uv(spark, root).collect()}
+    stream_approx = {r["event_id"]: r["uv_approx"] for r in streams.stream_uv_approx(spark, root).collect()}
+    assert all(abs(stream_approx[k] - v) <= 0.05 * v for k, v in stream_exact.items())
