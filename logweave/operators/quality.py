@@ -18,17 +18,6 @@ NO_MESSAGE = "no_message"
 BAD_MESSAGE = "bad_message"
 
 
-def reject_reason(line: str = "line"):
-    """The first reason an enveloped profile cannot read the line, or NULL if it can."""
-    env = parse_object(F.col(line))
-    message = env["message"]
-    return (
-        F.when(env.isNull(), F.lit(NOT_OBJECT))
-        .when(message.isNull(), F.lit(NO_MESSAGE))
-        .when(parse_object(message).isNull(), F.lit(BAD_MESSAGE))
-    )
-
-
 def invalid_lines(lines: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
     """Rows that cannot be read, once per ``keys``, with ``reason``.
 

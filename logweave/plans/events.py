@@ -17,7 +17,8 @@ from logweave.functions.timefmt import DATE_FORMAT, time_formats
 from logweave.operators import metrics, quality
 from logweave.operators.dimension import enrich_events, unknown_ids
 from logweave.operators.flatten import EVENT_SPEC, FieldSpec, default_if_empty, default_if_null
-from logweave.operators.profiles import flatten_events
+from logweave.functions.json import parse_object
+from logweave.operators.profiles import flatten_events, marker_test, profile_named
 from logweave.operators.staging import once
 from logweave.session import work_path
 from logweave.sinks.tables import overwrite_partitions
@@ -201,9 +202,6 @@ def run_audit(lines: DataFrame, profile: str = "manual", spec: FieldSpec = EVENT
     ``lines`` has ``file_date`` and ``line``. Each count is its own
     aggregate joined on ``dt``; all results are one row per date.
     """
-    from logweave.functions.json import parse_object
-    from logweave.operators.profiles import marker_test, profile_named
-
     prof = profile_named(profile)
     dt = F.date_format("file_date", DATE_FORMAT).alias("dt")
     staged = once(lines.select(dt, "line"), ["dt", "line"], parse_object(F.col("line")), "_env")

@@ -192,3 +192,12 @@ def test_flatten_adds_no_shuffle_or_python(spark):
     df = spark.createDataFrame([('{"id":1,"log":[]}',)], "payload string")
     plan = flatten(df, SPEC)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "Generate" in plan
+
+
+def test_text_layouts_parse_back(spark):
+    from logweave.functions.timefmt import parse_compact, parse_seconds_text
+
+    df = spark.createDataFrame([("20260308022438", "2026-03-08 02:24:38"), ("2026030", "bad")], "c string, s string")
+    rows = df.select(parse_compact("c"), parse_seconds_text("s")).collect()
+    assert tuple(rows[0]) == (1772936678000, 1772936678000)
+    assert tuple(rows[1]) == (None, None)
