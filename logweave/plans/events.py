@@ -241,11 +241,36 @@ def event_etl_run_audit(spark: SparkSession, root: str) -> DataFrame:
 # Line quality ---------------------------------------------------------------
 
 
-def quarantine_invalid_lines(spark: SparkSession, root: str) -> DataFrame:
-    """App log lines the enveloped profiles cannot read, with the first reason."""
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("file_date", T.DateType()),
+    ]
+)
+QUARANTINE_COLUMNS = ["file_name", "line_no", "file_date", "reason", "line"]
+
+
+def invalid_app_lines(spark: SparkSession, root: str) -> DataFrame:
+    """App log lines the enveloped profiles cannot read, once per (file_name, line_no),
+    with the first reason: not_object, no_message or bad_message."""
     lines = read_table(spark, root, "app_log_lines").select("file_name", "line_no", "file_date", "line")
-    out = quality.invalid_lines(lines, ["file_name", "line_no"], ["file_date"])
-    return out.select("file_name", "line_no", "file_date", "reason", "line")
+    return quality.invalid_lines(lines, ["file_name", "line_no"], ["file_date"]).select(*QUARANTINE_COLUMNS)
+
+
+def write_quarantine_table(rejected: DataFrame, path: str) -> None:
+    """Write rejected lines to the quarantine table at ``path``, partitioned by file_date;
+    only the dates present are replaced."""
+    overwrite_partitions(rejected.select(*QUARANTINE_COLUMNS), path, ["file_date"])
+
+
+def quarantine_invalid_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Set rejected app log lines aside in a quarantine table and return its contents."""
+    path = work_path(spark, "tables", "quarantine", unique=True)
+    write_quarantine_table(invalid_app_lines(spark, root), path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_COLUMNS)
 
 
 def profile_marker_flags(spark: SparkSession, root: str) -> DataFrame:

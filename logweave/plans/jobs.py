@@ -17,6 +17,7 @@ from logweave.operators import access, metrics, quality
 from logweave.operators.flatten import FieldSpec
 from logweave.operators.profiles import flatten_events
 from logweave.sinks.tables import cluster_for_write, insert_partitions, overwrite_partitions, write_single_text_file
+from logweave.plans.events import write_quarantine_table
 from logweave.sources.tables import read_log_lines
 
 
@@ -113,6 +114,6 @@ def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
     rejected = quality.invalid_lines(lines, ["file_name", "line_no"], ["file_date"]).select(
         "file_name", "line_no", "file_date", "reason", "line"
     )
-    overwrite_partitions(rejected, path, ["file_date"])
+    write_quarantine_table(rejected, path)
     return rejected
 
