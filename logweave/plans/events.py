@@ -21,7 +21,7 @@ from logweave.functions.json import parse_object
 from logweave.operators.profiles import flatten_events, marker_test, profile_named
 from logweave.operators.staging import once
 from logweave.session import work_path
-from logweave.sinks.tables import overwrite_partitions
+from logweave.sinks.tables import overwrite_partitions, write_one_file_per_key
 from logweave.sources.tables import read_table
 
 EVENT_COLUMNS = EVENT_SPEC.names
@@ -191,9 +191,27 @@ def host_report_rows(lines: DataFrame, job: str) -> DataFrame:
     )
 
 
+def write_host_reports(rows: DataFrame, report_root: str, job: str) -> list[str]:
+    """Write each run's report lines to ``<root>/<yyyyMMdd>/<job>_<yyyy-MM-dd>.log``.
+
+    ``rows`` are ``host_report_rows``; one file per run replaces any earlier one.
+    """
+
+    def target(report_date: str) -> str:
+        run_date = f"{report_date[:4]}-{report_date[4:6]}-{report_date[6:]}"
+        return f"{report_root.rstrip('/')}/{report_date}/{job}_{run_date}.log"
+
+    return write_one_file_per_key(rows, "report_date", "report_line", target, report_root)
+
+
 def event_host_report(spark: SparkSession, root: str, job: str = "event_etl") -> DataFrame:
-    """Well-formed JSON lines per run and collecting host, with the report line."""
-    return host_report_rows(app_lines(spark, root, "file_date"), job)
+    """Well-formed JSON lines per run and collecting host, with the report line.
+
+    Also writes each run's report file under the session's checkpoint folder.
+    """
+    rows = host_report_rows(app_lines(spark, root, "file_date"), job)
+    write_host_reports(rows, work_path(spark, "reports", unique=True), job)
+    return rows
 
 
 def run_audit(lines: DataFrame, profile: str = "manual", spec: FieldSpec = EVENT_SPEC) -> DataFrame:

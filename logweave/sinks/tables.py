@@ -81,3 +81,35 @@ def write_single_text_file(lines: DataFrame, path: str) -> None:
     else:
         fs.create(target).close()
     fs.delete(staged, True)
+
+
+def write_one_file_per_key(df: DataFrame, key: str, value: str, target_of, staging_root: str) -> list[str]:
+    """Write the ``value`` strings of each ``key`` to one UTF-8 text file at ``target_of(key)``.
+
+    For small per-key outputs (a report per run): rows are gathered by key,
+    written once to a fresh staging folder under ``staging_root`` with one
+    folder per key, then each part file is renamed onto its target, replacing
+    an earlier file. Key values must be plain path text (dates, ids).
+    Returns the targets written.
+    """
+    spark = df.sparkSession
+    staging = f"{staging_root.rstrip('/')}/.staging-{uuid.uuid4().hex}"
+    df.select(key, value).repartition(key).write.partitionBy(key).text(staging)
+    fs, staged, jvm = _fs(spark, staging)
+    written = []
+    for status in fs.listStatus(staged):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(f"{key}="):
+            continue
+        target = jvm.org.apache.hadoop.fs.Path(target_of(name[len(key) + 1 :]))
+        parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
+        if fs.exists(target):
+            fs.delete(target, False)
+        fs.mkdirs(target.getParent())
+        if parts:
+            fs.rename(parts[0], target)
+        else:
+            fs.create(target).close()
+        written.append(target.toString())
+    fs.delete(staged, True)
+    return written

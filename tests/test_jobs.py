@@ -106,3 +106,20 @@ def test_quarantine_table(spark, sf001, scratch_dir):
     written = write_quarantine(lines, path)
     back = spark.read.schema("file_name string, line_no bigint, reason string, line string, file_date date").parquet(path)
     assert rows_of_spark(back.select(*written.columns)) == rows_of_spark(written)
+
+
+def test_host_reports_one_file_per_run(spark, sf001, scratch_dir):
+    rows = events.host_report_rows(read_table(spark, sf001, "app_log_lines").select("file_date", "line"), "event_etl")
+    written = events.write_host_reports(rows, scratch_dir, "event_etl")
+    days = _days(spark, sf001, "app_log_lines")
+    assert len(written) == len(days)
+    for day in days:
+        path = report_path(scratch_dir, "event_etl", day)
+        with open(path, encoding="utf-8") as fh:
+            got = sorted(fh.read().splitlines())
+        want = sorted(r["report_line"] for r in rows.where(F.col("report_date") == day.replace("-", "")).collect())
+        assert got == want
+    # Rewriting replaces the files instead of adding to them.
+    events.write_host_reports(rows, scratch_dir, "event_etl")
+    with open(report_path(scratch_dir, "event_etl", days[0]), encoding="utf-8") as fh:
+        assert len(fh.read().splitlines()) == rows.where(F.col("report_date") == days[0].replace("-", "")).count()
