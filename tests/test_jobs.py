@@ -123,3 +123,15 @@ def test_host_reports_one_file_per_run(spark, sf001, scratch_dir):
     events.write_host_reports(rows, scratch_dir, "event_etl")
     with open(report_path(scratch_dir, "event_etl", days[0]), encoding="utf-8") as fh:
         assert len(fh.read().splitlines()) == rows.where(F.col("report_date") == days[0].replace("-", "")).count()
+
+
+def test_command_line_event_etl(spark, sf001, scratch_dir):
+    from logweave.__main__ import main
+
+    day = _days(spark, sf001, "app_log_lines")[0]
+    src = _write_day(spark, sf001, "app_log_lines", day, scratch_dir)
+    table, reports = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "reports")
+    assert main(["event-etl", "--input", src, "--table", table, "--date", day, "--report-root", reports]) == 0
+    want = events.event_etl_daily(spark, sf001).where(F.col("dt") == day)
+    assert rows_of_spark(events.read_event_table(spark, table)) == rows_of_spark(want)
+    assert os.path.isfile(report_path(reports, "event_etl", day))
