@@ -162,8 +162,39 @@ def stream_restart_minute_counts(
 
 
 def start_running_pv_uv(records: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Running page views and exact unique devices per event id."""
-    return start_complete(sev.running_pv_uv(sev.stream_rows(records)), out, checkpoint, available_now)
+    """Running page views and exact unique devices per event id.
+
+    The plan reads the records in two branches (all rows, first row per
+    event and device), so each record is decoded twice. For large topics,
+    flatten once with ``start_event_rows_table`` and run
+    ``start_pv_uv_over_rows`` on that table's stream instead.
+    """
+    return start_pv_uv_over_rows(sev.stream_rows(records), out, checkpoint, available_now)
+
+
+def start_pv_uv_over_rows(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Running page views and exact unique devices per event id over a stream of flattened rows."""
+    return start_complete(sev.running_pv_uv(rows), out, checkpoint, available_now)
+
+
+ROWS_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in STREAM_SPEC.names])
+
+
+def start_event_rows_table(records: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Flatten the topic once and append its checked rows to a Parquet table (exactly once).
+
+    Downstream streams read the table with ``event_rows_stream`` and skip
+    JSON parsing.
+    """
+    return start_append(sev.stream_rows(records), out, checkpoint, available_now=available_now)
+
+
+def event_rows_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table written by ``start_event_rows_table`` as a stream."""
+    reader = spark.readStream.schema(ROWS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
 
 
 def stream_running_pv_uv(spark: SparkSession, root: str) -> DataFrame:

@@ -165,3 +165,19 @@ def test_uv_approx_within_five_percent_on_largest_tables(spark):
     stream_exact = {r["event_id"]: r["uv"] for r in streams.stream_running_pv_uv(spark, root).collect()}
     stream_approx = {r["event_id"]: r["uv_approx"] for r in streams.stream_uv_approx(spark, root).collect()}
     assert all(abs(stream_approx[k] - v) <= 0.05 * v for k, v in stream_exact.items())
+
+
+def test_pv_uv_over_a_flattened_rows_table(spark, odd, scratch_dir):
+    rows_table = os.path.join(scratch_dir, "rows")
+    run_available(
+        streams.start_event_rows_table(
+            topic_stream(spark, odd, file_glob="topic_records.parquet"), rows_table, os.path.join(scratch_dir, "c1"), True
+        )
+    )
+    out = os.path.join(scratch_dir, "pv_uv")
+    run_available(
+        streams.start_pv_uv_over_rows(
+            streams.event_rows_stream(spark, rows_table), out, os.path.join(scratch_dir, "c2"), True
+        )
+    )
+    assert_same_rows(read_latest_snapshot(spark, out, streams.PV_UV_SCHEMA), odd, streams_sql.STREAM_RUNNING_PV_UV_SQL)
