@@ -68,6 +68,19 @@ def identity_columns(keys: Column, values: Column) -> list[Column]:
     return cols
 
 
+def identity_sql(keys: str = "`_keys`", values: str = "`_values`") -> list[str]:
+    """The six identity columns as SQL expressions over key and value array columns,
+    for building a projection in one call."""
+    out = []
+    for name, key in IDENTITY_KEYS:
+        back = f"array_position(reverse({keys}), '{key}')"
+        value = f"CASE WHEN {back} > 0 THEN element_at({values}, -CAST({back} AS INT)) ELSE '{MISSING}' END"
+        if name == "wpid":
+            value = f"CASE WHEN array_contains({keys}, 'plaza_id') THEN '{MISSING}' ELSE {value} END"
+        out.append(f"{value} AS `{name}`")
+    return out
+
+
 def last_pair_rows(df: DataFrame, keep: list[str], cookie: str = "cookie") -> DataFrame:
     """One row per ``keep`` row and distinct cookie key, with the key's last value.
 

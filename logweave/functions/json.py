@@ -30,6 +30,47 @@ NO_PARENT = ""  # a parent object (or the array) is missing, null or not an obje
 MAP_SCHEMA = "map<string,string>"
 ARRAY_SCHEMA = "array<string>"
 
+# Regular expression for text that ends with an object: '}' then JSON white space.
+OBJECT_END = "\\}[ \\t\\r\\n]*\\z"
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A Spark SQL identifier for the column ``name``."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+_OPTIONS_SQL = "map(" + ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in STRICT_JSON.items()) + ")"
+
+
+def parse_object_sql(text_sql: str) -> str:
+    """SQL of ``parse_object`` over the SQL expression ``text_sql``."""
+    return (
+        f"CASE WHEN regexp_like({text_sql}, {sql_string(OBJECT_END)}) "
+        f"THEN from_json({text_sql}, '{MAP_SCHEMA}', {_OPTIONS_SQL}) END"
+    )
+
+
+def parse_array_sql(text_sql: str) -> str:
+    """SQL of ``parse_array`` over the SQL expression ``text_sql``."""
+    return f"from_json({text_sql}, '{ARRAY_SCHEMA}', {_OPTIONS_SQL})"
+
+
+def member_text_sql(obj_sql: str, key: str, absent: str = "-", null_as_absent: bool = False) -> str:
+    """SQL of ``member_text``: one expression string, so building a wide projection
+    costs one call into the JVM instead of one per operator."""
+    value = f"{obj_sql}[{sql_string(key)}]"
+    if null_as_absent:
+        return f"coalesce({value}, {sql_string(absent)})"
+    return (
+        f"CASE WHEN map_contains_key({obj_sql}, {sql_string(key)}) "
+        f"THEN coalesce({value}, 'null') ELSE {sql_string(absent)} END"
+    )
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -41,7 +82,7 @@ def ends_like_object(text: Column | str) -> Column:
     The JSON reader stops after the first complete value, so this rejects
     text with trailing content after an object such as ``{"a":1} junk``.
     """
-    return F.regexp_like(_col(text), F.lit("\\}[ \\t\\r\\n]*\\z"))
+    return F.regexp_like(_col(text), F.lit(OBJECT_END))
 
 
 def parse_object(text: Column | str) -> Column:

@@ -54,14 +54,11 @@ def row_shape_ok(columns: Iterable[str], non_blank: Iterable[str]) -> Column:
     a character above U+0020.
 
     A loader that joins columns with tabs would shift such rows, so they are
-    dropped before writing.
+    dropped before writing. Built as one SQL expression.
     """
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & ~F.coalesce(F.col(c).contains(TAB), F.lit(False))
-    for c in non_blank:
-        cond = cond & has_visible_char(c)
-    return cond
+    terms = [f"NOT coalesce(contains(`{c}`, char(9)), false)" for c in columns]
+    terms += [f"coalesce(`{c}` RLIKE '[^\\\\x00-\\\\x20]', false)" for c in non_blank]
+    return F.expr(" AND ".join(terms) or "true")
 
 
 def space_tokens(text: Column | str) -> Column:

@@ -27,9 +27,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def epoch_ms_sql(name: str) -> str:
+    """SQL of ``epoch_ms`` for the string column ``name``."""
+    col = f"`{name}`"
+    as_long = f"CASE WHEN {col} RLIKE '\\\\A[+-]?[0-9]+\\\\z' THEN try_cast({col} AS BIGINT) END"
+    return f"CASE WHEN {as_long} BETWEEN {MIN_EPOCH_MS} AND {MAX_EPOCH_MS} THEN {as_long} END"
+
+
+def utc_wall_clock_sql(ms_sql: str) -> str:
+    """SQL of ``utc_wall_clock``: the UTC wall-clock time of epoch milliseconds."""
+    days = f"floor(({ms_sql}) / {MS_PER_DAY})"
+    return (
+        f"CAST(date_from_unix_date(CAST({days} AS INT)) AS TIMESTAMP_NTZ) "
+        f"+ make_dt_interval(0, 0, 0, CAST((({ms_sql}) - {days} * {MS_PER_DAY}) / 1000 AS DECIMAL(18,3)))"
+    )
+
+
 def epoch_ms(text: Column | str) -> Column:
     """The text as epoch milliseconds (bigint), or NULL if it is not a valid instant."""
-    t = _col(text)
+    if isinstance(text, str):
+        return F.expr(epoch_ms_sql(text))
+    t = text
     as_long = F.when(t.rlike("\\A[+-]?[0-9]+\\z"), t.try_cast("bigint"))
     return F.when(as_long.between(MIN_EPOCH_MS, MAX_EPOCH_MS), as_long)
 
@@ -61,12 +79,18 @@ def minute_key(text: Column | str, fallback_minute: str | Column) -> Column:
 
     The fallback is an argument rather than the wall clock, so reruns agree.
     """
+    if isinstance(text, str) and isinstance(fallback_minute, str):
+        wall = utc_wall_clock_sql(epoch_ms_sql(text))
+        fb = "'" + fallback_minute.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return F.expr(f"coalesce(date_format({wall}, '{MINUTE_FORMAT}'), {fb})")
     fb = F.lit(fallback_minute) if isinstance(fallback_minute, str) else fallback_minute
     return F.coalesce(F.date_format(utc_wall_clock(epoch_ms(text)), MINUTE_FORMAT), fb)
 
 
 def event_date(text: Column | str) -> Column:
     """'yyyy-MM-dd' UTC date of the event time, or NULL when invalid."""
+    if isinstance(text, str):
+        return F.expr(f"date_format({utc_wall_clock_sql(epoch_ms_sql(text))}, '{DATE_FORMAT}')")
     return F.date_format(utc_wall_clock(epoch_ms(text)), DATE_FORMAT)
 
 

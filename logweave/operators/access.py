@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.cookies import cookie_keys, cookie_values, identity_columns
-from logweave.functions.json import STRICT_JSON, ends_like_object
+from logweave.functions.cookies import cookie_keys, cookie_values, identity_sql
+from logweave.functions.json import STRICT_JSON, ends_like_object, sql_name, sql_string
 from logweave.operators.staging import once
 
 # The Apache layout: IP _ _ [_:TIME _] DOMAIN "METHOD PATH _" STATUS VICE BYTES
@@ -88,24 +88,30 @@ def envelope_fields(df: DataFrame, keep: list[str], line: str = "line") -> DataF
     )
 
 
-# Joins the captures of one match. A message holding this character takes the
-# slower exact path of one regexp_extract per field.
+# Joins the captures of one match (SQL text of U+0000). A message holding
+# this character takes the slower exact path of one regexp_extract per field.
 _SEP = "\u0000"
+_SEP_SQL = "'\\u0000'"
 
 
-def _template(n: int) -> str:
-    return _SEP.join(f"${i}" for i in range(1, n + 1))
+def _by_type(expr_of) -> str:
+    """CASE over the routed types, ``expr_of(pattern_sql, groups)`` for each."""
+    branches = " ".join(
+        f"WHEN `type` = '{name}' THEN {expr_of(sql_string(_anchored(pattern)), groups)}"
+        for name, (pattern, groups) in LAYOUTS.items()
+    )
+    return f"CASE {branches} END"
 
 
-def _matched_captures(type_col: Column, message: Column) -> Column:
-    """All ten captures joined by NUL in one regex pass, or the message unchanged
-    when it does not match its layout."""
-    out = F.lit(None).cast("string")
-    for name, (pattern, _) in LAYOUTS.items():
-        out = F.when(
-            type_col == name, F.regexp_replace(message, F.lit(_anchored(pattern)), F.lit(_template(10)))
-        ).otherwise(out)
-    return out
+def _captures_sql() -> str:
+    """All ten captures joined by U+0000 in one regex pass, or the message
+    unchanged when it does not match its layout."""
+    template = "'" + "\\u0000".join(f"${i}" for i in range(1, 11)) + "'"
+    return _by_type(lambda pat, _groups: f"regexp_replace(`message`, {pat}, {template})")
+
+
+def _match_sql() -> str:
+    return f"coalesce({_by_type(lambda pat, _groups: f'`message` RLIKE {pat}')}, false)"
 
 
 def layout_match(type_col: Column, message: Column) -> Column:
@@ -116,15 +122,6 @@ def layout_match(type_col: Column, message: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _extracted(type_col: Column, message: Column, field: str) -> Column:
-    value = F.lit(None).cast("string")
-    for name, (pattern, groups) in LAYOUTS.items():
-        value = F.when(
-            type_col == name, F.regexp_extract(message, _anchored(pattern), groups[field])
-        ).otherwise(value)
-    return value
-
-
 def routed_lines(df: DataFrame, keep: list[str], types: tuple[str, ...] = ("apache", "nginx")) -> DataFrame:
     """Envelopes of the routed types with a text message: ``keep``, ``type``, ``message``."""
     env = envelope_fields(df, keep)
@@ -138,27 +135,24 @@ def parse_access(df: DataFrame, keep: list[str]) -> DataFrame:
 
     ``df`` has ``type`` and ``message``. The layout regex runs once per row.
     """
-    staged = once(df, [*keep, "type", "message"], _matched_captures(F.col("type"), F.col("message")), "_joined")
-    has_sep = F.col("message").contains(_SEP)
-    matched = F.when(has_sep, layout_match(F.col("type"), F.col("message"))).otherwise(
-        F.coalesce(F.col("_joined").contains(_SEP), F.lit(False))
+    staged = once(df, [*keep, "type", "message"], F.expr(_captures_sql()), "_joined")
+    has_sep = f"contains(`message`, {_SEP_SQL})"
+    matched = f"CASE WHEN {has_sep} THEN {_match_sql()} ELSE coalesce(contains(`_joined`, {_SEP_SQL}), false) END"
+    staged = staged.where(F.expr(matched)).selectExpr(
+        *[sql_name(k) for k in keep], "`type`", "`message`", f"split(`_joined`, {_SEP_SQL}, -1) AS `_parts`"
     )
-    staged = staged.where(matched).select(*keep, "type", "message", F.split("_joined", _SEP, -1).alias("_parts"))
     fields = []
     for field in FIELDS:
-        by_type = F.lit(None).cast("string")
-        for name, (_, groups) in LAYOUTS.items():
-            by_type = F.when(F.col("type") == name, F.col("_parts")[groups[field] - 1]).otherwise(by_type)
-        fields.append(
-            F.when(has_sep, _extracted(F.col("type"), F.col("message"), field)).otherwise(by_type).alias(field)
-        )
-    return staged.select(*keep, "type", *fields)
+        exact = _by_type(lambda pat, groups, f=field: f"regexp_extract(`message`, {pat}, {groups[f]})")
+        fast = _by_type(lambda _pat, groups, f=field: f"try_element_at(`_parts`, {groups[f]})")
+        fields.append(f"CASE WHEN {has_sep} THEN {exact} ELSE {fast} END AS `{field}`")
+    return staged.selectExpr(*[sql_name(k) for k in keep], "`type`", *fields)
 
 
 def with_identity(df: DataFrame) -> DataFrame:
     """Adds the six cookie identity columns after the existing ones."""
     staged = df.select("*", cookie_keys("cookie").alias("_keys"), cookie_values("cookie").alias("_values"))
-    return staged.select(*df.columns, *identity_columns(F.col("_keys"), F.col("_values")))
+    return staged.selectExpr(*[sql_name(c) for c in df.columns], *identity_sql())
 
 
 def unparsed(df: DataFrame, keep: list[str]) -> DataFrame:

@@ -32,10 +32,11 @@ from pyspark.sql import functions as F
 from logweave.functions.json import (
     ABSENT,
     NO_PARENT,
-    child_object,
-    member_text,
-    parse_array,
-    parse_object,
+    member_text_sql,
+    parse_array_sql,
+    parse_object_sql,
+    sql_name,
+    sql_string,
 )
 from logweave.operators.staging import once
 
@@ -145,7 +146,7 @@ def flatten(
     p = "_obj"
     carry = keep + [f"_ovr_{k}" for k in overrides]
     staged = df.select(*keep, *[v.alias(f"_ovr_{k}") for k, v in overrides.items()], F.col(payload).alias("_text"))
-    staged = once(staged, carry, parse_object(F.col("_text")), p)
+    staged = once(staged, carry, F.expr(parse_object_sql("`_text`")), p)
     if require_object:
         staged = staged.where(F.col(p).isNotNull())
     carry = carry + [p]
@@ -160,35 +161,34 @@ def flatten(
                     parents.append(prefix)
     for prefix in parents:
         up = p if len(prefix) == 1 else _parent_col(prefix[:-1])
-        staged = once(staged, carry, child_object(F.col(up), prefix[-1]), _parent_col(prefix))
+        member = f"{sql_name(up)}[{sql_string(prefix[-1])}]"
+        staged = once(staged, carry, F.expr(parse_object_sql(member)), _parent_col(prefix))
         carry.append(_parent_col(prefix))
 
     arr = spec.array_name
     if arr is not None:
-        elements = F.coalesce(parse_array(F.col(p)[arr]), F.array(F.lit(None).cast("string")))
-        staged = staged.select(*carry, F.explode(elements).alias("_el"))
-        staged = once(staged, carry + ["_el"], parse_object(F.col("_el")), "_el_obj")
+        elements = f"coalesce({parse_array_sql(f'`{p}`[{sql_string(arr)}]')}, array(CAST(NULL AS STRING)))"
+        staged = staged.select(*carry, F.explode(F.expr(elements)).alias("_el"))
+        staged = once(staged, carry + ["_el"], F.expr(parse_object_sql("`_el`")), "_el_obj")
 
+    # The output columns as SQL expressions: one call builds the whole projection.
     outputs = []
     for item in spec.items:
         if item.name in overrides:
-            value = F.col(f"_ovr_{item.name}")
+            value = sql_name(f"_ovr_{item.name}")
         elif item.kind == "top":
-            value = member_text(F.col(p), item.key, ABSENT, null_as_absent)
+            value = member_text_sql(sql_name(p), item.key, ABSENT, null_as_absent)
         elif item.kind == "nested":
-            parent = F.col(_parent_col(item.path[:-1]))
-            value = F.when(parent.isNull(), F.lit(NO_PARENT)).otherwise(
-                member_text(parent, item.key, ABSENT, null_as_absent)
-            )
+            parent = sql_name(_parent_col(item.path[:-1]))
+            inner = member_text_sql(parent, item.key, ABSENT, null_as_absent)
+            value = f"CASE WHEN {parent} IS NULL THEN {sql_string(NO_PARENT)} ELSE {inner} END"
         elif item.key == RAW_ELEMENT:
-            value = F.coalesce(F.col("_el"), F.lit(NO_PARENT))
+            value = f"coalesce(`_el`, {sql_string(NO_PARENT)})"
         else:
-            el = F.col("_el_obj")
-            value = F.when(el.isNull(), F.lit(NO_PARENT)).otherwise(
-                member_text(el, item.key, ABSENT, null_as_absent)
-            )
-        outputs.append(value.alias(item.name))
-    return staged.select(*keep, *outputs)
+            inner = member_text_sql("`_el_obj`", item.key, ABSENT, null_as_absent)
+            value = f"CASE WHEN `_el_obj` IS NULL THEN {sql_string(NO_PARENT)} ELSE {inner} END"
+        outputs.append(f"{value} AS {sql_name(item.name)}")
+    return staged.selectExpr(*[sql_name(k) for k in keep], *outputs)
 
 
 def flatten_top_level(
@@ -202,16 +202,18 @@ def flatten_top_level(
     Rows whose payload is not a JSON object are dropped.
     """
     keep = list(keep or [])
-    staged = once(df, keep, parse_object(F.col(payload)), "_obj").where(F.col("_obj").isNotNull())
-    return staged.select(*keep, *[member_text(F.col("_obj"), k, NO_PARENT).alias(k) for k in keys])
+    staged = once(df, keep, F.expr(parse_object_sql(sql_name(payload))), "_obj").where(F.col("_obj").isNotNull())
+    outputs = [f"{member_text_sql('`_obj`', k, NO_PARENT)} AS {sql_name(k)}" for k in keys]
+    return staged.selectExpr(*[sql_name(k) for k in keep], *outputs)
 
 
 def default_if_empty(df: DataFrame, columns: list[str], default: str) -> DataFrame:
     """Replace values that are exactly '' in ``columns``; NULL and other sentinels stay."""
     cols = set(columns)
-    return df.select(
+    fill = sql_string(default)
+    return df.selectExpr(
         *[
-            (F.when(F.col(c) == "", F.lit(default)).otherwise(F.col(c)).alias(c) if c in cols else F.col(c))
+            (f"CASE WHEN {sql_name(c)} = '' THEN {fill} ELSE {sql_name(c)} END AS {sql_name(c)}" if c in cols else sql_name(c))
             for c in df.columns
         ]
     )
@@ -220,4 +222,7 @@ def default_if_empty(df: DataFrame, columns: list[str], default: str) -> DataFra
 def default_if_null(df: DataFrame, columns: list[str], default: str) -> DataFrame:
     """Replace NULL in ``columns``; '' and other sentinels stay."""
     cols = set(columns)
-    return df.select(*[(F.coalesce(F.col(c), F.lit(default)).alias(c) if c in cols else F.col(c)) for c in df.columns])
+    fill = sql_string(default)
+    return df.selectExpr(
+        *[(f"coalesce({sql_name(c)}, {fill}) AS {sql_name(c)}" if c in cols else sql_name(c)) for c in df.columns]
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.cookies import cookie_keys, cookie_values, identity_columns, last_pair_rows
+from logweave.functions.cookies import cookie_keys, cookie_values, identity_sql, last_pair_rows
 from logweave.operators import access
 from logweave.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def cookie_identity(spark: SparkSession, root: str) -> DataFrame:
     lines = parsed_lines(spark, root).select(
         *LINE_KEY, cookie_keys("cookie").alias("_keys"), cookie_values("cookie").alias("_values")
     )
-    return lines.select(*LINE_KEY, *identity_columns(F.col("_keys"), F.col("_values")))
+    return lines.selectExpr(*LINE_KEY, *identity_sql())
 
 
 def access_type_routing(spark: SparkSession, root: str) -> DataFrame:
