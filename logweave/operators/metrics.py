@@ -99,7 +99,9 @@ def late_events(events: DataFrame, load_date: str = "dt") -> DataFrame:
     Rows with an invalid event time are left out. Dates are 'yyyy-MM-dd'
     text, whose order is date order.
     """
-    dated = events.select(load_date, event_date("event_time").alias("event_date"), "device_id")
+    # The event date goes through ``once`` so the filter reads it instead of
+    # re-deriving it (regex, cast and date arithmetic) where it is pushed.
+    dated = once(events.select(load_date, "device_id", "event_time"), [load_date, "device_id"], event_date("event_time"), "event_date")
     late = dated.where(F.col("event_date").isNotNull() & (F.col("event_date") < F.col(load_date)))
     return late.groupBy(load_date, "event_date").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -18,6 +18,7 @@ from logweave.operators.dimension import DIM_LABELS, enrich_events
 from logweave.operators.flatten import STREAM_SPEC, FieldSpec
 from logweave.operators.metrics import SKETCH_LG_K, device_sketch
 from logweave.operators.profiles import flatten_events
+from logweave.operators.staging import once
 
 
 def decoded_lines(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -95,7 +96,7 @@ def windowed_counts(rows: DataFrame, delay: str = "10 minutes", width: str = "1
     Rows older than the watermark (newest event time less ``delay``) are
     dropped, and windows behind it are emitted once and leave the state.
     """
-    timed = rows.select("event_id", epoch_ms_to_timestamp("event_time").alias("event_ts")).where(
+    timed = once(rows, ["event_id"], epoch_ms_to_timestamp("event_time"), "event_ts").where(
         F.col("event_ts").isNotNull()
     )
     counts = (
