@@ -47,12 +47,17 @@ def sql_name(name: str) -> str:
 _OPTIONS_SQL = "map(" + ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in STRICT_JSON.items()) + ")"
 
 
-def parse_object_sql(text_sql: str) -> str:
-    """SQL of ``parse_object`` over the SQL expression ``text_sql``."""
-    return (
-        f"CASE WHEN regexp_like({text_sql}, {sql_string(OBJECT_END)}) "
-        f"THEN from_json({text_sql}, '{MAP_SCHEMA}', {_OPTIONS_SQL}) END"
-    )
+def parse_object_sql(text_sql: str, raw: bool = True) -> str:
+    """SQL of ``parse_object`` over the SQL expression ``text_sql``.
+
+    ``raw=False`` is for text the JSON reader itself produced (a nested value
+    or an array element): it is already one compact JSON value, so the check
+    for trailing text is skipped.
+    """
+    parsed = f"from_json({text_sql}, '{MAP_SCHEMA}', {_OPTIONS_SQL})"
+    if not raw:
+        return parsed
+    return f"CASE WHEN regexp_like({text_sql}, {sql_string(OBJECT_END)}) THEN {parsed} END"
 
 
 def parse_array_sql(text_sql: str) -> str:

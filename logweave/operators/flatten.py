@@ -162,14 +162,14 @@ def flatten(
     for prefix in parents:
         up = p if len(prefix) == 1 else _parent_col(prefix[:-1])
         member = f"{sql_name(up)}[{sql_string(prefix[-1])}]"
-        staged = once(staged, carry, F.expr(parse_object_sql(member)), _parent_col(prefix))
+        staged = once(staged, carry, F.expr(parse_object_sql(member, raw=False)), _parent_col(prefix))
         carry.append(_parent_col(prefix))
 
     arr = spec.array_name
     if arr is not None:
         elements = f"coalesce({parse_array_sql(f'`{p}`[{sql_string(arr)}]')}, array(CAST(NULL AS STRING)))"
         staged = staged.select(*carry, F.explode(F.expr(elements)).alias("_el"))
-        staged = once(staged, carry + ["_el"], F.expr(parse_object_sql("`_el`")), "_el_obj")
+        staged = once(staged, carry + ["_el"], F.expr(parse_object_sql("`_el`", raw=False)), "_el_obj")
 
     # The output columns as SQL expressions: one call builds the whole projection.
     outputs = []
