@@ -59,3 +59,23 @@ def test_pv_uv_in_sql_equals_dataframe(spark, sf001):
     assert rows_of_spark(metrics.pv_uv_sql(checked, "checked_events")) == rows_of_spark(
         metrics.pv_uv(checked, ["event_id"])
     )
+
+
+def test_starting_offsets_json(spark):
+    starts = spark.createDataFrame(
+        [("b", 1, 7), ("a", 0, 10), ("a", 2, 3)], "topic string, partition int, start_offset bigint"
+    )
+    from logweave.streaming.sources import starting_offsets_json
+
+    assert starting_offsets_json(starts) == '{"a": {"0": 10, "2": 3}, "b": {"1": 7}}'
+
+
+def test_console_preview_runs(spark, sf001, capfd):
+    from logweave.streaming.sinks import start_console_preview
+    from logweave.streaming.sources import topic_stream
+
+    records = topic_stream(spark, sf001, file_glob="topic_records.parquet").select("topic", "partition", "offset")
+    query = start_console_preview(records, num_rows=3)
+    query.processAllAvailable()
+    query.stop()
+    assert query.exception() is None
