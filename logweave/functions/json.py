@@ -130,8 +130,3 @@ def member_text(
     return F.when(F.map_contains_key(obj, F.lit(key)), F.coalesce(value, F.lit(JSON_NULL))).otherwise(
         F.lit(absent)
     )
-
-
-def child_object(obj: Column, key: str) -> Column:
-    """The member ``key`` of a parsed object, parsed as an object (NULL if not one)."""
-    return parse_object(obj[key])

@@ -7,9 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TAB = "\t"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -44,11 +41,6 @@ def contains_none(text: Column | str, markers: Iterable[str]) -> Column:
     return cond
 
 
-def has_visible_char(text: Column | str) -> Column:
-    """True when the text has a character above U+0020 (False for '' and blanks)."""
-    return F.coalesce(_col(text).rlike("[^\\x00-\\x20]"), F.lit(False))
-
-
 def row_shape_ok(columns: Iterable[str], non_blank: Iterable[str]) -> Column:
     """The row-shape check: no column holds a tab and each ``non_blank`` column has
     a character above U+0020.

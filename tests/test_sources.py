@@ -79,3 +79,11 @@ def test_console_preview_runs(spark, sf001, capfd):
     query.processAllAvailable()
     query.stop()
     assert query.exception() is None
+
+
+def test_socket_source_is_declared_without_connecting(spark):
+    from logweave.streaming.sources import socket_stream
+
+    # Declaring the source opens no connection; only starting a query would.
+    lines = socket_stream(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["value"]
