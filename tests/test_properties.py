@@ -93,3 +93,77 @@ def test_epoch_validation_matches_brute_force(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
     got = {r[0]: r[1] for r in df.select("id", epoch_ms("t")).collect()}
     assert got == {i: brute_epoch(t) for i, t in enumerate(texts)}
+
+
+# Generated uploads: every key may be absent, null, a scalar, an object or an array.
+text_value = st.text(alphabet=st.sampled_from(["a", "b", "中", "é", "\t", " ", "/", '"', "\\", "-"]), max_size=5)
+scalar = st.one_of(st.none(), st.booleans(), st.integers(min_value=-(10**20), max_value=10**20), text_value)
+element = st.one_of(
+    scalar,
+    st.dictionaries(st.sampled_from(["ev", "seq", "z"]), scalar, max_size=3),
+)
+geo = st.one_of(scalar, st.dictionaries(st.sampled_from(["c", "q"]), scalar, max_size=2))
+device = st.one_of(scalar, st.fixed_dictionaries({}, optional={"os": scalar, "geo": geo}))
+upload = st.fixed_dictionaries(
+    {},
+    optional={
+        "id": st.one_of(scalar, st.dictionaries(st.sampled_from(["k", "j"]), scalar, max_size=2)),
+        "dev": device,
+        "log": st.one_of(scalar, st.lists(element, max_size=4)),
+    },
+)
+
+FLAT_SPEC = "id,dev.os,dev.geo.c,log[ev],log[orig_info]"
+
+
+def _json(value) -> str:
+    import json
+
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+def _text(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, str):
+        return value
+    if isinstance(value, int):
+        return str(value)
+    return _json(value)
+
+
+def _member(obj: dict, key: str) -> str:
+    return _text(obj[key]) if key in obj else "-"
+
+
+def brute_flatten(doc: dict) -> list[tuple[str, ...]]:
+    top = _member(doc, "id")
+    dev = doc.get("dev")
+    os_ = _member(dev, "os") if isinstance(dev, dict) else ""
+    geo_obj = dev.get("geo") if isinstance(dev, dict) else None
+    c = _member(geo_obj, "c") if isinstance(geo_obj, dict) else ""
+    log = doc.get("log")
+    if not isinstance(log, list):
+        return [(top, os_, c, "", "")]
+    rows = []
+    for el in log:
+        ev = _member(el, "ev") if isinstance(el, dict) else ""
+        raw = "" if el is None else (_text(el) if not isinstance(el, (dict, list)) else _json(el))
+        rows.append((top, os_, c, ev, raw))
+    return rows
+
+
+@SETTINGS
+@given(st.lists(upload, min_size=1, max_size=40))
+def test_flatten_matches_brute_force(spark, docs):
+    from collections import Counter
+
+    from logweave.operators.flatten import FieldSpec, flatten
+
+    texts = [_json(d) for d in docs]
+    df = spark.createDataFrame([(t,) for t in texts], "payload string")
+    got = Counter(tuple(r) for r in flatten(df, FieldSpec.parse(FLAT_SPEC)).collect())
+    want = Counter(row for d in docs for row in brute_flatten(d))
+    assert got == want
