@@ -72,10 +72,12 @@ def run_event_etl(spark: SparkSession, args: EventEtlArgs) -> DataFrame:
     spec = FieldSpec.parse(args.spec)
     lines = read_log_lines(spark, args.input_path)
     rows = event_rows_for_run(lines, spec, args.profile, args.run_date, args.check_row_shape)
+    # A run writes one dt partition, and its rows are already spread evenly by
+    # the de-duplication shuffle, so no clustering shuffle precedes the write.
     if _is_path(args.table):
-        overwrite_partitions(rows, args.table, ["dt"])
+        overwrite_partitions(rows, args.table, ["dt"], cluster=False)
     else:
-        insert_partitions(cluster_for_write(rows, ["dt"]), args.table)
+        insert_partitions(rows, args.table)
     write_single_text_file(
         host_report_lines(lines, args.job_name, args.run_date),
         report_path(args.report_root, args.job_name, args.run_date),

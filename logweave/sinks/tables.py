@@ -26,10 +26,14 @@ def cluster_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` as Parquet under ``path``, replacing only the partitions it holds."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = True) -> None:
+    """Write ``df`` as Parquet under ``path``, replacing only the partitions it holds.
+
+    ``cluster=False`` skips the clustering shuffle, for rows that are already
+    spread evenly and fall in one or few partitions (a daily run).
+    """
     (
-        cluster_for_write(df, partition_by)
+        (cluster_for_write(df, partition_by) if cluster else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
