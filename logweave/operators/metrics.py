@@ -66,6 +66,23 @@ def pv_uv_approx(events: DataFrame, keys: list[str], device: str = "device_id",
     return counted.select(*keys, "pv", F.hll_sketch_estimate("_sketch").alias("uv_approx"))
 
 
+def daily_sketches(events: DataFrame, keys: list[str], date: str = "dt", lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per date and ``keys``: rows (pv) and a device sketch, small enough to keep per day."""
+    return events.groupBy(date, *keys).agg(F.count(F.lit(1)).alias("pv"), device_sketch("device_id", lg_k).alias("sketch"))
+
+
+def rollup_sketches(sketches: DataFrame, period: Column, keys: list[str]) -> DataFrame:
+    """Merge daily sketches into ``period`` (a column over the date) per ``keys``.
+
+    Unique devices over a week or month come from merging the days' sketches,
+    without reading the devices again.
+    """
+    merged = sketches.groupBy(period.alias("period"), *keys).agg(
+        F.sum("pv").cast("bigint").alias("pv"), F.hll_union_agg("sketch").alias("_sketch")
+    )
+    return merged.select("period", *keys, "pv", F.hll_sketch_estimate("_sketch").alias("uv_approx"))
+
+
 def minute_counts(
     events: DataFrame,
     fallback_minute: str,

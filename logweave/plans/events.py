@@ -361,3 +361,15 @@ def event_version_adoption(spark: SparkSession, root: str) -> DataFrame:
     return joined.select(
         "dt", "app_version", "devices", "day_devices", F.round(F.col("devices") / F.col("day_devices"), 6).alias("share")
     )
+
+
+def event_uv_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Page views and approximate unique devices per week (starting Monday) and event id.
+
+    Daily device sketches of the daily event loads are merged into weeks, the
+    way a team keeps one small sketch per day and answers any date range.
+    """
+    sketches = metrics.daily_sketches(event_etl_daily(spark, root), ["event_id"])
+    week = F.date_format(F.date_trunc("week", F.to_date("dt")), DATE_FORMAT)
+    weekly = metrics.rollup_sketches(sketches, week, ["event_id"])
+    return weekly.select(F.col("period").alias("week"), "event_id", "pv", "uv_approx")

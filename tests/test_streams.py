@@ -181,3 +181,21 @@ def test_pv_uv_over_a_flattened_rows_table(spark, odd, scratch_dir):
         )
     )
     assert_same_rows(read_latest_snapshot(spark, out, streams.PV_UV_SCHEMA), odd, streams_sql.STREAM_RUNNING_PV_UV_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_weekly_sketch_rollup_within_five_percent(spark, request, folder):
+    from logweave.plans import events
+
+    root = request.getfixturevalue(folder)
+    daily = events.event_etl_daily(spark, root).withColumn(
+        "week", F.date_format(F.date_trunc("week", F.to_date("dt")), "yyyy-MM-dd")
+    )
+    exact = {
+        (r["week"], r["event_id"]): (r["pv"], r["uv"])
+        for r in daily.groupBy("week", "event_id").agg(F.count("*").alias("pv"), F.count_distinct("device_id").alias("uv")).collect()
+    }
+    got = {(r["week"], r["event_id"]): (r["pv"], r["uv_approx"]) for r in events.event_uv_weekly(spark, root).collect()}
+    assert got.keys() == exact.keys()
+    for k, (pv, uv) in exact.items():
+        assert got[k][0] == pv and abs(got[k][1] - uv) <= 0.05 * uv
