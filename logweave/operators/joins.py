@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every executor.
+# Largest side broadcast to every executor: at most this many rows and this
+# many bytes of column data (measured as the sum of the columns' text lengths).
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``side`` for broadcast when it holds at most ``max_rows`` rows and ``max_bytes``.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap when the
-    side is large; a larger side is returned unhinted and joined by shuffle
+    One job reads at most ``max_rows + 1`` rows, counting them and summing the
+    byte length of every column as text, so the check stays cheap when the
+    side is large. A larger side is returned unhinted and joined by shuffle
     (AQE may still pick a broadcast from run-time sizes).
     """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+    width = sum(
+        (F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in side.columns), F.lit(0)
+    )
+    sized = side.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    rows, size = sized["n"], sized["b"] or 0
+    return F.broadcast(side) if rows <= max_rows and size <= max_bytes else side
