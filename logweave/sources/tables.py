@@ -31,7 +31,7 @@ def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     so a large daily folder spreads over many tasks.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def read_event_dim(spark: SparkSession, path: str) -> DataFrame:
