@@ -22,7 +22,8 @@ from logweave.session import work_path
 from logweave.sources.tables import read_table
 from logweave.streaming import events as sev
 from logweave.streaming.sinks import (
-    add_to_totals,
+    add_to_day_totals,
+    read_day_totals,
     partition_writer,
     read_batches,
     read_latest_snapshot,
@@ -400,15 +401,16 @@ def start_event_metrics(
 
     * flatten the batch with ``profile``, de-duplicating within the batch;
     * write its minute counts and PV/UV under ``out/minutes`` and ``out/pv_uv``;
-    * add its minute counts to the running totals under ``out/totals``;
+    * add its minute counts to the running totals under ``out/totals``, kept
+      per day of the minute;
     * write the offset ranges it read under ``out/ledger``.
 
-    Every output is keyed by batch id and overwritten on replay. A totals
-    snapshot is the previous snapshot plus the batch's counts, so a replay
-    writes the same totals and nothing is counted twice; each batch costs
-    the size of the totals, not of the whole history.
+    Every output is keyed by batch id and overwritten on replay. A day's
+    totals snapshot is its previous snapshot plus the batch's counts for that
+    day, so a replay writes the same totals and nothing is counted twice, and
+    a batch rewrites only the days it touches.
     """
-    totals_written: list[int] = []
+    totals_written: dict[str, list[int]] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -418,9 +420,9 @@ def start_event_metrics(
             minutes = metrics.minute_counts(rows, fallback_minute).persist()
             minutes.write.mode("overwrite").parquet(f"{out}/minutes/batch_id={batch_id}")
             metrics.pv_uv(rows, ["event_id"]).write.mode("overwrite").parquet(f"{out}/pv_uv/batch_id={batch_id}")
-            add_to_totals(
+            add_to_day_totals(
                 spark, f"{out}/totals", MINUTE_SCHEMA, ["event_id", "minute", "app_version"], ["events"],
-                minutes, batch_id, written=totals_written,
+                minutes.withColumn("day", F.substring("minute", 1, 10)), batch_id, "day", written=totals_written,
             )
             offsets.offset_ranges(batch, batch_id).drop("batch_id").write.mode("overwrite").parquet(
                 f"{out}/ledger/batch_id={batch_id}"
@@ -436,7 +438,7 @@ def start_event_metrics(
 
 def running_totals(spark: SparkSession, out: str) -> DataFrame:
     """Running minute counts of the event-metrics job, as of its newest batch."""
-    return read_latest_snapshot(spark, f"{out}/totals", MINUTE_SCHEMA)
+    return read_day_totals(spark, f"{out}/totals", MINUTE_SCHEMA, "day")
 
 
 def stream_event_metrics(spark: SparkSession, root: str, fallback_minute: str = DEFAULT_FALLBACK_MINUTE) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch_id"
@@ -131,6 +131,46 @@ def start_console_preview(
     return writer.start()
 
 
+def add_to_day_totals(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: list[str],
+    counts: list[str],
+    delta: DataFrame,
+    batch_id: int,
+    day: str,
+    keep: int = KEEP_SNAPSHOTS,
+    written: dict[str, list[int]] | None = None,
+) -> None:
+    """Running totals kept per day: rewrite only the days ``delta`` touches.
+
+    ``delta`` has a ``day`` column (text). Each touched day's snapshot
+    ``<path>/<day>=<d>/batch_id=<id>`` is its newest earlier snapshot plus the
+    batch's rows of that day, so a batch costs the size of the days it
+    touches (today and a few late days), not of all history. The list of
+    touched days is small and comes to the driver.
+    """
+    days = sorted(r[0] for r in delta.select(day).distinct().collect())
+    for d in days:
+        part = f"{path}/{day}={d}"
+        add_to_totals(
+            spark, part, schema, keys, counts, delta.where(F.col(day) == F.lit(d)), batch_id, keep,
+            None if written is None else written.setdefault(d, []),
+        )
+
+
+def read_day_totals(spark: SparkSession, path: str, schema: StructType, day: str) -> DataFrame:
+    """The newest snapshot of every day written by ``add_to_day_totals``."""
+    full = StructType([*schema.fields, StructField(day, StringType()), StructField(BATCH_COL, LongType())])
+    try:
+        snapshots = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = snapshots.groupBy(day).agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return snapshots.join(F.broadcast(newest), [day, BATCH_COL]).select(*schema.names)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and raise its error, if any."""
     query.awaitTermination()
