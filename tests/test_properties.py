@@ -206,3 +206,32 @@ def test_access_layouts_match_python_regex(spark, lines):
         if m:
             want[i] = tuple(m.group(groups[f]) for f in FIELDS)
     assert got == want
+
+
+def brute_flatten_nulls_absent(doc: dict) -> list[tuple[str, ...]]:
+    """As ``brute_flatten``, with every JSON null member read as missing."""
+
+    def member(obj: dict, key: str) -> str:
+        return _text(obj[key]) if obj.get(key) is not None else "-"
+
+    top = member(doc, "id")
+    dev = doc.get("dev")
+    os_ = member(dev, "os") if isinstance(dev, dict) else ""
+    geo_obj = dev.get("geo") if isinstance(dev, dict) else None
+    c = member(geo_obj, "c") if isinstance(geo_obj, dict) else ""
+    log = doc.get("log")
+    if not isinstance(log, list):
+        return [(top, os_, c, "")]
+    return [(top, os_, c, member(el, "ev") if isinstance(el, dict) else "") for el in log]
+
+
+@SETTINGS
+@given(st.lists(upload, min_size=1, max_size=40))
+def test_flatten_nulls_as_absent_matches_brute_force(spark, docs):
+    from collections import Counter
+
+    from logweave.operators.flatten import FieldSpec, flatten
+
+    df = spark.createDataFrame([(_json(d),) for d in docs], "payload string")
+    got = Counter(tuple(r) for r in flatten(df, FieldSpec.parse("id,dev.os,dev.geo.c,log[ev]"), null_as_absent=True).collect())
+    assert got == Counter(row for d in docs for row in brute_flatten_nulls_absent(d))
