@@ -235,3 +235,52 @@ def test_flatten_nulls_as_absent_matches_brute_force(spark, docs):
     df = spark.createDataFrame([(_json(d),) for d in docs], "payload string")
     got = Counter(tuple(r) for r in flatten(df, FieldSpec.parse("id,dev.os,dev.geo.c,log[ev]"), null_as_absent=True).collect())
     assert got == Counter(row for d in docs for row in brute_flatten_nulls_absent(d))
+
+
+# Generated topics: per partition a retained offset range, plus ledger rows
+# (batch id, partition, from offset) that may point at gone partitions.
+retained = st.dictionaries(
+    st.integers(min_value=0, max_value=4),
+    st.tuples(st.integers(min_value=0, max_value=30), st.integers(min_value=1, max_value=5)),
+    min_size=1,
+    max_size=4,
+)
+ledger_rows = st.lists(
+    st.tuples(st.integers(min_value=1, max_value=6), st.integers(min_value=0, max_value=5), st.integers(min_value=0, max_value=40)),
+    max_size=8,
+)
+
+
+def brute_starts(ranges: dict, ledger: list) -> dict:
+    bounds = {p: (lo, lo + n) for p, (lo, n) in ranges.items()}
+    newest: dict[int, tuple[int, int]] = {}
+    for batch, part, frm in ledger:
+        if part not in newest or batch >= newest[part][0]:
+            newest[part] = (batch, frm)
+    saved = {p: frm for p, (_, frm) in newest.items()}
+    if not ledger:
+        return {p: hi for p, (lo, hi) in bounds.items()}
+    if any(p in bounds and frm < bounds[p][0] for p, frm in saved.items()):
+        return {p: lo for p, (lo, hi) in bounds.items()}
+    return {p: saved.get(p, lo) for p, (lo, hi) in bounds.items()}
+
+
+@SETTINGS
+@given(retained, ledger_rows)
+def test_start_offsets_match_brute_force(spark, ranges, ledger):
+    import datetime as dt
+
+    from logweave.operators.offsets import start_offsets
+
+    # One ledger row per (batch, partition): repeated saves are equal rows.
+    ledger = list({(b, p): (b, p, f) for b, p, f in ledger}.values())
+    records = spark.createDataFrame(
+        [("t", p, o, dt.datetime(2026, 3, 1), b"x") for p, (lo, n) in ranges.items() for o in range(lo, lo + n)],
+        "topic string, partition int, offset bigint, timestamp timestamp, value binary",
+    )
+    saved = spark.createDataFrame(
+        [(b, "t", p, f, f + 1, dt.datetime(2026, 3, 1)) for b, p, f in ledger],
+        "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint, recorded_at timestamp",
+    )
+    got = {r["partition"]: r["start_offset"] for r in start_offsets(records, saved).collect()}
+    assert got == brute_starts(ranges, ledger)
