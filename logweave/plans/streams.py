@@ -332,8 +332,7 @@ def stream_flatten_events(spark: SparkSession, root: str, profile: str = "manual
     """Per-batch flattened topic events with their batch id."""
     folder = _run_folder(spark, "flatten_events")
     run_available(start_flatten_events(_records(spark, root), f"{folder}/out", f"{folder}/checkpoint", profile, available_now=True))
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in STREAM_SPEC.names])
-    return read_batches(spark, f"{folder}/out", schema)
+    return read_batches(spark, f"{folder}/out", ROWS_SCHEMA)
 
 
 def start_batch_metrics(
