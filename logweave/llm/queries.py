@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, licenses, pseudonyms
+from logweave.llm import bpe, exact_copies, licenses, pseudonyms, quality_model, quality_rules, secrets
 from logweave.sources.tables import read_table
 
 
+# A document is predicted to be good from this score on.
+LEAST_SCORE = 0.3
+
+
 def rank_file() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -49,3 +53,47 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = licenses.scan_licenses(docs)
     return found.select("doc_id", "licenses.*")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and verdict of each document by the quality rules."""
+    return quality_rules.apply_quality_rules(read_table(spark, root, "documents"))
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which of equal documents stays, for every document."""
+    return exact_copies.find_copies(read_table(spark, root, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is held out from learning: one in five, by its id's checksum."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def learned_quality(spark: SparkSession, root: str) -> quality_model.RuleModel:
+    """The rule ensemble learnt from the labelled documents that aren't held out."""
+    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    return quality_model.fit_rules(quality_model.labelled_sample(read_table(spark, root, "documents"), labels), label="label")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document, 1 predicted from 0.3."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = quality_model.score_quality(docs, learned_quality(spark, root))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted")
+    )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts of the known forms, their digest, and all spans as text."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_models(secrets.samples_of(docs)))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.FORMS],
+        F.sha2(written(base), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,13 @@ def ascii_lower(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of ``text`` in order; an empty array for empty text, NULL for NULL."""
     return F.array_remove(F.split(text, SPACE), "")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def constant_array(values: list, kind: str) -> Column:
+    """Numbers as one constant array; Spark folds the text once, however long."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
