@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, exact_copies, licenses, pseudonyms, quality_model, quality_rules, secrets
+from logweave.llm import (
+    bpe,
+    exact_copies,
+    licenses,
+    line_copies,
+    mixing,
+    near_copies,
+    pseudonyms,
+    quality_model,
+    quality_rules,
+    secrets,
+)
 from logweave.sources.tables import read_table
 
 
@@ -70,16 +81,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def learned_quality(spark: SparkSession, root: str) -> quality_model.RuleModel:
-    """The rule ensemble learnt from the labelled documents that aren't held out."""
-    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
-    return quality_model.fit_rules(quality_model.labelled_sample(read_table(spark, root, "documents"), labels), label="label")
+def learned_quality(docs: DataFrame, root: str) -> quality_model.RuleModel:
+    """The rule ensemble learnt from those of ``docs`` that are labelled and not held out."""
+    labels = read_table(docs.sparkSession, root, "labels").where(~held_out(F.col("doc_id")))
+    return quality_model.fit_rules(quality_model.labelled_sample(docs, labels), label="label")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of each document, 1 predicted from 0.3."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    scored = quality_model.score_quality(docs, learned_quality(spark, root))
+    scored = quality_model.score_quality(docs, learned_quality(docs, root))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted")
     )
@@ -97,3 +108,19 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Place of each document in a mix that lifts small sources: order by slot, then place."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs).select("doc_id", "source", "slot", "place")
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with at least 90 % of their three-word sequences in common."""
+    return near_copies.group_near_copies(read_table(spark, root, "documents"), ngram=3, similar=90, of=100)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without lines that an earlier document or line has, save for one word."""
+    return line_copies.remove_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
