@@ -13,8 +13,8 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 from itertools import count, islice
 
 import numpy as np
@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words that a Python worker remembers, about 200 bytes each; it starts anew beyond that.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 250_000
 # The frequent merges, those of the first ranks, are replayed on arrays of all words of a block
 # at once; later ones have short lists of places and go through plain lists, some words at a time.
 FREQUENT_RANKS = 4_000
 WORDS_AT_ONCE = 5_000
+# Texts sent to a worker at a time, since one may be long.
+BATCH_ROWS = 2_000
 _PAIR = 1 << 32
 
 
@@ -77,10 +79,14 @@ class Vocabulary:
         self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in rank_file.splitlines() if line)}
         self.tokens = {r: t for t, r in self.ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.merges = Merges(self.ranks)
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self._forget()
 
+    @cached_property
+    def merges(self) -> Merges:
+        """Made when something is encoded; decoding does without."""
+        return Merges(self.ranks)
+
     def _forget(self) -> None:
         self.number: defaultdict[str, int] = defaultdict(count().__next__)  # of each word, in order of arrival
         self.packed: list[bytes] = []  # ids of the words by number
@@ -198,7 +204,7 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary(rank_file)
 
 
-def _blocks(texts: list[str], chars: int = 20_000_000) -> Iterator[list[str]]:
+def _blocks(texts: Iterable[str], chars: int = 5_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about ``chars`` characters together; a longer text alone."""
     block: list[str] = []
     size = 0
@@ -218,8 +224,12 @@ def codec(spark: SparkSession, rank_file: str) -> tuple[Callable[[Column], Colum
     ``rank_file`` is read once on the driver (under 1 MB) and shared with all
     workers. Encoding yields binary, four bytes per token (little-endian); a
     NULL text is encoded as an empty one. Special tokens are ordinary text.
-    Decoding yields the exact UTF-8 bytes of the text.
+    Decoding yields the exact UTF-8 bytes of the text. Workers get at most
+    BATCH_ROWS texts at a time; the session's setting for that is lowered.
     """
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(batch)) > BATCH_ROWS:
+        spark.conf.set(batch, BATCH_ROWS)
     with open(rank_file, "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())
 
@@ -227,8 +237,8 @@ def codec(spark: SparkSession, rank_file: str) -> tuple[Callable[[Column], Colum
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = _vocabulary(ranks.value)
         for batch in batches:
-            texts = ["" if t is None else t for t in batch]
-            yield pd.Series([ids for block in _blocks(texts) for ids in vocabulary.encode_block(block)], dtype=object)
+            for block in _blocks("" if t is None else t for t in batch):
+                yield pd.Series(vocabulary.encode_block(block), dtype=object)
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -7,11 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space that separates words: space and the controls tab to carriage return.
-SPACE = r"[\x20\x09-\x0D]+"
-# A word is a run of anything else.
-WORD = r"[^\x20\x09-\x0D]+"
-
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -24,9 +19,20 @@ def ascii_lower(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def even_spaces(text: Column, keep: str = "") -> Column:
+    """``text`` with each white-space control but those in ``keep`` turned into a space."""
+    for control in "\t\n\x0b\f\r":
+        if control not in keep:
+            text = F.replace(text, F.lit(control), F.lit(" "))
+    return text
+
+
 def words(text: Column) -> Column:
-    """The words of ``text`` in order; an empty array for empty text, NULL for NULL."""
-    return F.array_remove(F.split(text, SPACE), "")
+    """The words of ``text`` in order; an empty array for empty text, NULL for NULL.
+
+    Splitting at single spaces spares the regular expression.
+    """
+    return F.array_remove(F.split(even_spaces(text), " "), "")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
