@@ -63,8 +63,8 @@ class NearCopies:
         """Whether sets of sizes ``a`` and ``b`` with ``both`` elements in common link."""
         return self.of * both >= self.similar * (a + b - both)
 
-    def first_tokens(self, sets: DataFrame, frequent: np.ndarray) -> DataFrame:
-        """The indexed n-grams of each set: ``token``, ``at`` (its place in the global order), ``id`` and ``n``."""
+    def first_tokens(self, sets: DataFrame, frequent: np.ndarray, single: DataFrame) -> DataFrame:
+        """The indexed n-grams of each set in ``single``: ``token``, ``at`` (its place in the global order), ``id`` and ``n``."""
         similar, of = self.similar, self.of
 
         @F.pandas_udf("array<int>")
@@ -76,8 +76,8 @@ class NearCopies:
                 out.append(tokens[np.lexsort((tokens, last))[:size]])
             return pd.Series(out)
 
-        picked = sets.where("n > 0").select("id", "n", F.explode(F.array(first("tokens"))).alias("first"))
-        return picked.select("id", "n", F.posexplode("first").alias("at", "token"))
+        picked = sets.where("n > 0").select("id", "whole", "n", first("tokens").alias("first"))
+        return picked.join(single, ["id", "whole"], "left_semi").select("id", "n", F.posexplode("first").alias("at", "token"))
 
     def may_link(self, x: str, y: str) -> Column:
         """Whether two sets can link if the first n-gram they share is this one, by sizes and places."""
@@ -85,18 +85,15 @@ class NearCopies:
         most = F.least(a - F.col(f"{x}.at"), b - F.col(f"{y}.at"))
         return (self.of * F.least(a, b) >= self.similar * F.greatest(a, b)) & self.linked(a, b, most)
 
-    def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def verify(self, pairs: DataFrame, sets: DataFrame, single: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) that link: overlaps are counted by fragment and summed per pair."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-        wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(single, "id")
         side = 1 << (FRAGMENT_BITS - 1)
         of_fragment = lambda f: F.filter("tokens", lambda t: F.shiftright(t, 32 - FRAGMENT_BITS) == f)
-        cut = (
-            sets.join(wanted, "id")
-            .dropDuplicates(["id"])
-            .select("id", "n", F.posexplode(F.array(*[of_fragment(f) for f in range(-side, side)])).alias("fragment", "part"))
-            .checkpoint()
-        )
+        parts = F.array(*[of_fragment(f) for f in range(-side, side)])
+        # The sets are moved once; those in no pair end here.
+        cut = sets.join(wanted, ["id", "whole"]).dropDuplicates(["id"]).select("id", "n", F.posexplode(parts).alias("fragment", "part")).checkpoint()
         left = cut.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("part").alias("part_a"))
         right = cut.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("part").alias("part_b"))
         shared = pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -104,13 +101,13 @@ class NearCopies:
         summed = shared.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
         return summed.where(self.linked(F.col("n_a"), F.col("n_b"), F.col("shared"))).select("a", "b").checkpoint()
 
-    def links(self, sets: DataFrame) -> DataFrame:
-        """Links (``a``, ``b``) that hold together every group of sets, over unique ``id``."""
-        index = self.first_tokens(sets, frequent_counters(sets)).select("token", F.struct("at", "id", "n").alias("x"))
+    def links(self, sets: DataFrame, single: DataFrame) -> DataFrame:
+        """Links (``a``, ``b``) that hold together every group among the sets named in ``single``."""
+        index = self.first_tokens(sets, frequent_counters(sets), single).select("token", F.struct("at", "id", "n").alias("x"))
         lists = index.groupBy("token").agg(F.min("x").alias("y"), F.max("x.id").alias("last"), F.min("x.id").alias("first"))
         index = index.join(lists.where("first <> last").select("token", "y"), "token").checkpoint()
         central = index.where(F.col("x.id") != F.col("y.id")).where(self.may_link("x", "y"))
-        links = self.verify(central.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets)
+        links = self.verify(central.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, single)
 
         group = components(links).select(F.col("node").alias("id"), "component")
         placed = index.select("token", "x", F.col("x.id").alias("id")).join(group, "id", "left")
@@ -119,7 +116,7 @@ class NearCopies:
         main = main.agg(F.max_by("own", F.struct("count", "own")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
         strays = placed.join(main, "token").where("own <> main").select("token", F.col("x").alias("y"), F.col("own").alias("other"))
         apart = placed.join(strays, "token").where("own <> other").where(self.may_link("x", "y"))
-        return links.unionByName(self.verify(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets))
+        return links.unionByName(self.verify(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, single))
 
 
 def group_near_copies(
@@ -151,7 +148,7 @@ def group_near_copies(
     own = sets.select("id", "n", "whole")
     single = equal.groupBy("first").agg(F.min("whole").alias("whole")).select(F.col("first").alias("id"), "whole")
     join = NearCopies(similar, of)
-    group = components(join.links(sets.join(single, ["id", "whole"], "left_semi")))
+    group = components(join.links(sets, single))
     equal = equal.join(group, F.col("first") == F.col("node"), "left")
     equal = equal.select("n", "whole", F.coalesce("component", "first").alias("component"))
     return own.join(equal, ["n", "whole"], "left").select(
