@@ -14,15 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.text import bind
+from logweave.llm.text import ascii_lower, bind, even_spaces
 
 # Shorter lines say too little to call them copies.
 LEAST_WORDS = 6
 
 
+def normal_lines(text: Column) -> Column:
+    """Lines of a text as they are compared: A to Z lower-cased, white space evened out."""
+    return F.split(even_spaces(ascii_lower(text), keep="\n"), "\n")
+
+
 def line_words(line: Column) -> Column:
-    """Words of a line in lower case."""
-    return F.array_remove(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), "")
+    """Hashes of the words of a normal line."""
+    return F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w))
 
 
 def halves(word: Column) -> Column:
@@ -51,26 +56,20 @@ def one_edit(a: Column, b: Column) -> Column:
 
 
 def variants(word: Column) -> Column:
-    """Keys of a line: ``key``, its ``side`` and the side that it ``seeks``.
+    """Keys of a line: each ``key`` with whether the line is ``whole`` there.
 
-    Without word ``i``: side 0 with the place for lines that differ there, and
-    side 2 for lines that lack the word. The whole line, side 1, seeks those.
+    One key per place leaves out the word there, and one cuts the whole line
+    there, as if a word had been left out. Two lines that share a key at a place
+    differ in the word there, or one has a word more.
     """
 
-    def without(i: Column) -> Column:
-        return F.xxhash64(F.slice(word, F.lit(1), i), F.lit("|"), F.slice(word, i + 2, F.size(word)))
+    def entry(i: Column, after: Column, whole: bool) -> Column:
+        key = F.xxhash64(i, F.slice(word, F.lit(1), i), F.lit(0), F.slice(word, after + 1, F.size(word)))
+        return F.struct(key.alias("key"), F.lit(whole).alias("whole"))
 
-    def entry(key: Column, side: int, seeks: int) -> Column:
-        return F.struct(key.alias("key"), F.lit(side).alias("side"), F.lit(seeks).alias("seeks"))
-
-    # The whole line, cut at each place, meets the longer line that has a word more there.
-    places = F.sequence(F.lit(0), F.size(word) - 1)
-    cuts = F.sequence(F.lit(0), F.size(word))
-    whole = lambda i: F.xxhash64(F.slice(word, F.lit(1), i), F.lit("|"), F.slice(word, i + 1, F.size(word)))
     return F.concat(
-        F.transform(places, lambda i: entry(F.xxhash64(without(i), F.lit(0)), 0, 0)),
-        F.transform(places, lambda i: entry(without(i), 2, 1)),
-        F.transform(cuts, lambda i: entry(whole(i), 1, 2)),
+        F.transform(F.sequence(F.lit(0), F.size(word) - 1), lambda i: entry(i, i + 1, False)),
+        F.transform(F.sequence(F.lit(0), F.size(word)), lambda i: entry(i, i, True)),
     )
 
 
@@ -82,7 +81,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
     without such lines are left out, and so are rows with a NULL key. Lines of
     fewer than ``least_words`` words are never repeated.
     """
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.split(text, "\n").alias("lines"))
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), normal_lines(F.col(text)).alias("lines"))
     hashed = F.transform(
         "lines",
         lambda x, i: bind(
@@ -110,8 +109,12 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
         .checkpoint()
     )
     keys = words.select(F.struct("doc", "number", "line").alias("place"), F.explode(variants(F.col("words"))).alias("v")).select("place", "v.*")
-    earliest = keys.groupBy("key", F.col("side").alias("seeks")).agg(F.min("place").alias("before"))
-    found = keys.join(earliest, ["key", "seeks"]).where("before < place and before.line <> place.line")
+    earliest = keys.groupBy("key").agg(
+        F.min(F.when(~F.col("whole"), F.col("place"))).alias("cut"), F.min(F.when(F.col("whole"), F.col("place"))).alias("uncut"), F.count("*").alias("lines")
+    )
+    # A whole line meets lines with a word more; any other meets those too that differ in the word.
+    before = F.when(F.col("whole"), F.col("cut")).otherwise(F.least("cut", "uncut"))
+    found = keys.join(earliest.where("lines > 1"), "key").select("place", before.alias("before")).where("before < place")
     found = found.select(F.col("place.line").alias("line"), F.col("before.line").alias("before")).distinct()
     verified = (
         found.join(words.select("line", "words"), "line")
