@@ -102,9 +102,10 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     found = secrets.find_secrets(docs, secrets.fit_models(secrets.samples_of(docs)))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"] != "random")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.FORMS],
+        *[number(kind).alias(f"n_{kind}") for kind in secrets.FORMS],
         F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )
@@ -121,6 +122,8 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_copies.group_near_copies(read_table(spark, root, "documents"), ngram=3, similar=90, of=100)
 
 
-def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without lines that an earlier document or line has, save for one word."""
-    return line_copies.remove_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+def repeated_line_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, the lines (from 0) that an earlier document or line has, save for one word."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = line_copies.repeated_lines(docs)
+    return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("numbers", F.array().cast("array<int>")).alias("repeated_lines"))

@@ -32,4 +32,4 @@ def test_queries_return_every_document(spark, odd):
         queries.license_labels, queries.quality_scores, queries.secret_spans, queries.source_mix, queries.near_copy_groups,
     ]
     for query in whole:
-        assert query(spark, odd).count() == n, query.__name__
+        assert len(query(spark, odd).collect()) == n, query.__name__
