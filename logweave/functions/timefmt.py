@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
-MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
 COMPACT_FORMAT = "yyyyMMddHHmmss"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -68,6 +67,11 @@ def utc_wall_clock(ms: Column) -> Column:
     return midnight + F.make_dt_interval(secs=(ms_of_day / F.lit(1000)).cast("decimal(18,3)"))
 
 
+def _wall_text(wall: Column, length: int) -> Column:
+    """The first characters of 'yyyy-MM-dd HH:mm:ss'; date_format would pass through the session's time zone."""
+    return F.substring(wall.cast("string"), 1, length)
+
+
 def utc_date_text(ts: Column | str) -> Column:
     """'yyyy-MM-dd' UTC date of a timestamp column."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(MS_PER_DAY * 1000))
@@ -82,9 +86,9 @@ def minute_key(text: Column | str, fallback_minute: str | Column) -> Column:
     if isinstance(text, str) and isinstance(fallback_minute, str):
         wall = utc_wall_clock_sql(epoch_ms_sql(text))
         fb = "'" + fallback_minute.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        return F.expr(f"coalesce(date_format({wall}, '{MINUTE_FORMAT}'), {fb})")
+        return F.expr(f"coalesce(substring(cast({wall} as string), 1, 16), {fb})")
     fb = F.lit(fallback_minute) if isinstance(fallback_minute, str) else fallback_minute
-    return F.coalesce(F.date_format(utc_wall_clock(epoch_ms(text)), MINUTE_FORMAT), fb)
+    return F.coalesce(_wall_text(utc_wall_clock(epoch_ms(text)), 16), fb)
 
 
 def event_date(text: Column | str) -> Column:
@@ -105,8 +109,8 @@ def time_formats(text: Column | str) -> list[Column]:
     wall = utc_wall_clock(epoch_ms(text))
     return [
         ts.alias("event_ts"),
-        F.date_format(wall, SECOND_FORMAT).alias("ts_text"),
-        F.date_format(wall, COMPACT_FORMAT).alias("ts_compact"),
+        _wall_text(wall, 19).alias("ts_text"),
+        F.translate(_wall_text(wall, 19), "- :", "").alias("ts_compact"),
         F.unix_millis(ts).alias("epoch_ms"),
     ]
 

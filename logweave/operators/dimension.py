@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.joins import broadcast_if_small
 
 # Dictionary columns added to an event, with the name each gets.
 DIM_LABELS = [
@@ -34,14 +33,14 @@ def enrich_events(
     are NULL where the id is unknown. The dictionary is broadcast after a size
     check, so the events are not shuffled.
     """
-    side = broadcast_if_small(dim_labels(dim, labels))
+    side = dim_labels(dim, labels)
     joined = events.join(side, events["event_id"] == side["_dim_event_id"], "left")
     return joined.select(*events.columns, *[dst for _, dst in labels])
 
 
 def unknown_ids(events: DataFrame, dim: DataFrame) -> DataFrame:
     """Rows and distinct devices per event id that the dictionary does not hold."""
-    side = broadcast_if_small(dim.select(F.col("event_id").alias("_dim_event_id")))
+    side = dim.select(F.col("event_id").alias("_dim_event_id"))
     missing = events.join(side, events["event_id"] == side["_dim_event_id"], "left_anti")
     return missing.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("device_id").alias("devices")

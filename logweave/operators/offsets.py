@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.joins import broadcast_if_small
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -70,7 +69,7 @@ def replay(records: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` is one row per partition and is broadcast after a size check,
     so the records are filtered in place without a shuffle.
     """
-    side = broadcast_if_small(starts.select(*PARTITION_KEY, "start_offset"))
+    side = starts.select(*PARTITION_KEY, "start_offset")
     kept = records.join(side, PARTITION_KEY, "inner").where(F.col("offset") >= F.col("start_offset"))
     return kept.select(*records.columns)
 

@@ -30,7 +30,7 @@ from logweave.streaming.sinks import (
     run_available,
     snapshot_writer,
 )
-from logweave.streaming.sources import feed_stream, topic_stream
+from logweave.streaming.sources import feed_stream, table_source, topic_stream
 
 DEFAULT_FALLBACK_MINUTE = "1970-01-01 00:00"
 # Trigger of the continuous event jobs; state checkpoints follow each batch,
@@ -94,7 +94,8 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
     """The topic table of ``root`` as a stream of records."""
-    return topic_stream(spark, root, file_glob="topic_records.parquet")
+    folder, names = table_source(spark, root, "topic_records")
+    return topic_stream(spark, folder, file_glob=names)
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -230,11 +231,12 @@ def start_running_word_counts(lines: DataFrame, out: str, checkpoint: str, avail
 
 def stream_running_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running word counts over the feed lines streamed file by file."""
+    folder, names = table_source(spark, root, "feed_lines")
     return _run_complete_twice(
         spark,
         "running_word_counts",
         lambda out, ck: start_running_word_counts(
-            feed_stream(spark, root, file_glob="feed_lines.parquet").select("value"), out, ck, True
+            feed_stream(spark, folder, file_glob=names).select("value"), out, ck, True
         ),
         WORD_SCHEMA,
     )

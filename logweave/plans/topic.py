@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from logweave.operators import offsets, words
 from logweave.sources.tables import read_table
@@ -28,7 +31,8 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         df = spark.read.parquet(path)
         df.schema  # resolves the files now, so a missing path is caught here
         return df.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError) as problem:  # a damaged file fails in Java
+        logging.getLogger(__name__).warning("no offsets read from %s: %s", path, str(problem)[:200])
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 

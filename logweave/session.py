@@ -59,9 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
         root = tempfile.mkdtemp(prefix="logweave-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(

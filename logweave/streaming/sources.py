@@ -55,6 +55,7 @@ def topic_stream(
     max_offsets_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Records of the subscribed topics: topic, partition, offset, timestamp, value.
 
@@ -63,7 +64,8 @@ def topic_stream(
     form, see ``starting_offsets_json``) on a first run; a restart resumes from
     the checkpoint instead. Otherwise Parquet files under ``path`` with the
     same columns stream in (only file names matching ``file_glob`` when
-    given), filtered to ``topics`` when given.
+    given), filtered to ``topics`` when given. Offsets that the brokers no
+    longer hold stop the stream unless ``fail_on_data_loss`` is False.
     """
     wanted = topics_of(topics)
     if bootstrap_servers:
@@ -71,7 +73,7 @@ def topic_stream(
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", ",".join(wanted))
-            .option("failOnDataLoss", "false")
+            .option("failOnDataLoss", str(fail_on_data_loss).lower())
         )
         if starting_offsets:
             reader = reader.option("startingOffsets", starting_offsets)
@@ -89,6 +91,18 @@ def topic_stream(
     return records.where(F.col("topic").isin(*wanted)) if wanted else records
 
 
+def table_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a Parquet table from, and the file names to take there.
+
+    A table stored as a folder of part files is streamed whole. The source
+    takes folders only, so a table of one file is streamed by name from the
+    folder around it.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    single = any(f.endswith(f"/{name}.parquet") for f in spark.read.parquet(path).inputFiles())
+    return (root, f"{name}.parquet") if single else (path, None)
+
+
 def starting_offsets_json(starts: DataFrame) -> str:
     """Kafka ``startingOffsets`` JSON from one row per (topic, partition, start_offset).
 

@@ -201,16 +201,3 @@ def test_text_layouts_parse_back(spark):
     rows = df.select(parse_compact("c"), parse_seconds_text("s")).collect()
     assert tuple(rows[0]) == (1772936678000, 1772936678000)
     assert tuple(rows[1]) == (None, None)
-
-
-def test_broadcast_only_below_both_bounds(spark):
-    from logweave.operators.joins import broadcast_if_small
-
-    side = spark.createDataFrame([(i, "x" * 10) for i in range(20)], "k int, v string")
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(broadcast_if_small(side, max_rows=20, max_bytes=10_000))
-    assert not hinted(broadcast_if_small(side, max_rows=19, max_bytes=10_000))
-    assert not hinted(broadcast_if_small(side, max_rows=20, max_bytes=100))

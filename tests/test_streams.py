@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logweave.functions import timefmt
 from logweave.operators import metrics
-from logweave.plans import streams, streams_sql
+from logweave.plans import streams, streams_sql, topic
 from logweave.sources.tables import read_table
 from logweave.streaming import events as sev
 from logweave.streaming.sinks import read_latest_snapshot, run_available
@@ -211,3 +212,29 @@ def test_weekly_sketch_rollup_within_five_percent(spark, request, folder):
     assert got.keys() == exact.keys()
     for k, (pv, uv) in exact.items():
         assert got[k][0] == pv and abs(got[k][1] - uv) <= 0.05 * uv
+
+
+def test_table_of_part_files_streams_whole(spark, sf001, scratch_dir):
+    """A topic table stored as a folder gives the same running counts as one file."""
+    for name in ("topic_records", "event_dim"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for query in (streams.stream_running_minute_counts, streams.stream_running_pv_uv, streams.stream_topic_archive):
+        one, parts = (sorted(map(str, query(spark, root).collect())) for root in (sf001, scratch_dir))
+        assert one == parts and one
+
+
+def test_minutes_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).selectExpr("'1772936678845' t").select(timefmt.minute_key("t", "none").alias("m"), *timefmt.time_formats("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.m, row.ts_text, row.ts_compact) == ("2026-03-08 02:24", "2026-03-08 02:24:38", "20260308022438")
+
+
+def test_damaged_ledger_counts_as_missing(spark, scratch_dir):
+    path = f"{scratch_dir}/ledger.parquet"
+    with open(path, "w") as f:
+        f.write("made up for the test, no Parquet file")
+    assert topic.read_ledger(spark, path).count() == 0
