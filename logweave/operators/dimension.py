@@ -30,8 +30,8 @@ def enrich_events(
     """Left join of events to the dictionary on exact ``event_id``.
 
     Every event stays once (the dictionary is unique on ``event_id``); labels
-    are NULL where the id is unknown. The dictionary is broadcast after a size
-    check, so the events are not shuffled.
+    are NULL where the id is unknown. Spark broadcasts the dictionary while
+    it is small, so the events are not shuffled.
     """
     side = dim_labels(dim, labels)
     joined = events.join(side, events["event_id"] == side["_dim_event_id"], "left")

@@ -66,8 +66,8 @@ def start_offsets(records: DataFrame, ledger: DataFrame, resume_from: str = "fro
 def replay(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset, unchanged.
 
-    ``starts`` is one row per partition and is broadcast after a size check,
-    so the records are filtered in place without a shuffle.
+    ``starts`` is one row per partition, small enough for Spark to
+    broadcast, so the records are filtered in place without a shuffle.
     """
     side = starts.select(*PARTITION_KEY, "start_offset")
     kept = records.join(side, PARTITION_KEY, "inner").where(F.col("offset") >= F.col("start_offset"))
