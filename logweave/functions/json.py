@@ -30,10 +30,6 @@ NO_PARENT = ""  # a parent object (or the array) is missing, null or not an obje
 MAP_SCHEMA = "map<string,string>"
 ARRAY_SCHEMA = "array<string>"
 
-# Regular expression for text that ends with an object: '}' then JSON white space.
-OBJECT_END = "\\}[ \\t\\r\\n]*\\z"
-
-
 def sql_string(value: str) -> str:
     """A Spark SQL string literal holding ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -47,27 +43,47 @@ def sql_name(name: str) -> str:
 _OPTIONS_SQL = "map(" + ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in STRICT_JSON.items()) + ")"
 
 
+def only_object_sql(text_sql: str, schema: str) -> str:
+    """SQL: the text as one JSON object of the map type ``schema``, NULL if it is anything else.
+
+    The JSON reader stops after the first complete value, so the text is read
+    as the first of two elements of an array: text with more behind the object,
+    or with a second object, makes no such array.
+    """
+    pair = f"from_json(concat('[', {text_sql}, ',null]'), 'array<{schema}>', {_OPTIONS_SQL})"
+    return f"get(get(filter(array({pair}), x -> size(x) = 2), 0), 0)"
+
+
 def parse_object_sql(text_sql: str, raw: bool = True) -> str:
-    """SQL of ``parse_object`` over the SQL expression ``text_sql``.
+    """SQL: the text as ``map<string,string>``; NULL unless it is one JSON object.
+
+    Blank text, scalars, arrays, truncated text and text with trailing content
+    all give NULL.
 
     ``raw=False`` is for text the JSON reader itself produced (a nested value
-    or an array element): it is already one compact JSON value, so the check
-    for trailing text is skipped.
+    or an array element): it is already one compact JSON value, so nothing can
+    follow it.
     """
-    parsed = f"from_json({text_sql}, '{MAP_SCHEMA}', {_OPTIONS_SQL})"
     if not raw:
-        return parsed
-    return f"CASE WHEN regexp_like({text_sql}, {sql_string(OBJECT_END)}) THEN {parsed} END"
+        return f"from_json({text_sql}, '{MAP_SCHEMA}', {_OPTIONS_SQL})"
+    return only_object_sql(text_sql, MAP_SCHEMA)
 
 
 def parse_array_sql(text_sql: str) -> str:
-    """SQL of ``parse_array`` over the SQL expression ``text_sql``."""
+    """SQL: the text as ``array<string>`` of element texts; NULL unless a JSON array.
+
+    A JSON ``null`` element stays NULL; an object element is its compact JSON
+    text with keys in input order.
+    """
     return f"from_json({text_sql}, '{ARRAY_SCHEMA}', {_OPTIONS_SQL})"
 
 
 def member_text_sql(obj_sql: str, key: str, absent: str = "-", null_as_absent: bool = False) -> str:
-    """SQL of ``member_text``: one expression string, so building a wide projection
-    costs one call into the JVM instead of one per operator."""
+    """SQL: text of a member with sentinels, ``absent`` if missing and 'null' if JSON null.
+
+    With ``null_as_absent`` a JSON null reads as a missing key. Being one
+    expression string, a wide projection costs one call into the JVM.
+    """
     value = f"{obj_sql}[{sql_string(key)}]"
     if null_as_absent:
         return f"coalesce({value}, {sql_string(absent)})"
@@ -77,56 +93,6 @@ def member_text_sql(obj_sql: str, key: str, absent: str = "-", null_as_absent: b
     )
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def ends_like_object(text: Column | str) -> Column:
-    """True when the text, less trailing JSON white space, ends with ``}``.
-
-    The JSON reader stops after the first complete value, so this rejects
-    text with trailing content after an object such as ``{"a":1} junk``.
-    """
-    return F.regexp_like(_col(text), F.lit(OBJECT_END))
-
-
-def parse_object(text: Column | str) -> Column:
-    """Parse text into ``map<string,string>``; NULL unless it is one JSON object.
-
-    Blank text, scalars, arrays, truncated text and text with trailing
-    content all give NULL.
-    """
-    t = _col(text)
-    return F.when(ends_like_object(t), F.from_json(t, MAP_SCHEMA, STRICT_JSON))
-
-
-def parse_array(text: Column | str) -> Column:
-    """Parse text into ``array<string>`` of element texts; NULL unless a JSON array.
-
-    A JSON ``null`` element stays NULL; an object element is its compact
-    JSON text with keys in input order.
-    """
-    return F.from_json(_col(text), ARRAY_SCHEMA, STRICT_JSON)
-
-
-def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as one JSON object (never NULL)."""
-    return F.coalesce(parse_object(text).isNotNull(), F.lit(False))
-
-
-def member_text(
-    obj: Column,
-    key: str,
-    absent: str = ABSENT,
-    null_as_absent: bool = False,
-) -> Column:
-    """Text of ``obj[key]`` with sentinels: ``absent`` if missing, 'null' if JSON null.
-
-    With ``null_as_absent`` a JSON null reads as a missing key.
-    """
-    value = obj[key]
-    if null_as_absent:
-        return F.coalesce(value, F.lit(absent))
-    return F.when(F.map_contains_key(obj, F.lit(key)), F.coalesce(value, F.lit(JSON_NULL))).otherwise(
-        F.lit(absent)
-    )
+def parse_object(text_sql: str) -> Column:
+    """``parse_object_sql`` as a column."""
+    return F.expr(parse_object_sql(text_sql))

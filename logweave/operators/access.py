@@ -2,10 +2,10 @@
 
 Lines arrive in shipper envelopes (JSON with ``type`` and ``message``). The
 envelope is parsed once into ``map<string,variant>`` so the message's JSON
-type is known: only a JSON string is an access line. Each layout is one
-anchored Java regular expression; a line that does not match it in full gives
-no row. Both layouts are read in one scan with a ``when(type)`` projection,
-so the union of the two sources costs no extra pass over the data.
+type is known: only a JSON string is an access line. A line is cut at the
+delimiters of its layout, one after another; a line that lacks one gives no
+row. Both layouts are read in one scan, so the union of the two sources costs
+no extra pass over the data.
 """
 
 from __future__ import annotations
@@ -14,38 +14,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.cookies import cookie_keys, cookie_values, identity_sql
-from logweave.functions.json import STRICT_JSON, ends_like_object, sql_name, sql_string
+from logweave.functions.json import only_object_sql, sql_name, sql_string
 from logweave.operators.staging import once
 
-# The Apache layout: IP _ _ [_:TIME _] DOMAIN "METHOD PATH _" STATUS VICE BYTES
-# "FIRST" "SECOND" _ "COOKIE". Captures, in order: client_ip, hourkey, domain,
-# request, status, status_vice, bytes, refer, client_parameter, cookie.
-APACHE_PATTERN = (
-    r'(.*?)\s.*\s\[.*?:(.*?)\s.*?\]\s(\S+)\s"\S+\s(/.*?)\s.*?"\s(.*?)\s(.*?)\s(.*?)\s'
-    r'"(.*?)"\s"(.*?)"\s.*?\s"(.*?)"'
-)
-
-# The nginx layout: IP _ _ [_:TIME _] DOMAIN "_" "_ PATH _" STATUS VICE _ _
-# "TIMING" "REFERER" "_" "FORWARDED" "COOKIE". Captures, in order: client_ip,
-# hourkey, domain, request, status, status_vice, TIMING, REFERER, FORWARDED,
-# cookie.
-NGINX_PATTERN = (
-    r'(.*?)\s.*\s\[.*?:(.*?)\s.*?\]\s(.*?)\s".*?"\s".*?\s(/.*?)\s.*?"\s(.*?)\s(.*?)\s.*?\s.*?\s'
-    r'"(.*?)"\s"(.*?)"\s".*?"\s"(.*?)"\s"(.*?)"'
-)
-
-# Output column for each capture group, per layout. nginx puts its timing in
-# ``bytes``, the forwarded address in ``refer`` and the referrer in
+# What follows "[...] " in each layout: one (field, delimiter) after another. A field runs to the
+# first occurrence of its delimiter; None is text that no column takes. The cookie comes last and
+# runs to the quote that ends the line. A path starts with the slash of the delimiter before it.
+# nginx puts its timing in ``bytes``, the forwarded address in ``refer`` and the referrer in
 # ``client_parameter``.
-APACHE_GROUPS = {
-    "client_ip": 1, "hourkey": 2, "request": 4, "status": 5, "status_vice": 6,
-    "bytes": 7, "refer": 8, "client_parameter": 9, "cookie": 10, "domain": 3,
-}
-NGINX_GROUPS = {
-    "client_ip": 1, "hourkey": 2, "request": 4, "status": 5, "status_vice": 6,
-    "bytes": 7, "refer": 9, "client_parameter": 8, "cookie": 10, "domain": 3,
+LAYOUTS = {
+    "apache": [
+        ("domain", ' "'), (None, " /"), ("request", " "), (None, '" '), ("status", " "), ("status_vice", " "),
+        ("bytes", ' "'), ("refer", '" "'), ("client_parameter", '" '), (None, ' "'),
+    ],
+    "nginx": [
+        ("domain", ' "'), (None, '" "'), (None, " /"), ("request", " "), (None, '" '), ("status", " "), ("status_vice", " "),
+        (None, " "), (None, ' "'), ("bytes", '" "'), ("client_parameter", '" "'), (None, '" "'), ("refer", '" "'),
+    ],
 }
 
+# Where the domain starts, searched behind the time: Apache keeps the domain and the method free of
+# spaces, nginx has the domain between the last bracket and the first quote.
+DOMAIN_START = {"apache": r'\] [^ ]++ "[^ ]++ /', "nginx": r'(?s)\] (?:(?!\] [^"]| ").)*+ "'}
+
 FIELDS = [
     "client_ip", "hourkey", "request", "status", "status_vice",
     "bytes", "refer", "client_parameter", "cookie", "domain",
@@ -61,23 +52,10 @@ ACCESS_COLUMNS = [
 # Value of ``source`` for each routed type (the nginx label is spelt 'ngnix').
 SOURCE_LABELS = {"apache": "apache", "nginx": "ngnix"}
 
-LAYOUTS = {"apache": (APACHE_PATTERN, APACHE_GROUPS), "nginx": (NGINX_PATTERN, NGINX_GROUPS)}
-
-
-def _anchored(pattern: str) -> str:
-    return r"\A(?:" + pattern + r")\z"
-
-
-def parse_envelope(line: Column | str = "line") -> Column:
-    """The envelope as ``map<string,variant>``; NULL unless one JSON object."""
-    t = F.col(line) if isinstance(line, str) else line
-    return F.when(ends_like_object(t), F.from_json(t, "map<string,variant>", STRICT_JSON))
-
-
 def envelope_fields(df: DataFrame, keep: list[str], line: str = "line") -> DataFrame:
     """Adds ``valid`` (line is a JSON object), ``type`` (text, NULL if absent or
     null) and ``message`` (NULL unless a JSON string)."""
-    staged = once(df, keep, parse_envelope(line), "_env")
+    staged = once(df, keep, F.expr(only_object_sql(sql_name(line), "map<string,variant>")), "_env")
     env = F.col("_env")
     msg = env["message"]
     return staged.select(
@@ -88,38 +66,52 @@ def envelope_fields(df: DataFrame, keep: list[str], line: str = "line") -> DataF
     )
 
 
-# Joins the captures of one match (SQL text of U+0000). A message holding
-# this character takes the slower exact path of one regexp_extract per field.
-_SEP = "\u0000"
-_SEP_SQL = "'\\u0000'"
-
-
 def _by_type(expr_of) -> str:
-    """CASE over the routed types, ``expr_of(pattern_sql, groups)`` for each."""
-    branches = " ".join(
-        f"WHEN `type` = '{name}' THEN {expr_of(sql_string(_anchored(pattern)), groups)}"
-        for name, (pattern, groups) in LAYOUTS.items()
-    )
-    return f"CASE {branches} END"
+    """CASE over the routed types, with ``expr_of(type)`` for each."""
+    return "CASE " + " ".join(f"WHEN `type` = '{name}' THEN {expr_of(name)}" for name in LAYOUTS) + " END"
 
 
-def _captures_sql() -> str:
-    """All ten captures joined by U+0000 in one regex pass, or the message
-    unchanged when it does not match its layout."""
-    template = "'" + "\\u0000".join(f"${i}" for i in range(1, 11)) + "'"
-    return _by_type(lambda pat, _groups: f"regexp_replace(`message`, {pat}, {template})")
+def _taken(delimiter: str) -> int:
+    """How many characters of a delimiter the next field doesn't get: a slash is the path's."""
+    return len(delimiter.rstrip("/"))
 
 
-def _match_sql() -> str:
-    return f"coalesce({_by_type(lambda pat, _groups: f'`message` RLIKE {pat}')}, false)"
+def _next_start(text: str, delimiter: str, start: str) -> str:
+    """SQL: behind the first ``delimiter`` from ``start`` on; NULL if there is none."""
+    return f"nullif(locate({delimiter}, {text}, {start}), 0) + length(rtrim('/', {delimiter}))"
 
 
-def layout_match(type_col: Column, message: Column) -> Column:
-    """True when the message matches the whole layout of its type."""
-    cond = F.lit(False)
-    for name, (pattern, _) in LAYOUTS.items():
-        cond = F.when(type_col == name, message.rlike(_anchored(pattern))).otherwise(cond)
-    return F.coalesce(cond, F.lit(False))
+def cut_lines(df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, ``type``, ``message`` and where its fields start.
+
+    ``_head`` is the text before the domain; ``_starts`` has the place of each
+    part of the layout. Both are NULL for a message that doesn't have the whole
+    layout. Taking the first place of every delimiter finds the layout wherever
+    it fits, so no text is searched twice and long lines cost no more than
+    their length.
+    """
+    kept = [sql_name(k) for k in keep]
+    # Any white-space character counts as a space; places stay the same.
+    even = df.selectExpr(*kept, "`type`", "`message`", r"translate(`message`, '\t\n\u000b\u000c\r', '     ') AS `_even`")
+    # IP, space, any text, space and bracket, any text, colon, time, space.
+    place = "nullif(locate(' ', `_even`), 0) + 1"
+    for delimiter in ("' ['", "':'", "' '"):
+        place = _next_start("`_even`", delimiter, place)
+    timed = once(even, [*keep, "type", "message", "_even"], F.expr(place), "_timed")
+    found = _by_type(lambda name: f"regexp_instr(substr(`_even`, `_timed`), {sql_string(DOMAIN_START[name])})")
+    placed = once(timed, [*keep, "type", "message", "_even"], F.expr(f"`_timed` + nullif({found}, 0) + 1"), "_domain")
+    delimiters = _by_type(lambda name: "array(" + ", ".join(sql_string(d) for _, d in LAYOUTS[name]) + ")")
+    starts = (
+        f"aggregate({delimiters}, array(`_domain`), "
+        f"(found, d) -> array_append(found, {_next_start('`_even`', 'd', 'element_at(found, -1)')}))"
+    )
+    cut = once(placed, [*keep, "type", "message", "_even", "_domain"], F.expr(starts), "_starts")
+    whole = "endswith(`message`, '\"') AND element_at(`_starts`, -1) <= length(`message`)"
+    return cut.selectExpr(
+        *kept, "`type`", "`message`",
+        f"CASE WHEN {whole} THEN substr(`_even`, 1, `_domain` - 3) END AS `_head`",
+        f"CASE WHEN {whole} THEN `_starts` END AS `_starts`",
+    )
 
 
 def routed_lines(df: DataFrame, keep: list[str], types: tuple[str, ...] = ("apache", "nginx")) -> DataFrame:
@@ -130,23 +122,33 @@ def routed_lines(df: DataFrame, keep: list[str], types: tuple[str, ...] = ("apac
     )
 
 
+# The time stands in the last bracket before the domain that has a colon and a space behind it.
+_TIME = r"(?s)^.* \[(?:(?! \[)[^:])*+:([^ ]*+) "
+
+
+def _field(field: str) -> str:
+    """SQL of one field of a cut message."""
+    if field == "client_ip":
+        return "substring_index(`_head`, ' ', 1)"
+    if field == "hourkey":
+        return f"regexp_extract(`_head`, {sql_string(_TIME)}, 1)"
+    if field == "cookie":
+        return "substr(`message`, element_at(`_starts`, -1), length(`message`) - element_at(`_starts`, -1))"
+
+    def part(name: str) -> str:
+        at = [f for f, _ in LAYOUTS[name]].index(field)
+        return f"substr(`message`, `_starts`[{at}], `_starts`[{at + 1}] - `_starts`[{at}] - {_taken(LAYOUTS[name][at][1])})"
+
+    return _by_type(part)
+
+
 def parse_access(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Rows whose message matches its layout, as ``keep``, ``type`` and the ten fields.
+    """Rows whose message has the whole layout of its type, as ``keep``, ``type`` and the ten fields.
 
-    ``df`` has ``type`` and ``message``. The layout regex runs once per row.
+    ``df`` has ``type`` and ``message``.
     """
-    staged = once(df, [*keep, "type", "message"], F.expr(_captures_sql()), "_joined")
-    has_sep = f"contains(`message`, {_SEP_SQL})"
-    matched = f"CASE WHEN {has_sep} THEN {_match_sql()} ELSE coalesce(contains(`_joined`, {_SEP_SQL}), false) END"
-    staged = staged.where(F.expr(matched)).selectExpr(
-        *[sql_name(k) for k in keep], "`type`", "`message`", f"split(`_joined`, {_SEP_SQL}, -1) AS `_parts`"
-    )
-    fields = []
-    for field in FIELDS:
-        exact = _by_type(lambda pat, groups, f=field: f"regexp_extract(`message`, {pat}, {groups[f]})")
-        fast = _by_type(lambda _pat, groups, f=field: f"try_element_at(`_parts`, {groups[f]})")
-        fields.append(f"CASE WHEN {has_sep} THEN {exact} ELSE {fast} END AS `{field}`")
-    return staged.selectExpr(*[sql_name(k) for k in keep], "`type`", *fields)
+    cut = cut_lines(df, keep).where("`_starts` IS NOT NULL")
+    return cut.selectExpr(*[sql_name(k) for k in keep], "`type`", *[f"{_field(f)} AS `{f}`" for f in FIELDS])
 
 
 def with_identity(df: DataFrame) -> DataFrame:
@@ -159,8 +161,7 @@ def unparsed(df: DataFrame, keep: list[str]) -> DataFrame:
     """Routed envelopes whose message is missing, not text or off-layout."""
     env = envelope_fields(df, keep)
     routed = env.where(F.col("valid") & F.col("type").isin("apache", "nginx"))
-    bad = ~layout_match(F.col("type"), F.coalesce(F.col("message"), F.lit("")))
-    return routed.where(F.col("message").isNull() | bad).select(*keep, "type", "message")
+    return cut_lines(routed, keep).where("`_starts` IS NULL").select(*keep, "type", "message")
 
 
 def type_routing(df: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def host_line_counts(lines: DataFrame, group: list[str]) -> DataFrame:
 
     Counted before any de-duplication or marker test.
     """
-    parsed = once(lines, group, parse_object(F.col("line")), "_env")
+    parsed = once(lines, group, parse_object("`line`"), "_env")
     valid = parsed.where(F.col("_env").isNotNull())
     hosts = valid.select(*group, F.coalesce(F.col("_env")["host"], F.lit("null")).alias("host"))
     return hosts.groupBy(*group, "host").agg(F.count(F.lit(1)).alias("line_count"))

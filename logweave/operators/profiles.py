@@ -93,7 +93,7 @@ def select_payloads(
         df = df.select(*group, "line").distinct()
     if not profile.enveloped:
         return df.select(*group, F.col("line").alias("payload"))
-    env = once(df, group, parse_object(F.col("line")), "_env")
+    env = once(df, group, parse_object("`line`"), "_env")
     payload = env["_env"]["message"]
     extra = [F.col("_env")[k].alias(k) for k in profile.envelope_fields]
     out = env.where(payload.isNotNull()).select(*group, payload.alias("payload"), *extra)

@@ -24,8 +24,8 @@ def invalid_lines(lines: DataFrame, keys: list[str], extra: list[str]) -> DataFr
     Parses each line before de-duplicating so the shuffle carries only the
     rejected rows.
     """
-    staged = once(lines, [*keys, *extra, "line"], parse_object(F.col("line")), "_env")
-    staged = once(staged, [*keys, *extra, "line", "_env"], parse_object(F.col("_env")["message"]), "_msg")
+    staged = once(lines, [*keys, *extra, "line"], parse_object("`line`"), "_env")
+    staged = once(staged, [*keys, *extra, "line", "_env"], parse_object("`_env`['message']"), "_msg")
     reason = (
         F.when(F.col("_env").isNull(), F.lit(NOT_OBJECT))
         .when(F.col("_env")["message"].isNull(), F.lit(NO_MESSAGE))
@@ -63,7 +63,7 @@ def resent_payloads(lines: DataFrame) -> DataFrame:
     ``lines`` counts rows, ``distinct_lines`` distinct envelope texts and
     ``hosts`` distinct non-null hosts among them.
     """
-    env = once(lines, ["line"], parse_object(F.col("line")), "_env")
+    env = once(lines, ["line"], parse_object("`line`"), "_env")
     msgs = env.select(
         "line", F.col("_env")["message"].alias("message"), F.col("_env")["host"].alias("host")
     ).where(F.col("message").isNotNull())

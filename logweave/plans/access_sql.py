@@ -1,14 +1,13 @@
 """Reference SQL (DuckDB dialect) stating what the access-log queries return.
 
-DuckDB parses the JSON and runs the layouts with its own regular-expression
-engine (RE2, leftmost-first like Java), so agreement with the Spark plans is
-an independent check. Tests run these and compare.
+DuckDB parses the JSON, and lines are read by the number of each quoted part.
+That holds for lines without quotes inside their fields, so agreement with the
+Spark plans on such lines is an independent check. Tests run these and compare.
 """
 
 from __future__ import annotations
 
 from logweave.functions.cookies import COOKIE_PAIR_PATTERN
-from logweave.operators.access import APACHE_PATTERN, NGINX_PATTERN
 
 _ENVELOPES = """
 WITH j AS (SELECT *, CASE WHEN json_valid(line) THEN line END AS jl FROM access_log_lines)
@@ -19,34 +18,45 @@ SELECT file_name, line_no, file_date,
 FROM j
 """
 
-_APACHE_NAMES = "['client_ip','hourkey','domain','request','status','status_vice','bytes','refer','client_parameter','cookie']"
-_NGINX_NAMES = "['client_ip','hourkey','domain','request','status','status_vice','bytes','client_parameter','refer','cookie']"
+# Quoted parts of a line: text outside quotes has odd numbers, text inside even ones.
+_PARTS = """
+SELECT *, string_split(message, '"') AS q, string_split(string_split(message, '"')[1], ' [')[-1] AS dated,
+       CASE type WHEN 'apache' THEN 2 WHEN 'nginx' THEN 4 END AS r,
+       CASE type WHEN 'apache' THEN 9 WHEN 'nginx' THEN 15 END AS n_parts
+FROM ({envelopes}) e
+WHERE valid AND type IN ('apache', 'nginx')
+"""
+
+# Whether the whole layout is there.
+_WHOLE = "coalesce(len(q) = n_parts AND q[-1] = '', false)"
 
 _FIELDS = "f.client_ip, f.hourkey, f.request, f.status, f.status_vice, f.bytes, f.refer, f.client_parameter, f.cookie, f.domain"
 
 
-def _parsed(type_name: str, pattern: str, names: str, key: str) -> str:
+def _parsed(types: str, key: str) -> str:
     return f"""
-SELECT DISTINCT {key}, type, regexp_extract(message, '^(?:{pattern})$', {names}) AS f
-FROM ({_ENVELOPES}) e
-WHERE valid AND type = '{type_name}' AND message IS NOT NULL AND regexp_full_match(message, '{pattern}')
+SELECT DISTINCT {key}, type, {{
+  'client_ip': split_part(q[1], ' ', 1), 'hourkey': split_part(substr(dated, instr(dated, ':') + 1), ' ', 1),
+  'domain': rtrim(substr(dated, instr(dated, '] ') + 2)), 'request': split_part(substr(q[r], instr(q[r], ' /') + 1), ' ', 1),
+  'status': split_part(q[r + 1], ' ', 2), 'status_vice': split_part(q[r + 1], ' ', 3),
+  'bytes': CASE type WHEN 'apache' THEN split_part(q[3], ' ', 4) ELSE q[6] END,
+  'refer': CASE type WHEN 'apache' THEN q[4] ELSE q[12] END,
+  'client_parameter': CASE type WHEN 'apache' THEN q[6] ELSE q[8] END,
+  'cookie': q[-2]}} AS f
+FROM ({_PARTS.format(envelopes=_ENVELOPES)}) p WHERE type IN ({types}) AND {_WHOLE}
 """
 
 
 def _both(key: str) -> str:
-    return (
-        _parsed("apache", APACHE_PATTERN, _APACHE_NAMES, key)
-        + " UNION ALL "
-        + _parsed("nginx", NGINX_PATTERN, _NGINX_NAMES, key)
-    )
+    return _parsed("'apache', 'nginx'", key)
 
 
 ACCESS_APACHE_SQL = f"""
-SELECT file_name, line_no, {_FIELDS} FROM ({_parsed('apache', APACHE_PATTERN, _APACHE_NAMES, 'file_name, line_no')})
+SELECT file_name, line_no, {_FIELDS} FROM ({_parsed("'apache'", 'file_name, line_no')})
 """
 
 ACCESS_NGINX_SQL = f"""
-SELECT file_name, line_no, {_FIELDS} FROM ({_parsed('nginx', NGINX_PATTERN, _NGINX_NAMES, 'file_name, line_no')})
+SELECT file_name, line_no, {_FIELDS} FROM ({_parsed("'nginx'", 'file_name, line_no')})
 """
 
 COOKIE_PAIRS_SQL = f"""
@@ -121,11 +131,7 @@ FROM ({_ENVELOPES}) e WHERE valid GROUP BY type
 """
 
 ACCESS_UNPARSED_LINES_SQL = f"""
-SELECT DISTINCT file_name, line_no, type, message FROM ({_ENVELOPES}) e
-WHERE valid AND type IN ('apache', 'nginx')
-  AND (message IS NULL
-       OR (type = 'apache' AND NOT regexp_full_match(message, '{APACHE_PATTERN}'))
-       OR (type = 'nginx' AND NOT regexp_full_match(message, '{NGINX_PATTERN}')))
+SELECT DISTINCT file_name, line_no, type, message FROM ({_PARTS.format(envelopes=_ENVELOPES)}) p WHERE NOT {_WHOLE}
 """
 
 ACCESS_HOURLY_REQUESTS_SQL = f"""

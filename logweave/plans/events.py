@@ -222,8 +222,8 @@ def run_audit(lines: DataFrame, profile: str = "manual", spec: FieldSpec = EVENT
     """
     prof = profile_named(profile)
     dt = F.date_format("file_date", DATE_FORMAT).alias("dt")
-    staged = once(lines.select(dt, "line"), ["dt", "line"], parse_object(F.col("line")), "_env")
-    staged = once(staged, ["dt", "line", "_env"], parse_object(F.col("_env")["message"]), "_payload")
+    staged = once(lines.select(dt, "line"), ["dt", "line"], parse_object("`line`"), "_env")
+    staged = once(staged, ["dt", "line", "_env"], parse_object("`_env`['message']"), "_payload")
     msg = F.col("_env")["message"]
     selected = marker_test(prof) & msg.isNotNull() & F.col("_payload").isNotNull()
     read_counts = staged.groupBy("dt").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logweave.functions.cookies import cookie_keys, cookie_values, identity_columns, last_pair_rows
-from logweave.functions.json import is_json_object
+from logweave.functions.json import parse_object
 from logweave.functions.text import row_shape_ok, space_tokens
 from logweave.functions.timefmt import epoch_ms, minute_key, time_formats
 from logweave.operators.flatten import FieldSpec, default_if_empty, default_if_null, flatten
@@ -46,12 +46,12 @@ def test_flatten_sentinels(spark, payload, rows):
 def test_not_json_objects(spark, text):
     # Made-up lines for the test: blanks, scalars, arrays, truncated and junk text.
     df = spark.createDataFrame([(text,)], "line string")
-    assert df.select(is_json_object("line")).first()[0] is False
+    assert df.select(parse_object("line").isNotNull()).first()[0] is False
 
 
 def test_json_objects_with_white_space(spark):
     df = spark.createDataFrame([(' {"a":1} \n',), ("{}",)], "line string")
-    assert [r[0] for r in df.select(is_json_object("line")).collect()] == [True, True]
+    assert [r[0] for r in df.select(parse_object("line").isNotNull()).collect()] == [True, True]
 
 
 def test_null_as_absent(spark):
@@ -201,3 +201,46 @@ def test_text_layouts_parse_back(spark):
     rows = df.select(parse_compact("c"), parse_seconds_text("s")).collect()
     assert tuple(rows[0]) == (1772936678000, 1772936678000)
     assert tuple(rows[1]) == (None, None)
+
+
+# Access lines made up for the test, with their fields written out by hand.
+ACCESS_LINES = [
+    ("apache", '1.2.3.4 - a [b:c d] [05/Mar/2026:10:20:30 +0800] a.com "GET /p?q=[1] HTTP/1.1" 200 0 12 "r" "x [y:z] w" 7 "k=1"',
+     ("1.2.3.4", "10:20:30", "/p?q=[1]", "200", "0", "12", "r", "x [y:z] w", "k=1", "a.com")),
+    ("nginx", '1.2.3.4\t- - [05/Mar/2026:10:20:30 +0800] a.com "up" "GET /p H" 200 - 9 0.1 "0.2" "r" "x" "5.6.7.8" ""',
+     ("1.2.3.4", "10:20:30", "/p", "200", "-", "0.2", "5.6.7.8", "r", "", "a.com")),
+    ("apache", '1.2.3.4 - - [05/Mar/2026:10:20:30 +0800] "GET /health H" 200 0 12 "r" "x" 7 "k=1"', None),
+    ("nginx", '1.2.3.4 - - [05/Mar/2026:10:20:30 +0800] a.com "up" "GET p H" 200 - 9 0.1 "0.2" "r" "x" "5.6.7.8" ""', None),
+    ("apache", "", None),
+]
+
+
+def test_access_lines_by_hand(spark):
+    from logweave.operators.access import parse_access
+
+    df = spark.createDataFrame([(i, t, m) for i, (t, m, _) in enumerate(ACCESS_LINES)], "id int, type string, message string")
+    got = {r[0]: tuple(r)[2:] for r in parse_access(df, ["id"]).collect()}
+    assert got == {i: fields for i, (_, _, fields) in enumerate(ACCESS_LINES) if fields}
+
+
+def test_long_lines_off_the_layout_are_read_once(spark):
+    import time
+
+    from logweave.operators.access import parse_access
+
+    line = '1.2.3.4 - - [05/Mar/2026:10:20:30 +0800] a.com "GET /p H" 200 0 12 ' + 'word [ : ] " / ' * 100_000
+    df = spark.createDataFrame([(t, line) for t in ("apache", "nginx")], "type string, message string")
+    parse_access(df.limit(0), []).count()
+    start = time.monotonic()
+    assert parse_access(df, []).count() == 0
+    assert time.monotonic() - start < 20
+
+
+def test_only_one_json_object_is_an_object(spark):
+    texts = {
+        '{"a":1}': {"a": "1"}, ' {"a":null} ': {"a": None}, "{}": {},
+        '{"a":1} {"b":2}': None, '{"a":1},{"b":2}': None, '{"a":1}] {"b":2}': None, '{"a":1} x': None, '{"a":1},null': None,
+        '{"a":1': None, "": None, " ": None, "5": None, "null": None, "[]": None, '[{"a":1}]': None, '"a"': None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r[0]: r[1] for r in df.select("t", parse_object("t")).collect()} == texts

@@ -169,43 +169,28 @@ def test_flatten_matches_brute_force(spark, docs):
     assert got == want
 
 
-# Made-up access-line fragments for the test, including the separator character
-# U+0000 that sends a line down the exact per-field path.
-field_text = st.text(alphabet=st.sampled_from(["a", "1", ".", "/", "?", "=", "-", " ", '"', "[", "]", ":"]), max_size=6)
-
-
-@st.composite
-def access_line(draw):
-    f = [draw(field_text) for _ in range(12)]
-    if draw(st.integers(min_value=0, max_value=4)) == 0:
-        f[draw(st.integers(min_value=0, max_value=11))] += "\x00"
-    nginx = (
-        f'{f[0]} - - [{f[1]}:{f[2]} +0800] {f[3]} "{f[4]}" "GET /{f[5]} HTTP/1.1" {f[6]} - {f[7]} 0.1 '
-        f'"{f[8]}" "{f[9]}" "ua" "{f[10]}" "{f[11]}"'
-    )
-    apache = f'{f[0]} - - [{f[1]}:{f[2]} +0800] {f[3]} "GET /{f[5]} HTTP/1.1" {f[6]} 0 {f[7]} "{f[8]}" "{f[9]}" 12 "{f[11]}"'
-    kind = draw(st.sampled_from(["nginx", "apache"]))
-    text = nginx if kind == "nginx" else apache
-    if draw(st.booleans()):
-        cut = draw(st.integers(min_value=0, max_value=len(text)))
-        text = text[:cut]
-    return kind, text
+# Made-up access-line fields for the test.
+bare = st.text(alphabet="a1./:-=?", min_size=1, max_size=8)
+quoted = st.text(alphabet="a1[]:/; -", max_size=12)
 
 
 @SETTINGS
-@given(st.lists(access_line(), min_size=1, max_size=60))
-def test_access_layouts_match_python_regex(spark, lines):
-    from logweave.operators.access import FIELDS, LAYOUTS, parse_access
-
-    df = spark.createDataFrame([(i, k, m) for i, (k, m) in enumerate(lines)], "id int, type string, message string")
-    got = {r["id"]: tuple(r[f] for f in FIELDS) for r in parse_access(df, ["id"]).collect()}
-    want = {}
-    for i, (kind, message) in enumerate(lines):
-        pattern, groups = LAYOUTS[kind]
-        m = re.fullmatch(pattern, message, re.ASCII)
-        if m:
-            want[i] = tuple(m.group(groups[f]) for f in FIELDS)
-    assert got == want
+@given(st.lists(st.tuples(*[bare] * 6, *[quoted] * 4), min_size=1, max_size=60))
+def test_access_lines_give_back_their_fields(spark, made):
+    from logweave.operators.access import parse_access
+
+    rows, expected = [], {}
+    for i, (ip, time, domain, path, status, size, refer, agent, other, cookie) in enumerate(made):
+        start = f"{ip} - - [05/Mar/2026:{time} +0800] {domain} "
+        apache = f'{start}"GET /{path} HTTP/1.1" {status} 0 {size} "{refer}" "{agent}" 12 "{cookie}"'
+        nginx = f'{start}"{domain}" "GET /{path} HTTP/1.1" {status} - 9 0.1 "{size}" "{agent}" "{other}" "{refer}" "{cookie}"'
+        rows += [(2 * i, "apache", apache), (2 * i + 1, "nginx", nginx), (-1, "apache", apache[:-1]), (-1, "nginx", apache)]
+        for n, vice in ((2 * i, "0"), (2 * i + 1, "-")):
+            expected[n] = (ip, time, "/" + path, status, vice, size, refer, agent, cookie, domain)
+    df = spark.createDataFrame(rows, "id int, type string, message string")
+    got = {r[0]: tuple(r)[2:] for r in parse_access(df, ["id"]).collect()}
+    assert got == expected
+
 
 
 def brute_flatten_nulls_absent(doc: dict) -> list[tuple[str, ...]]:
