@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.stored import stored
 from logweave.llm.text import ascii_lower, bind, even_spaces
+from logweave.operators.staging import once
 
 # Shorter lines say too little to call them copies.
 LEAST_WORDS = 6
@@ -26,8 +28,8 @@ def normal_lines(text: Column) -> Column:
 
 
 def line_words(line: Column) -> Column:
-    """Hashes of the words of a normal line."""
-    return F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w))
+    """The words of a normal line."""
+    return F.array_remove(F.split(line, " "), "")
 
 
 def halves(word: Column) -> Column:
@@ -82,39 +84,31 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
     fewer than ``least_words`` words are never repeated.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), normal_lines(F.col(text)).alias("lines"))
-    hashed = F.transform(
-        "lines",
-        lambda x, i: bind(
-            line_words(x),
-            lambda w: F.struct(
-                i.alias("number"), F.size(w).alias("n"), F.xxhash64(w).alias("line"), F.when(F.size(w) >= least_words, halves(w)).alias("halves")
-            ),
-        ),
-    )
-    long = texts.select("doc", F.explode(F.filter(hashed, lambda x: x["n"] >= least_words)).alias("x")).select("doc", "x.*")
+    lines = texts.select("doc", F.posexplode("lines").alias("number", "line"))
+    lines = once(lines, ["doc", "number"], line_words(F.col("line")), "words").where(F.size("words") >= least_words)
+    long = stored(lines.select("doc", "number", F.xxhash64("words").alias("line"), halves(F.col("words")).alias("halves")))
     # One row per different line, with its first place; copies are reduced in each task.
     place = F.struct("doc", "number")
-    long = long.select("doc", "number", "line", "halves").checkpoint()
-    first = long.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("halves").alias("halves")).checkpoint()
-
-    shared = first.select("line", F.explode("halves").alias("half"))
-    shared = shared.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
-    near = first.select("line", "first", F.explode("halves").alias("half")).join(shared, "half", "left_semi").select("line", "first").distinct()
-    wanted = near.groupBy("first.doc").agg(F.collect_list(F.struct("first.number", "line")).alias("wanted"))
-    words = (
-        texts.join(wanted, "doc")
-        .select("doc", F.explode(F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), x["number"].alias("number"), line_words(F.get("lines", x["number"])).alias("words")))).alias("x"))
-        .select("doc", "x.*")
-        .distinct()
-        .checkpoint()
-    )
+    first = stored(long.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("halves").alias("halves")))
+
+    half = F.explode("halves").alias("half")
+    shared = stored(first.select(half).groupBy("half").count().where("count > 1").select("half"))
+    near = first.select("line", "first", half).join(shared, "half", "left_semi").select("line", "first").distinct()
+    wanted = stored(near.groupBy("first.doc").agg(F.collect_list(F.struct("first.number", "line")).alias("wanted")))
+    words = texts.join(wanted, "doc").select("doc", "lines", F.explode("wanted").alias("x"))
+    words = once(words.select("doc", "x.*", F.get("lines", F.col("x.number")).alias("text")), ["doc", "number", "line"], line_words(F.col("text")), "words")
+    # Rows may share a key: only the text that has the line counts.
+    words = words.where(F.xxhash64("words") == F.col("line")).select("doc", "number", "line", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    words = stored(words.dropDuplicates(["line"]))
+
     keys = words.select(F.struct("doc", "number", "line").alias("place"), F.explode(variants(F.col("words"))).alias("v")).select("place", "v.*")
     earliest = keys.groupBy("key").agg(
         F.min(F.when(~F.col("whole"), F.col("place"))).alias("cut"), F.min(F.when(F.col("whole"), F.col("place"))).alias("uncut"), F.count("*").alias("lines")
     )
+    earliest = stored(earliest.where("lines > 1").drop("lines"))
     # A whole line meets lines with a word more; any other meets those too that differ in the word.
     before = F.when(F.col("whole"), F.col("cut")).otherwise(F.least("cut", "uncut"))
-    found = keys.join(earliest.where("lines > 1"), "key").select("place", before.alias("before")).where("before < place")
+    found = keys.join(earliest, "key").select("place", before.alias("before")).where("before < place")
     found = found.select(F.col("place.line").alias("line"), F.col("before.line").alias("before")).distinct()
     verified = (
         found.join(words.select("line", "words"), "line")
@@ -124,7 +118,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
         .distinct()
     )
     known = first.join(verified, "line", "left").where("copies > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    repeated = long.join(known, "line").where(F.col("near") | (place > F.col("first")))
+    repeated = long.drop("halves").join(known, "line").where(F.col("near") | (place > F.col("first")))
     return repeated.groupBy(F.col("doc").alias(key)).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
 
