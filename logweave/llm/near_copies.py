@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.stored import stored
 from logweave.llm.text import ascii_lower, bind, words
 from logweave.operators.graph import components
-from logweave.session import work_path
 
 # Counters over which n-gram frequencies are summed; their number bounds what the driver sees.
 COUNTERS = 1 << 18
@@ -64,7 +64,7 @@ class NearCopies:
         return self.of * both >= self.similar * (a + b - both)
 
     def first_tokens(self, sets: DataFrame, frequent: np.ndarray, single: DataFrame) -> DataFrame:
-        """The indexed n-grams of each set in ``single``: ``token``, ``at`` (its place in the global order), ``id`` and ``n``."""
+        """The indexed n-grams of each set in ``single``: ``token`` and ``x`` with ``at`` (its place in the global order), ``row`` and ``n``."""
         similar, of = self.similar, self.of
 
         @F.pandas_udf("array<int>")
@@ -76,8 +76,8 @@ class NearCopies:
                 out.append(tokens[np.lexsort((tokens, last))[:size]])
             return pd.Series(out)
 
-        picked = sets.where("n > 0").select("id", "whole", "n", first("tokens").alias("first"))
-        return picked.join(single, ["id", "whole"], "left_semi").select("id", "n", F.posexplode("first").alias("at", "token"))
+        picked = sets.join(single, "row", "left_semi").select("row", "n", F.posexplode(first("tokens")).alias("at", "token"))
+        return picked.select("token", F.struct("at", "row", "n").alias("x"))
 
     def may_link(self, x: str, y: str) -> Column:
         """Whether two sets can link if the first n-gram they share is this one, by sizes and places."""
@@ -85,38 +85,37 @@ class NearCopies:
         most = F.least(a - F.col(f"{x}.at"), b - F.col(f"{y}.at"))
         return (self.of * F.least(a, b) >= self.similar * F.greatest(a, b)) & self.linked(a, b, most)
 
-    def verify(self, pairs: DataFrame, sets: DataFrame, single: DataFrame) -> DataFrame:
+    def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) that link: overlaps are counted by fragment and summed per pair."""
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(single, "id")
+        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         side = 1 << (FRAGMENT_BITS - 1)
         of_fragment = lambda f: F.filter("tokens", lambda t: F.shiftright(t, 32 - FRAGMENT_BITS) == f)
-        parts = F.array(*[of_fragment(f) for f in range(-side, side)])
-        # The sets are moved once; those in no pair end here.
-        cut = sets.join(wanted, ["id", "whole"]).dropDuplicates(["id"]).select("id", "n", F.posexplode(parts).alias("fragment", "part")).checkpoint()
-        left = cut.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("part").alias("part_a"))
-        right = cut.select(F.col("id").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("part").alias("part_b"))
-        shared = pairs.join(left, "a").join(right, ["b", "fragment"])
+        parts = F.posexplode(F.array(*[of_fragment(f) for f in range(-side, side)]))
+
+        def cut(x: str) -> DataFrame:
+            return sets.join(pairs, F.col("row") == F.col(x)).select("a", "b", F.col("n").alias(f"n_{x}"), parts.alias("fragment", f"part_{x}"))
+
+        shared = cut("a").join(cut("b"), ["a", "b", "fragment"])
         shared = shared.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
         summed = shared.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-        return summed.where(self.linked(F.col("n_a"), F.col("n_b"), F.col("shared"))).select("a", "b").checkpoint()
+        return stored(summed.where(self.linked(F.col("n_a"), F.col("n_b"), F.col("shared"))).select("a", "b"))
 
     def links(self, sets: DataFrame, single: DataFrame) -> DataFrame:
         """Links (``a``, ``b``) that hold together every group among the sets named in ``single``."""
-        index = self.first_tokens(sets, frequent_counters(sets), single).select("token", F.struct("at", "id", "n").alias("x"))
-        lists = index.groupBy("token").agg(F.min("x").alias("y"), F.max("x.id").alias("last"), F.min("x.id").alias("first"))
-        index = index.join(lists.where("first <> last").select("token", "y"), "token").checkpoint()
-        central = index.where(F.col("x.id") != F.col("y.id")).where(self.may_link("x", "y"))
-        links = self.verify(central.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, single)
-
-        group = components(links).select(F.col("node").alias("id"), "component")
-        placed = index.select("token", "x", F.col("x.id").alias("id")).join(group, "id", "left")
-        placed = placed.select("token", "x", F.coalesce("component", "id").alias("own")).checkpoint()
+        index = stored(self.first_tokens(sets, frequent_counters(sets), single))
+        lists = index.groupBy("token").agg(F.min("x").alias("y"), F.count("*").alias("sets"))
+        index = stored(index.join(stored(lists.where("sets > 1").drop("sets")), "token"))
+        central = index.where(F.col("x.row") != F.col("y.row")).where(self.may_link("x", "y"))
+        links = self.verify(central.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")), sets)
+
+        group = stored(components(links).select(F.col("node").alias("row"), "component"))
+        placed = index.select("token", "x", F.col("x.row").alias("row")).join(group, "row", "left")
+        placed = stored(placed.select("token", "x", F.coalesce("component", "row").alias("own")))
         main = placed.groupBy("token", "own").count().groupBy("token")
         main = main.agg(F.max_by("own", F.struct("count", "own")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
         strays = placed.join(main, "token").where("own <> main").select("token", F.col("x").alias("y"), F.col("own").alias("other"))
         apart = placed.join(strays, "token").where("own <> other").where(self.may_link("x", "y"))
-        return links.unionByName(self.verify(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, single))
+        return links.unionByName(self.verify(apart.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")), sets))
 
 
 def group_near_copies(
@@ -133,25 +132,25 @@ def group_near_copies(
     Overlaps are counted on 32-bit hashes, so about one pair in a million is
     judged by an overlap that is one too high or too low; sizes are exact.
     """
-    spark = docs.sparkSession
-    path = work_path(spark, "ngrams", unique=True)
-    whole = docs.select(F.col(key).alias("id"), F.explode(F.array(ngram_set(F.col(text), ngram))).alias("full"))
-    whole.select(
-        "id",
-        F.size("full").alias("n"),
-        bind(F.sort_array("full"), lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"))).alias("whole"),
-        F.array_distinct(F.transform("full", lambda x: F.shiftright(x, 32).cast("int"))).alias("tokens"),
-    ).write.parquet(path)
-    sets = spark.read.parquet(path)
-
-    equal = sets.where("id is not null and n > 0").groupBy("n", "whole").agg(F.min("id").alias("first"))
-    own = sets.select("id", "n", "whole")
-    single = equal.groupBy("first").agg(F.min("whole").alias("whole")).select(F.col("first").alias("id"), "whole")
-    join = NearCopies(similar, of)
-    group = components(join.links(sets, single))
-    equal = equal.join(group, F.col("first") == F.col("node"), "left")
-    equal = equal.select("n", "whole", F.coalesce("component", "first").alias("component"))
-    return own.join(equal, ["n", "whole"], "left").select(
+    whole = docs.select(F.col(key).alias("id"), F.explode(F.array(F.sort_array(ngram_set(F.col(text), ngram)))).alias("full"))
+    sets = stored(
+        whole.select(
+            "id",
+            F.monotonically_increasing_id().alias("row"),
+            F.size("full").alias("n"),
+            F.struct(F.xxhash64("full").alias("a"), F.xxhash64(F.lit(1), "full").alias("b")).alias("whole"),
+            F.array_distinct(F.transform("full", lambda x: F.shiftright(x, 32).cast("int"))).alias("tokens"),
+        )
+    )
+    # One row stands for all equal sets, and one for each key.
+    equal = stored(sets.where("id is not null and n > 0").groupBy("n", "whole").agg(F.min(F.struct("id", "row")).alias("first")))
+    single = stored(equal.groupBy("first.id").agg(F.min("first.row").alias("row")))
+    group = components(NearCopies(similar, of).links(sets, single)).select(F.col("node").alias("row"), "component")
+    group = stored(group.join(single, "row"))
+    group = group.join(group.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("id", "component_id")
+    equal = equal.select("n", "whole", F.col("first.id").alias("id")).join(group, "id", "left")
+    equal = equal.select("n", "whole", F.coalesce("component_id", "id").alias("component"))
+    return sets.select("id", "n", "whole").join(equal, ["n", "whole"], "left").select(
         F.col("id").alias(key),
         F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
