@@ -85,20 +85,35 @@ class NearCopies:
         most = F.least(a - F.col(f"{x}.at"), b - F.col(f"{y}.at"))
         return (self.of * F.least(a, b) >= self.similar * F.greatest(a, b)) & self.linked(a, b, most)
 
-    def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) that link: overlaps are counted by fragment and summed per pair."""
-        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        side = 1 << (FRAGMENT_BITS - 1)
+    def overlaps(self, pairs: DataFrame, sets: DataFrame, fragments: range) -> DataFrame:
+        """What each pair shares in ``fragments``, and the size of both parts; only these parts of the sets are moved."""
         of_fragment = lambda f: F.filter("tokens", lambda t: F.shiftright(t, 32 - FRAGMENT_BITS) == f)
-        parts = F.posexplode(F.array(*[of_fragment(f) for f in range(-side, side)]))
+        parts = F.array(*[of_fragment(f) for f in fragments])
 
         def cut(x: str) -> DataFrame:
-            return sets.join(pairs, F.col("row") == F.col(x)).select("a", "b", F.col("n").alias(f"n_{x}"), parts.alias("fragment", f"part_{x}"))
+            moved = sets.select(F.col("row").alias(x), F.col("n").alias(f"n_{x}"), parts.alias("parts"))
+            return pairs.select("a", "b").join(moved, x).select("a", "b", f"n_{x}", F.posexplode("parts").alias("fragment", f"part_{x}"))
+
+        both = cut("a").join(cut("b"), ["a", "b", "fragment"])
+        sizes = F.size("part_a").alias("size_a"), F.size("part_b").alias("size_b")
+        both = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("shared"), *sizes)
+        return both.groupBy("a", "b", "n_a", "n_b").agg(*[F.sum(c).alias(c) for c in ("shared", "size_a", "size_b")])
 
-        shared = cut("a").join(cut("b"), ["a", "b", "fragment"])
-        shared = shared.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("shared"))
-        summed = shared.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-        return stored(summed.where(self.linked(F.col("n_a"), F.col("n_b"), F.col("shared"))).select("a", "b"))
+    def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs (``a``, ``b``) that link: overlaps are counted by fragment and summed per pair.
+
+        Pairs that share too little of the first fragment can't link, whatever
+        the others hold, so the rest is counted for the others alone.
+        """
+        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        side = 1 << (FRAGMENT_BITS - 1)
+        n_a, n_b, shared = F.col("n_a"), F.col("n_b"), F.col("shared")
+        begun = self.overlaps(pairs, sets, range(-side, 1 - side))
+        most = shared + F.least(n_a - F.col("size_a"), n_b - F.col("size_b"))
+        begun = stored(begun.where(self.linked(n_a, n_b, most)))
+        summed = begun.unionByName(self.overlaps(begun, sets, range(1 - side, side)))
+        summed = summed.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
+        return stored(summed.where(self.linked(n_a, n_b, shared)).select("a", "b"))
 
     def links(self, sets: DataFrame, single: DataFrame) -> DataFrame:
         """Links (``a``, ``b``) that hold together every group among the sets named in ``single``."""
