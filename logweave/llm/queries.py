@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from logweave.llm import (
     bpe,
+    collocations,
     exact_copies,
     licenses,
     line_copies,
+    manifest,
     mixing,
     near_copies,
     pseudonyms,
     quality_model,
     quality_rules,
     secrets,
+    suffix_tree,
 )
 from logweave.sources.tables import read_table
 
@@ -127,3 +130,43 @@ def repeated_line_numbers(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = line_copies.repeated_lines(docs)
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("numbers", F.array().cast("array<int>")).alias("repeated_lines"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 closest-knit phrases of two to four words in each language."""
+    return collocations.collocations(read_table(spark, root, "documents").select("lang", "text"))
+
+
+def row_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Proves each document against the manifest of the table, after some were tampered with.
+
+    The tampered rows, about one in seven by the checksum of their id, claim one
+    character more than the manifest was built with.
+    """
+    docs = read_table(spark, root, "documents")
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    longer = F.col("n_chars").cast("decimal(20,0)") + 1
+    digest = manifest.row_digest([F.col(c) for c in values])
+    tampered = manifest.row_digest([longer if c == "n_chars" else F.col(c) for c in values])
+    claim = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.unhex(tampered))
+    rows = docs.select("doc_id", "lang", F.unhex(digest).alias("digest"), claim.alias("claim"))
+    built = manifest.build_manifest(rows, "lang", ["doc_id"])
+    return built.prove("claim").select(
+        "doc_id",
+        F.lower(F.hex("digest")).alias("leaf"),
+        "subroot",
+        F.lit(built.root).alias("root"),
+        "proof_sha256",
+        "folded_root",
+        (F.col("folded_root") == F.lit(built.root)).alias("verified"),
+    )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each document by a suffix tree learnt from six in seven of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    tree = suffix_tree.fit_suffix_tree(docs.where(~held_out))
+    return suffix_tree.score_texts(docs, tree, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
