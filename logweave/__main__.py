@@ -3,6 +3,8 @@
     python -m logweave event-etl --input /logs/app/2026-03-05 --table /warehouse/events \
         --spec "device_id,upload_id,..." --profile manual --job event_etl \
         --date 2026-03-05 --report-root /reports
+    python -m logweave event-etl --input /logs/app/2026-03-05 --table /warehouse/uploads --profile flat \
+        --spec "device_id,upload_id,note" --job upload_etl --date 2026-03-05 --report-root /reports
     python -m logweave access-etl --input /logs/access/2026-03-05 --table /warehouse/access \
         --job access_etl --date 2026-03-05
     python -m logweave quarantine --tables /data/tables --out /warehouse/quarantine
@@ -17,7 +19,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from logweave.operators.flatten import EVENT_SPEC
 from logweave.plans import jobs
 from logweave.session import build_session
 from logweave.sources.tables import read_table
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     ev = sub.add_parser("event-etl", help="load one date of app-event logs and write its host report")
     ev.add_argument("--input", required=True)
     ev.add_argument("--table", required=True)
-    ev.add_argument("--spec", default=str(EVENT_SPEC))
+    ev.add_argument("--spec", help="field list; by default that of the profile")
     ev.add_argument("--profile", default="manual")
     ev.add_argument("--job", default="event_etl")
     ev.add_argument("--date", required=True)

@@ -10,7 +10,7 @@ no extra pass over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.cookies import cookie_keys, cookie_values, identity_sql
@@ -190,3 +190,23 @@ def unified_rows(lines: DataFrame, run: str = "file_date") -> DataFrame:
         source.alias("source"),
         "domain",
     )
+
+
+def response_times(rows: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Quantiles of the response time per ``dt`` and ``domain``, from the nginx rows of the access table.
+
+    Their ``bytes`` column holds seconds; other text is ``untimed``. A quantile is
+    the least time that occurs and that so many percent of the rows don't exceed.
+    Equal times are counted first, so a busy domain costs its different times.
+    """
+    nginx = rows.where(F.col("source") == SOURCE_LABELS["nginx"])
+    seconds = F.when(F.col("bytes").rlike(r"\A[0-9]+(\.[0-9]+)?\z"), F.col("bytes").cast("double"))
+    counted = nginx.groupBy("dt", "domain", seconds.alias("seconds")).agg(F.count(F.lit(1)).alias("n"))
+    site = Window.partitionBy("dt", "domain")
+    timed = F.when(F.col("seconds").isNotNull(), F.col("n")).otherwise(0)
+    counted = counted.select("dt", "domain", "seconds", "n", timed.alias("timed")).withColumn("all", F.sum("timed").over(site))
+    counted = counted.withColumn("up_to", F.sum("timed").over(site.orderBy("seconds")))
+    quantiles = [F.min(F.when(100 * F.col("up_to") >= p * F.col("all"), F.col("seconds"))).alias(f"p{p}") for p in percents]
+    return counted.groupBy("dt", "domain").agg(
+        F.sum("n").alias("requests"), F.sum(F.col("n") - F.col("timed")).alias("untimed"), *quantiles, F.max("seconds").alias("slowest")
+    )

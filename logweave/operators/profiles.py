@@ -60,8 +60,8 @@ PROFILES: dict[str, Profile] = {
 
 DEFAULT_PROFILE = "manual"
 
-# Top-level keys of the flat profile.
-FLAT_KEYS = ["device_id", "upload_id", "app_version", "channel", "tag"]
+# Top-level keys of the flat profile, if the caller names no others.
+FLAT_SPEC = FieldSpec.parse("device_id,upload_id,app_version,channel,tag")
 
 
 def profile_named(name: str | None) -> Profile:
@@ -69,6 +69,19 @@ def profile_named(name: str | None) -> Profile:
     return PROFILES.get(name or "", PROFILES[DEFAULT_PROFILE])
 
 
+def default_spec(profile: Profile) -> FieldSpec:
+    """The field list of a profile where the caller gives none."""
+    return FLAT_SPEC if profile.flat else EVENT_SPEC
+
+
+def visible_column(profile: Profile, spec: FieldSpec) -> str:
+    """The column that must hold a visible character in every loaded row: the device id, else the first one.
+
+    For the flat profile it is the first one in any case.
+    """
+    return "device_id" if "device_id" in spec.names and not profile.flat else spec.names[0]
+
+
 def marker_test(profile: Profile, line: str = "line"):
     return (
         contains_all(line, profile.all_of)
@@ -105,22 +118,26 @@ def select_payloads(
 def flatten_events(
     lines: DataFrame,
     profile: Profile | str = DEFAULT_PROFILE,
-    spec: FieldSpec = EVENT_SPEC,
+    spec: FieldSpec | None = None,
     group: list[str] | None = None,
     dedup: bool = True,
 ) -> DataFrame:
     """Flatten app log lines with a profile into one row per logged event.
 
-    ``lines`` needs a ``line`` column. The flat profile returns its five
-    top-level columns; the receive-time profile appends ``receive_time``.
+    ``lines`` needs a ``line`` column. ``spec`` is the caller's field list, by
+    default that of the profile. The flat profile gives one row per upload and
+    takes top-level keys only; the receive-time profile appends ``receive_time``.
     ``group`` columns are kept and bound de-duplication; ``dedup=False``
     skips it.
     """
     prof = profile_named(profile) if isinstance(profile, str) else profile
+    spec = spec or default_spec(prof)
     group = list(group or [])
+    if prof.flat and any(item.kind != "top" for item in spec.items):
+        raise ValueError(f"the {prof.name} profile takes top-level keys only, not {spec}")
     payloads = select_payloads(lines, prof, group, dedup)
     if prof.flat:
-        return flatten_top_level(payloads, FLAT_KEYS, keep=group)
+        return flatten_top_level(payloads, spec.names, keep=group)
     overrides = {}
     received = []
     for k in prof.envelope_fields:

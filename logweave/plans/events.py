@@ -18,7 +18,7 @@ from logweave.operators import metrics, quality
 from logweave.operators.dimension import enrich_events, unknown_ids
 from logweave.operators.flatten import EVENT_SPEC, FieldSpec, default_if_empty, default_if_null
 from logweave.functions.json import parse_object
-from logweave.operators.profiles import flatten_events, marker_test, profile_named
+from logweave.operators.profiles import default_spec, flatten_events, marker_test, profile_named, visible_column
 from logweave.operators.staging import once
 from logweave.session import work_path
 from logweave.sinks.tables import overwrite_partitions, write_one_file_per_key
@@ -147,15 +147,17 @@ def unknown_event_ids(spark: SparkSession, root: str) -> DataFrame:
 # Daily loads (one run per file_date) ------------------------------------------------
 
 
-def daily_event_rows(lines: DataFrame, profile: str = "manual", spec: FieldSpec = EVENT_SPEC) -> DataFrame:
+def daily_event_rows(lines: DataFrame, profile: str = "manual", spec: FieldSpec | None = None) -> DataFrame:
     """Event-table rows of daily runs: ``lines`` has ``file_date`` and ``line``.
 
     De-duplication is per run; ``dt`` is the run date as 'yyyy-MM-dd';
     rows failing the row-shape check are dropped.
     """
-    rows = flatten_events(lines, profile, spec, group=["file_date"])
+    prof = profile_named(profile)
+    spec = spec or default_spec(prof)
+    rows = flatten_events(lines, prof, spec, group=["file_date"])
     rows = rows.select(*spec.names, F.date_format("file_date", DATE_FORMAT).alias("dt"))
-    return rows.where(row_shape_ok(spec.names + ["dt"], ["device_id"]))
+    return rows.where(row_shape_ok(spec.names + ["dt"], [visible_column(prof, spec)]))
 
 
 def event_etl_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -163,6 +165,13 @@ def event_etl_daily(spark: SparkSession, root: str) -> DataFrame:
     return daily_event_rows(app_lines(spark, root, "file_date"))
 
 
+def upload_etl_daily(
+    spark: SparkSession, root: str, fields: str = "device_id,upload_id,app_version,device,note"
+) -> DataFrame:
+    """Rows of a daily load of uploads, one per distinct line, with the top-level ``fields`` that the caller lists."""
+    return daily_event_rows(app_lines(spark, root, "file_date"), "flat", FieldSpec.parse(fields))
+
+
 def event_pv_uv_daily(spark: SparkSession, root: str) -> DataFrame:
     """Page views and unique devices per load date and event id."""
     return metrics.pv_uv(event_etl_daily(spark, root), ["dt", "event_id"])

@@ -137,7 +137,7 @@ FROM e GROUP BY dim_page, element, action
 """
 
 # Valid event time: signed decimal integer in 64 bits, within years 1..9999.
-_VALID_MS = (
+VALID_MS = (
     "CASE WHEN regexp_full_match(event_time, '[+-]?[0-9]+') "
     "AND TRY_CAST(event_time AS BIGINT) BETWEEN -62135596800000 AND 253402300799999 "
     "THEN TRY_CAST(event_time AS BIGINT) END"
@@ -145,7 +145,7 @@ _VALID_MS = (
 
 MINUTE_COUNTS_SQL = f"""
 WITH em AS ({EVENTS_MANUAL_SQL}),
-v AS (SELECT *, {_VALID_MS} AS ms FROM em WHERE {ROW_SHAPE_OK})
+v AS (SELECT *, {VALID_MS} AS ms FROM em WHERE {ROW_SHAPE_OK})
 SELECT event_id,
        coalesce(strftime(make_timestamp(ms * 1000), '%Y-%m-%d %H:%M'), '1970-01-01 00:00') AS minute,
        app_version, count(*) AS events
@@ -155,7 +155,7 @@ FROM v GROUP BY ALL
 EVENT_TIME_FORMATS_SQL = f"""
 WITH em AS ({EVENTS_MANUAL_SQL}),
 t AS (SELECT DISTINCT event_time FROM em),
-v AS (SELECT event_time, {_VALID_MS} AS ms FROM t)
+v AS (SELECT event_time, {VALID_MS} AS ms FROM t)
 SELECT event_time, make_timestamp(ms * 1000) AS event_ts,
        strftime(make_timestamp(ms * 1000), '%Y-%m-%d %H:%M:%S') AS ts_text,
        strftime(make_timestamp(ms * 1000), '%Y%m%d%H%M%S') AS ts_compact,
@@ -165,7 +165,7 @@ FROM v
 
 LATE_EVENT_COUNTS_SQL = f"""
 WITH d AS ({EVENT_ETL_DAILY_SQL}),
-v AS (SELECT dt, device_id, strftime(make_timestamp({_VALID_MS} * 1000), '%Y-%m-%d') AS event_date FROM d)
+v AS (SELECT dt, device_id, strftime(make_timestamp({VALID_MS} * 1000), '%Y-%m-%d') AS event_date FROM d)
 SELECT dt, event_date, count(*) AS rows, count(DISTINCT device_id) AS devices
 FROM v WHERE event_date IS NOT NULL AND event_date < dt GROUP BY dt, event_date
 """
@@ -395,3 +395,20 @@ t AS (SELECT dt, count(DISTINCT device_id) AS day_devices FROM d GROUP BY ALL)
 SELECT v.dt, app_version, devices, day_devices, round(devices / day_devices, 6) AS share
 FROM v JOIN t USING (dt)
 """
+
+_UPLOAD_COLUMNS = ", ".join(f"{_text('p', '$.' + key, chr(39) * 2)} AS {key}" for key in ("device_id", "upload_id", "app_version", "device", "note"))
+
+UPLOAD_ETL_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT file_date, line FROM app_log_lines WHERE contains(line, 'message')),
+j AS (SELECT file_date, CASE WHEN json_valid(line) THEN line END AS jl FROM d),
+env AS (
+  SELECT file_date, CASE WHEN json_type(jl, '$.message') = 'VARCHAR' THEN json_extract_string(jl, '$.message')
+                         ELSE json_extract(jl, '$.message')::VARCHAR END AS payload
+  FROM j WHERE json_type(jl) = 'OBJECT' AND json_type(jl, '$.message') <> 'NULL'
+),
+p AS (SELECT file_date, CASE WHEN json_valid(payload) THEN payload END AS p FROM env),
+r AS (SELECT {_UPLOAD_COLUMNS}, strftime(file_date, '%Y-%m-%d') AS dt FROM p WHERE json_type(p) = 'OBJECT')
+SELECT * FROM r
+WHERE NOT contains(concat_ws(' ', device_id, upload_id, app_version, device, note), chr(9))
+  AND regexp_matches(device_id, '[^\\x00-\\x20]')
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import report_line, row_shape_ok
 from logweave.operators import access, metrics, quality
 from logweave.operators.flatten import FieldSpec
-from logweave.operators.profiles import flatten_events
+from logweave.operators.profiles import default_spec, flatten_events, profile_named, visible_column
 from logweave.sinks.tables import cluster_for_write, insert_partitions, overwrite_partitions, write_single_text_file
 from logweave.plans.events import write_quarantine_table
 from logweave.sources.tables import read_log_lines
@@ -25,7 +25,7 @@ from logweave.sources.tables import read_log_lines
 class EventEtlArgs:
     input_path: str  # the run's log files (a folder or glob)
     table: str  # output: a table name (insert) or a folder path (Parquet)
-    spec: str  # field list
+    spec: str | None  # field list; None means that of the profile
     profile: str  # profile name; unknown names mean 'manual'
     job_name: str
     run_date: str  # 'yyyy-MM-dd'
@@ -38,14 +38,13 @@ def event_rows_for_run(
 ) -> DataFrame:
     """Event-table rows of one run: flattened lines, ``dt`` last, row shape checked.
 
-    The check needs a visible ``device_id`` (the first spec column when the
-    list has no device id) and no tab in any column.
+    The check needs a visible ``device_id`` (the first column when the list has no
+    device id, or for the flat profile) and no tab in any column.
     """
     rows = flatten_events(lines, profile, spec).select(*spec.names, F.lit(run_date).alias("dt"))
     if not check:
         return rows
-    visible = "device_id" if "device_id" in spec.names else spec.names[0]
-    return rows.where(row_shape_ok(spec.names, [visible]))
+    return rows.where(row_shape_ok(spec.names, [visible_column(profile_named(profile), spec)]))
 
 
 def host_report_lines(lines: DataFrame, job_name: str, run_date: str) -> DataFrame:
@@ -69,7 +68,7 @@ def run_event_etl(spark: SparkSession, args: EventEtlArgs) -> DataFrame:
 
     Returns the rows written (lazily, for inspection).
     """
-    spec = FieldSpec.parse(args.spec)
+    spec = FieldSpec.parse(args.spec) if args.spec else default_spec(profile_named(args.profile))
     lines = read_log_lines(spark, args.input_path)
     rows = event_rows_for_run(lines, spec, args.profile, args.run_date, args.check_row_shape)
     # A run writes one dt partition, and its rows are already spread evenly by

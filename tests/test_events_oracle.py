@@ -11,6 +11,7 @@ CASES = [
     (events.events_manual, events_sql.EVENTS_MANUAL_SQL),
     (events.event_pv_uv, events_sql.EVENT_PV_UV_SQL),
     (events.event_etl_daily, events_sql.EVENT_ETL_DAILY_SQL),
+    (events.upload_etl_daily, events_sql.UPLOAD_ETL_DAILY_SQL),
     (events.event_pv_uv_daily, events_sql.EVENT_PV_UV_DAILY_SQL),
     (events.device_daily_activity, events_sql.DEVICE_DAILY_ACTIVITY_SQL),
     (events.event_row_shape_rejects, events_sql.EVENT_ROW_SHAPE_REJECTS_SQL),

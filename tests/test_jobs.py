@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.plans import access as access_plans
@@ -20,6 +21,21 @@ from logweave.sources.tables import read_table
 from tests.conftest import rows_of_spark
 
 
+def test_upload_load_takes_the_callers_fields(spark, sf001, scratch_dir):
+    day = _days(spark, sf001, "app_log_lines")[0]
+    source = _write_day(spark, sf001, "app_log_lines", day, scratch_dir)
+    table, reports = os.path.join(scratch_dir, "uploads"), os.path.join(scratch_dir, "reports")
+    fields = "device_id,upload_id,app_version,device,note"
+    for _ in range(2):
+        run_event_etl(spark, EventEtlArgs(source, table, fields, "flat", "upload_etl", day, reports))
+    want = events.upload_etl_daily(spark, sf001, fields).where(F.col("dt") == day)
+    stored = spark.read.schema(want.schema).parquet(table)
+    assert rows_of_spark(stored) == rows_of_spark(want) and want.count() > 0
+    assert os.path.isfile(report_path(reports, "upload_etl", day))
+    with pytest.raises(ValueError, match="top-level keys only"):
+        run_event_etl(spark, EventEtlArgs(source, table, "device_id,device.os", "flat", "upload_etl", day, reports))
+
+
 def _write_day(spark, root, table, day, folder):
     """Writes one file_date of a log table as text files: the job's input."""
     lines = read_table(spark, root, table).where(F.col("file_date") == F.lit(day).cast("date")).select("line")
