@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.functions.text import space_tokens
 from logweave.operators import metrics, offsets, words
 from logweave.operators.flatten import STREAM_SPEC, FieldSpec
 from logweave.session import work_path
@@ -23,6 +24,7 @@ from logweave.sources.tables import read_table
 from logweave.streaming import events as sev
 from logweave.streaming.sinks import (
     add_to_day_totals,
+    dated_writer,
     read_day_totals,
     partition_writer,
     read_batches,
@@ -242,6 +244,27 @@ def stream_running_word_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def start_daily_word_totals(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Totals of all words so far, as of each UTC date on which lines were received.
+
+    ``lines`` are those of ``received_lines``. After every batch the totals are
+    written to ``out`` under the date of its newest line, also for words that the
+    batch lacks, so a word's total never falls from one date to the next. They
+    are kept in the checkpoint, from which a restart goes on.
+    """
+    # A line without words still makes a batch: its date comes with the word NULL.
+    received = lines.select("arrived_at", F.explode_outer(space_tokens("value")).alias("word"))
+    totals = received.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.max("arrived_at").alias("seen"))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(dated_writer(out, "batch_date", "seen", "word"))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, WORD_TRIGGER).start()
+
+
+def read_daily_word_totals(spark: SparkSession, out: str) -> DataFrame:
+    """What ``start_daily_word_totals`` wrote: ``batch_date``, ``word`` and ``count``."""
+    schema = T.StructType([*WORD_SCHEMA, T.StructField("batch_date", T.StringType())])
+    return spark.read.schema(schema).parquet(out).select("batch_date", "word", "count")
+
+
 # Appended rows ----------------------------------------------------------------------
 
 

@@ -19,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from logweave.functions.timefmt import utc_date_text
+from logweave.sinks.tables import overwrite_partitions
+
 BATCH_COL = "batch_id"
 
 # Snapshots a writer keeps: the newest and the one before it, so a reader
@@ -59,6 +62,28 @@ def partition_writer(path: str, transform: Callable[[DataFrame, int], DataFrame]
     return write
 
 
+def dated_writer(path: str, date: str, seen: str, key: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps a running result as of each date.
+
+    The batch is the whole result (complete mode), with the time that each row was
+    last ``seen``. It is written to the partition of the newest UTC date, in place
+    of what earlier batches of that date, or a batch that is replayed, left there.
+    Rows with a NULL ``key`` tell the date only.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            newest = batch.agg(utc_date_text(F.max(seen)).alias("newest")).first()["newest"]
+            if newest is not None:
+                rows = batch.where(F.col(key).isNotNull()).drop(seen).withColumn(date, F.lit(newest))
+                overwrite_partitions(rows, path, [date], cluster=False)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batch folders under ``path`` with the ``batch_id`` column."""
     full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
@@ -143,32 +168,52 @@ def add_to_day_totals(
     keep: int = KEEP_SNAPSHOTS,
     written: dict[str, list[int]] | None = None,
 ) -> None:
-    """Running totals kept per day: rewrite only the days ``delta`` touches.
+    """Running totals kept per day: rewrite only the days ``delta`` touches, all in one write.
 
     ``delta`` has a ``day`` column (text). Each touched day's snapshot
     ``<path>/<day>=<d>/batch_id=<id>`` is its newest earlier snapshot plus the
     batch's rows of that day, so a batch costs the size of the days it
     touches (today and a few late days), not of all history. The list of
-    touched days is small and comes to the driver.
+    touched days is small and comes to the driver, where it picks the folders
+    to read.
     """
     days = sorted(r[0] for r in delta.select(day).distinct().collect())
-    for d in days:
-        part = f"{path}/{day}={d}"
-        add_to_totals(
-            spark, part, schema, keys, counts, delta.where(F.col(day) == F.lit(d)), batch_id, keep,
-            None if written is None else written.setdefault(d, []),
-        )
+    if not days:
+        return
+    merged = delta.select(day, *keys, *counts)
+    before = _day_snapshots(spark, path, schema, day)
+    if before is not None:
+        before = before.where(F.col(day).isin(days) & (F.col(BATCH_COL) < F.lit(batch_id)))
+        merged = merged.unionByName(_newest_of_day(before, day).select(day, *keys, *counts))
+    totals = merged.groupBy(day, *keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+    overwrite_partitions(totals.withColumn(BATCH_COL, F.lit(batch_id)), path, [day, BATCH_COL])
+    for d in days if written is not None else []:
+        snapshots = written.setdefault(d, [])
+        if batch_id not in snapshots:
+            snapshots.append(batch_id)
+        while len(snapshots) > keep:
+            _delete(spark, batch_path(f"{path}/{day}={d}", snapshots.pop(0)))
+
+
+def _day_snapshots(spark: SparkSession, path: str, schema: StructType, day: str) -> DataFrame | None:
+    full = StructType([*schema.fields, StructField(day, StringType()), StructField(BATCH_COL, LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return None  # nothing written yet
+
+
+def _newest_of_day(snapshots: DataFrame, day: str) -> DataFrame:
+    """The rows of each day's newest snapshot; the newest ones are told by folder names."""
+    return snapshots.join(snapshots.groupBy(day).agg(F.max(BATCH_COL).alias(BATCH_COL)), [day, BATCH_COL])
 
 
 def read_day_totals(spark: SparkSession, path: str, schema: StructType, day: str) -> DataFrame:
     """The newest snapshot of every day written by ``add_to_day_totals``."""
-    full = StructType([*schema.fields, StructField(day, StringType()), StructField(BATCH_COL, LongType())])
-    try:
-        snapshots = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    snapshots = _day_snapshots(spark, path, schema, day)
+    if snapshots is None:
         return spark.createDataFrame([], schema)
-    newest = snapshots.groupBy(day).agg(F.max(BATCH_COL).alias(BATCH_COL))
-    return snapshots.join(F.broadcast(newest), [day, BATCH_COL]).select(*schema.names)
+    return _newest_of_day(snapshots, day).select(*schema.names)
 
 
 def run_available(query: StreamingQuery) -> None:

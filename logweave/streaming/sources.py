@@ -145,3 +145,16 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines read from a TCP socket (column ``value``); for development only,
     as the socket source cannot replay after a failure."""
     return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+
+
+def received_lines(spark: SparkSession, source: str | tuple[str, int]) -> DataFrame:
+    """Lines (``value``) with the time they were received (``arrived_at``).
+
+    ``source`` is the host and port of a socket, or a folder to which feed files
+    (Parquet) are added; these are read one at a time, oldest first.
+    """
+    if isinstance(source, str):
+        return feed_stream(spark, source, max_files_per_trigger=1).select("value", "arrived_at")
+    host, port = source
+    lines = spark.readStream.format("socket").option("host", host).option("port", str(port))
+    return lines.option("includeTimestamp", "true").load().withColumnRenamed("timestamp", "arrived_at")

@@ -14,7 +14,7 @@ from logweave.plans import streams, streams_sql, topic
 from logweave.sources.tables import read_table
 from logweave.streaming import events as sev
 from logweave.streaming.sinks import read_latest_snapshot, run_available
-from logweave.streaming.sources import topic_stream
+from logweave.streaming.sources import received_lines, topic_stream
 from tests.conftest import assert_same_rows, rows_of_spark
 
 CASES = [
@@ -41,6 +41,21 @@ def test_uv_approx_within_five_percent(spark, sf01):
         assert abs(approx[k][1] - uv) <= 0.05 * uv
 
 
+def test_word_totals_of_each_date_survive_restarts(spark, scratch_dir):
+    """Lines of made-up dates arrive file by file; one date comes in two files, one has no words."""
+    files = [("2026-01-01 23:59:59", ["a b a", ""]), ("2026-01-02 00:00:00", ["b  É"]), ("2026-01-02 09:00:00", ["a"]), ("2026-01-04 01:00:00", ["  "])]
+    feed, out, checkpoint = (os.path.join(scratch_dir, name) for name in ("feed", "out", "checkpoint"))
+    for i, (arrived, lines) in enumerate(files):
+        rows = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "file_name string, line_no long, value string")
+        rows.withColumn("arrived_at", F.lit(arrived).cast("timestamp")).coalesce(1).write.mode("append").parquet(feed)
+        for _ in range(1 + i % 2):
+            run_available(streams.start_daily_word_totals(received_lines(spark, feed), out, checkpoint, available_now=True))
+    first, second = {"a": 2, "b": 1, "": 1}, {"a": 3, "b": 2, "": 2, "É": 1}
+    want = {("2026-01-01", w, n) for w, n in first.items()}
+    want |= {(date, w, n) for date in ("2026-01-02", "2026-01-04") for w, n in second.items()}
+    assert {tuple(r) for r in streams.read_daily_word_totals(spark, out).collect()} == want
+
+
 def _split_records(spark, root, folder, parts):
     """Writes the topic table as ``parts`` files, in offset order, for a multi-batch stream."""
     records = read_table(spark, root, "topic_records")
