@@ -12,7 +12,8 @@ Missing values are sentinels, never NULL: '-' for an absent key, 'null' for a
 JSON null, '' when a parent object (or the array) is absent, null or not an
 object. An absent, null or non-array array gives one row with '' in the
 element columns; an empty array gives no row; a null element gives a row with
-'' in the element columns.
+'' in the element columns. A string that holds JSON text is a string, not an object or
+array, and numbers keep the digits they were written with.
 
 Each level is parsed once into ``map<string,string>`` and held in its own
 column (through ``staging.once``, so filters on the output, such as the
@@ -32,6 +33,10 @@ from pyspark.sql import functions as F
 from logweave.functions.json import (
     ABSENT,
     NO_PARENT,
+    QUOTED,
+    array_text_sql,
+    element_text_sql,
+    marked_sql,
     member_text_sql,
     parse_array_sql,
     parse_object_sql,
@@ -146,7 +151,8 @@ def flatten(
     p = "_obj"
     carry = keep + [f"_ovr_{k}" for k in overrides]
     staged = df.select(*keep, *[v.alias(f"_ovr_{k}") for k, v in overrides.items()], F.col(payload).alias("_text"))
-    staged = once(staged, carry, F.expr(parse_object_sql("`_text`")), p)
+    staged = once(staged, carry, F.expr(marked_sql("`_text`")), "_marked")
+    staged = once(staged, carry, F.expr(parse_object_sql("`_marked`")), p)
     if require_object:
         staged = staged.where(F.col(p).isNotNull())
     carry = carry + [p]
@@ -167,9 +173,12 @@ def flatten(
 
     arr = spec.array_name
     if arr is not None:
-        elements = f"coalesce({parse_array_sql(f'`{p}`[{sql_string(arr)}]')}, array(CAST(NULL AS STRING)))"
+        text, element = f"`{p}`[{sql_string(arr)}]", "`_el`"
+        if any(i.kind == "array" and i.key == RAW_ELEMENT for i in spec.items):
+            text, element = array_text_sql(text), f"replace(`_el`, '{QUOTED}', '')"
+        elements = f"coalesce({parse_array_sql(text)}, array(CAST(NULL AS STRING)))"
         staged = staged.select(*carry, F.explode(F.expr(elements)).alias("_el"))
-        staged = once(staged, carry + ["_el"], F.expr(parse_object_sql("`_el`", raw=False)), "_el_obj")
+        staged = once(staged, carry + ["_el"], F.expr(parse_object_sql(element, raw=False)), "_el_obj")
 
     # The output columns as SQL expressions: one call builds the whole projection.
     outputs = []
@@ -183,7 +192,7 @@ def flatten(
             inner = member_text_sql(parent, item.key, ABSENT, null_as_absent)
             value = f"CASE WHEN {parent} IS NULL THEN {sql_string(NO_PARENT)} ELSE {inner} END"
         elif item.key == RAW_ELEMENT:
-            value = f"coalesce(`_el`, {sql_string(NO_PARENT)})"
+            value = f"coalesce({element_text_sql('`_el`')}, {sql_string(NO_PARENT)})"
         else:
             inner = member_text_sql("`_el_obj`", item.key, ABSENT, null_as_absent)
             value = f"CASE WHEN `_el_obj` IS NULL THEN {sql_string(NO_PARENT)} ELSE {inner} END"
@@ -202,7 +211,8 @@ def flatten_top_level(
     Rows whose payload is not a JSON object are dropped.
     """
     keep = list(keep or [])
-    staged = once(df, keep, F.expr(parse_object_sql(sql_name(payload))), "_obj").where(F.col("_obj").isNotNull())
+    staged = once(df, keep, F.expr(marked_sql(sql_name(payload))), "_marked")
+    staged = once(staged, keep, F.expr(parse_object_sql("`_marked`")), "_obj").where(F.col("_obj").isNotNull())
     outputs = [f"{member_text_sql('`_obj`', k, NO_PARENT)} AS {sql_name(k)}" for k in keys]
     return staged.selectExpr(*[sql_name(k) for k in keep], *outputs)
 

@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.json import parse_object
+from logweave.functions.json import marked_sql, parse_object, sql_string, unmarked_sql
 from logweave.functions.text import contains_all, contains_any, contains_none
 from logweave.operators.flatten import EVENT_SPEC, FieldSpec, flatten, flatten_top_level
 from logweave.operators.staging import once
@@ -106,9 +106,11 @@ def select_payloads(
         df = df.select(*group, "line").distinct()
     if not profile.enveloped:
         return df.select(*group, F.col("line").alias("payload"))
-    env = once(df, group, parse_object("`line`"), "_env")
-    payload = env["_env"]["message"]
-    extra = [F.col("_env")[k].alias(k) for k in profile.envelope_fields]
+    # Only an upload that stands in the envelope as an object, not as text, needs its numbers marked.
+    line = once(df, group, F.expr(f"""CASE WHEN contains(line, '"message":"') THEN line ELSE {marked_sql("line")} END"""), "_line")
+    env = once(line, group, parse_object("`_line`"), "_env")
+    payload = F.expr(unmarked_sql("_env['message']"))
+    extra = [F.expr(unmarked_sql(f"_env[{sql_string(k)}]")).alias(k) for k in profile.envelope_fields]
     out = env.where(payload.isNotNull()).select(*group, payload.alias("payload"), *extra)
     if dedup and profile.dedup == "payload":
         out = out.select(*group, "payload").distinct()

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.functions.text import report_line, row_shape_ok
 from logweave.operators import access, metrics, quality
@@ -107,6 +108,18 @@ def run_access_etl(spark: SparkSession, args: AccessEtlArgs) -> DataFrame:
     return rows
 
 
+def read_access_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``run_access_etl`` loads (a folder path or a name), with every column as text.
+
+    A partition folder can't be named by an empty text, so Spark stores an empty
+    domain as its NULL partition. No column is ever NULL otherwise; here it is
+    '' again.
+    """
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in access.ACCESS_COLUMNS])
+    rows = spark.read.schema(schema).parquet(table) if _is_path(table) else spark.table(table)
+    return rows.select(*access.ACCESS_COLUMNS).fillna({"domain": ""})
+
+
 def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
     """Write rejected app log lines, with their reason, to ``path`` partitioned by file_date.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from logweave.functions.cookies import cookie_keys, cookie_values, identity_columns, last_pair_rows
@@ -9,7 +11,7 @@ from logweave.functions.json import parse_object
 from logweave.functions.text import row_shape_ok, space_tokens
 from logweave.functions.timefmt import epoch_ms, minute_key, time_formats
 from logweave.operators.flatten import FieldSpec, default_if_empty, default_if_null, flatten
-from logweave.operators.profiles import flatten_events
+from logweave.operators.profiles import Profile, flatten_events
 
 SPEC = FieldSpec.parse("id,dev.os,log[ev]")
 
@@ -49,6 +51,34 @@ def test_not_json_objects(spark, text):
     assert df.select(parse_object("line").isNotNull()).first()[0] is False
 
 
+def flat_upload(spark, payload, fields):
+    """Rows of one made-up upload, inside its envelope as text and as an object."""
+    found = []
+    for message in (json.dumps(payload), payload):
+        line = '{"message":%s,"host":"h"}' % message
+        rows = flatten_events(spark.createDataFrame([(line,)], "line string"), Profile("any"), FieldSpec.parse(fields))
+        found.append([tuple(r) for r in rows.collect()])
+    assert found[0] == found[1]
+    return found[0]
+
+
+def test_numbers_keep_their_text_and_strings_their_type(spark):
+    assert flat_upload(spark, '{"a":1.50,"b":1e3,"c":-0.0,"d":"x:1.50,","e":{"f":[2.10,"1.0"]},"n":12}', "a,b,c,d,e,n") == [
+        ("1.50", "1e3", "-0.0", "x:1.50,", '{"f":[2.10,"1.0"]}', "12")
+    ]
+    # Strings that hold JSON text are no parents and no arrays.
+    assert flat_upload(spark, '{"device":"{\\"os\\":1}","event_log":"[{\\"seq\\":1}]"}', "device,device.os,event_log[seq]") == [('{"os":1}', "", "")]
+    assert flat_upload(spark, '{"l":[{"k":1.50,"s":"[1.50]"},"abc","{\\"k\\":2}",2.50,null,7]}', "l[orig_info],l[k],l[s]") == [
+        ('{"k":1.50,"s":"[1.50]"}', "1.50", "[1.50]"), ('"abc"', "", ""), ('"{\\"k\\":2}"', "", ""), ("2.50", "", ""), ("", "", ""), ("7", "", ""),
+    ]
+
+
+@pytest.mark.parametrize("rest", [",null] junk", ',{"":"1"}] junk', '{"b":2}', " x", "]"])
+def test_text_behind_an_object_makes_it_none(spark, rest):
+    lines = spark.createDataFrame([('{"message":"{}","host":"h"}' + rest,)], "line string")
+    assert lines.select(parse_object("line").isNull()).first()[0]
+
+
 def test_json_objects_with_white_space(spark):
     df = spark.createDataFrame([(' {"a":1} \n',), ("{}",)], "line string")
     assert [r[0] for r in df.select(parse_object("line").isNotNull()).collect()] == [True, True]

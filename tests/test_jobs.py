@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -12,6 +13,7 @@ from logweave.plans import events
 from logweave.plans.jobs import (
     AccessEtlArgs,
     EventEtlArgs,
+    read_access_table,
     report_path,
     run_access_etl,
     run_event_etl,
@@ -21,6 +23,17 @@ from logweave.sources.tables import read_table
 from tests.conftest import rows_of_spark
 
 
+def test_access_table_keeps_an_empty_domain(spark, scratch_dir):
+    """One made-up nginx line whose domain is the empty text between two spaces."""
+    message = '1.2.3.4 - - [05/Mar/2026:10:00:00 +0800]  "up" "GET /a HTTP/1.1" 200 - 5 0.1 "0.1" "-" "agent" "-" "uid=7"'
+    source, table = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "access")
+    line = json.dumps({"message": message, "type": "nginx", "host": "web"})
+    spark.createDataFrame([(line,)], "value string").write.text(source)
+    rows = run_access_etl(spark, AccessEtlArgs(source, table, "access_etl", "2026-03-05"))
+    assert [r.domain for r in rows.collect()] == [""]
+    assert rows_of_spark(read_access_table(spark, table)) == rows_of_spark(rows)
+
+
 def test_upload_load_takes_the_callers_fields(spark, sf001, scratch_dir):
     day = _days(spark, sf001, "app_log_lines")[0]
     source = _write_day(spark, sf001, "app_log_lines", day, scratch_dir)

@@ -150,7 +150,7 @@ def brute_flatten(doc: dict) -> list[tuple[str, ...]]:
     rows = []
     for el in log:
         ev = _member(el, "ev") if isinstance(el, dict) else ""
-        raw = "" if el is None else (_text(el) if not isinstance(el, (dict, list)) else _json(el))
+        raw = "" if el is None else _json(el)  # its own JSON text, quotes included
         rows.append((top, os_, c, ev, raw))
     return rows
 
