@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Characters permuted together; a number of that length fits the digests that mix it.
+PIECE = 64
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 # Personal values by kind; the kinds' names are the group names. The first that fits a place wins.
@@ -36,6 +38,11 @@ VALUES = re.compile(
     re.ASCII,
 )
 
+# The same values, but what can't be part of one is passed over word by word. In
+# very long words, the other pattern would look for a mail address from each letter on.
+VALUES_IN_LONG_WORDS = re.compile(VALUES.pattern + r"|[A-Za-z0-9][\w.-]*", re.ASCII)
+LONG_WORD = 1000
+
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """Where a keyed permutation of the numbers below ``size`` takes ``value``.
@@ -57,6 +64,16 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
             return value
 
 
+def permute_long(text: str, key: bytes, kind: str) -> str:
+    """``permute_characters`` piece by piece; what stands before a piece is part of its key."""
+    pieces = []
+    for start in range(0, len(text), PIECE):
+        piece = text[start : start + PIECE]
+        pieces.append(permute_characters(piece, key, kind))
+        key = blake2b(piece.encode(), key=key).digest()
+    return "".join(pieces)
+
+
 def permute_characters(text: str, key: bytes, kind: str, lowest: int = 0) -> str:
     """``text`` with its ASCII letters and digits permuted together.
 
@@ -89,7 +106,7 @@ def check_digit(payload: str) -> int:
 def _email(value: str, key: bytes) -> str:
     name, dot, top = value.rpartition(".")
     # Mail addresses are equal in either case.
-    return permute_characters(name.lower(), key, "email") + dot + top
+    return permute_long(name.lower(), key, "email") + dot + top
 
 
 def _card(value: str, key: bytes) -> str | None:
@@ -150,8 +167,9 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[dict]]:
     """``text`` with its personal values replaced, and the kind and place of each in the new text."""
     out, found, end, size = [], [], 0, 0
-    for m in VALUES.finditer(text):
-        new = pseudonym(m.lastgroup, m[0], key)
+    long = max(map(len, text.split()), default=0) > LONG_WORD
+    for m in (VALUES_IN_LONG_WORDS if long else VALUES).finditer(text):
+        new = pseudonym(m.lastgroup, m[0], key) if m.lastgroup else None
         if new is None:
             continue
         out += [text[end : m.start()], new]

@@ -6,6 +6,7 @@ All personal values here are made up for the tests.
 from __future__ import annotations
 
 import re
+import time
 from datetime import date
 
 from hypothesis import given, settings
@@ -53,3 +54,21 @@ def test_linked_across_documents(spark):
     assert len(names) == 1 and "ann@example.org" not in names
     assert rows[2].text is None and rows[3].text == "" and rows[2].personal == rows[3].personal == []
     assert pseudonymise_documents(docs.limit(0), KEY).count() == 0
+
+
+def test_long_addresses_and_long_words():
+    """Made-up addresses and runs of letters far beyond any real one."""
+    long = "a" * 1000 + "@example.com"
+    new, found = pseudonymise(f"mail {long} or {long.upper()}.", KEY)
+    _, one, _, other = new.split(" ")
+    assert len(found) == 2 and one != long and one.lower() == other[:-1].lower() and len(one) == len(long)
+    changed, _ = pseudonymise("b" + long[1:], KEY)
+    assert changed[64:900] != one[64:900]
+    start = time.monotonic()
+    text = "x" * 1_000_000 + " -me@example.com 2024-01-02 " + "a.b-c" * 100_000 + "+2024-01-02"
+    new, found = pseudonymise(text, KEY)
+    assert [f["kind"] for f in found] == ["email", "date", "date"] and time.monotonic() - start < 5
+    # Both patterns find the same values.
+    for text in ("-a@b.co _c@d.ef,1.2.3.4 x1.2.3.4 a%b@c.de 4111 1111 1111 1111;+49 30 1234 5678", "a+2024-01-02 2024-01-02b"):
+        padded = pseudonymise(text + " " + "x" * 2000, KEY)
+        assert (padded[0][: -2001], padded[1]) == pseudonymise(text, KEY)
