@@ -64,8 +64,9 @@ def resent_payloads(lines: DataFrame) -> DataFrame:
     ``hosts`` distinct non-null hosts among them.
     """
     env = once(lines, ["line"], parse_object("`line`"), "_env")
+    # A digest of 256 bits stands for the line, which holds the message once more.
     msgs = env.select(
-        "line", F.col("_env")["message"].alias("message"), F.col("_env")["host"].alias("host")
+        F.unhex(F.sha2("line", 256)).alias("line"), F.col("_env")["message"].alias("message"), F.col("_env")["host"].alias("host")
     ).where(F.col("message").isNotNull())
     # The host is part of the line text, so one row per (message, line) keeps it.
     per_line = msgs.groupBy("message", "line").agg(

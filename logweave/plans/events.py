@@ -8,7 +8,7 @@ The whole table is one run unless a function says it runs per ``file_date``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -360,14 +360,14 @@ def event_version_adoption(spark: SparkSession, root: str) -> DataFrame:
     """Distinct devices per load date and app version, and their share of the day's devices.
 
     Tracks how fast a release spreads. A device on two versions in one day
-    counts for both, so shares may sum above 1. The day totals are one row
-    per date and join without moving the per-version rows.
+    counts for both, so shares may sum above 1. Versions and
+    whole days are counted in one pass over the rows.
     """
     rows = event_etl_daily(spark, root).select("dt", "app_version", "device_id")
-    per_version = rows.groupBy("dt", "app_version").agg(F.count_distinct("device_id").alias("devices"))
-    per_day = rows.groupBy("dt").agg(F.count_distinct("device_id").alias("day_devices"))
-    joined = per_version.join(per_day, "dt")
-    return joined.select(
+    counted = rows.rollup("dt", "app_version").agg(F.count_distinct("device_id").alias("devices"), F.grouping_id().alias("level"))
+    whole_day = F.max(F.when(F.col("level") == 1, F.col("devices"))).over(Window.partitionBy("dt"))
+    counted = counted.where("level < 3").withColumn("day_devices", whole_day).where("level = 0")
+    return counted.select(
         "dt", "app_version", "devices", "day_devices", F.round(F.col("devices") / F.col("day_devices"), 6).alias("share")
     )
 

@@ -85,6 +85,7 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
         T.StructField("event_id", T.StringType()),
+        T.StructField("clock_wrong", T.BooleanType()),
         T.StructField("events", T.LongType()),
     ]
 )
@@ -319,7 +320,8 @@ def start_minute_window_watermark(
     records: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", available_now: bool = False
 ) -> StreamingQuery:
     """Append closed one-minute windows of event counts; the watermark bounds state."""
-    return start_append(sev.windowed_counts(sev.stream_rows(records), delay), out, checkpoint, None, available_now)
+    rows = sev.stream_rows(records, keep=["timestamp"])
+    return start_append(sev.windowed_counts(rows, delay), out, checkpoint, None, available_now)
 
 
 def stream_minute_window_watermark(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
@@ -420,10 +422,13 @@ def start_event_metrics(
     fallback_minute: str = DEFAULT_FALLBACK_MINUTE,
     profile: str = "manual",
     available_now: bool = False,
+    spec: FieldSpec = STREAM_SPEC,
 ) -> StreamingQuery:
     """The continuous event-metrics job, one ``foreachBatch`` per micro-batch:
 
-    * flatten the batch with ``profile``, de-duplicating within the batch;
+    * flatten the batch with ``profile`` and the field list ``spec``, which must
+      give the columns of ``STREAM_SPEC``, de-duplicating within the batch; a row
+      needs a visible character in the first and last column of the list;
     * write its minute counts and PV/UV under ``out/minutes`` and ``out/pv_uv``;
     * add its minute counts to the running totals under ``out/totals``, kept
       per day of the minute;
@@ -434,13 +439,16 @@ def start_event_metrics(
     day, so a replay writes the same totals and nothing is counted twice, and
     a batch rewrites only the days it touches.
     """
+    lacking = [name for name in STREAM_SPEC.names if name not in spec.names]
+    if lacking:
+        raise ValueError(f"the field list {spec} lacks {lacking}")
     totals_written: dict[str, list[int]] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            rows = sev.stream_rows(batch, profile=profile, dedup=True).persist()
+            rows = sev.stream_rows(batch, spec, profile, dedup=True).persist()
             minutes = metrics.minute_counts(rows, fallback_minute).persist()
             minutes.write.mode("overwrite").parquet(f"{out}/minutes/batch_id={batch_id}")
             metrics.pv_uv(rows, ["event_id"]).write.mode("overwrite").parquet(f"{out}/pv_uv/batch_id={batch_id}")

@@ -89,23 +89,27 @@ def enriched_rows(rows: DataFrame, dim: DataFrame) -> DataFrame:
     return enrich_events(rows, dim, labels)
 
 
-def windowed_counts(rows: DataFrame, delay: str = "10 minutes", width: str = "1 minute") -> DataFrame:
+def windowed_counts(rows: DataFrame, delay: str = "10 minutes", width: str = "1 minute", ahead: str = "1 hour") -> DataFrame:
     """Events per one-minute event-time window and event id, closed by a watermark.
 
-    Rows without a valid event time carry no event time and are left out.
-    Rows older than the watermark (newest event time less ``delay``) are
-    dropped, and windows behind it are emitted once and leave the state.
+    ``rows`` have the ``timestamp`` at which their record arrived. No event can be
+    later than that: where a device's clock is ahead by more than ``ahead``, the
+    event counts in the minute of its arrival, apart from others as
+    ``clock_wrong``. So a wrong clock can't move the watermark and close the
+    windows of other devices. Rows without a valid event time are left out, and so
+    are those older than the watermark (newest event time less ``delay``).
+    Windows behind it are emitted once and leave the state.
     """
-    timed = once(rows, ["event_id"], epoch_ms_to_timestamp("event_time"), "event_ts").where(
-        F.col("event_ts").isNotNull()
-    )
+    timed = once(rows, ["event_id", "timestamp"], epoch_ms_to_timestamp("event_time"), "own").where(F.col("own").isNotNull())
+    wrong = F.col("own") > F.col("timestamp") + F.expr(f"INTERVAL {ahead}")
+    timed = timed.select("event_id", wrong.alias("clock_wrong"), F.when(wrong, F.col("timestamp")).otherwise(F.col("own")).alias("event_ts"))
     counts = (
         timed.withWatermark("event_ts", delay)
-        .groupBy(F.window("event_ts", width).alias("w"), "event_id")
+        .groupBy(F.window("event_ts", width).alias("w"), "event_id", "clock_wrong")
         .agg(F.count(F.lit(1)).alias("events"))
     )
     return counts.select(
-        F.col("w")["start"].alias("window_start"), F.col("w")["end"].alias("window_end"), "event_id", "events"
+        F.col("w")["start"].alias("window_start"), F.col("w")["end"].alias("window_end"), "event_id", "clock_wrong", "events"
     )
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweave.operators.offsets import newest_saved
+
 # Columns of a topic record, as the Kafka source gives them.
 TOPIC_SCHEMA = T.StructType(
     [
@@ -114,6 +116,31 @@ def starting_offsets_json(starts: DataFrame) -> str:
     return json.dumps(out, sort_keys=True)
 
 
+def saved_offsets_json(ledger: DataFrame, partitions: dict[str, int]) -> str:
+    """Kafka ``startingOffsets`` that go on where the newest batch in ``ledger`` began.
+
+    ``partitions`` is the number of partitions of each topic. Those that the ledger
+    lacks start at their earliest record; with an empty ledger all start at the end.
+    """
+    rows = newest_saved(ledger).where(F.col("topic").isin(list(partitions))).collect()
+    saved = {(r["topic"], r["partition"]): r["saved_from"] for r in rows}
+    if not saved:
+        return "latest"
+    # -2 is Kafka's word for the earliest offset.
+    return json.dumps({topic: {str(p): saved.get((topic, p), -2) for p in range(n)} for topic, n in partitions.items()}, sort_keys=True)
+
+
+def resumed_topic_stream(spark: SparkSession, bootstrap_servers: str, partitions: dict[str, int], ledger: DataFrame, **options) -> DataFrame:
+    """The Kafka topics in ``partitions`` from where the offset ledger says.
+
+    That holds for the first start of a stream. When it starts again, its
+    checkpoint is newer than the ledger and Spark goes on from there. ``options``
+    are those of ``topic_stream``.
+    """
+    starts = saved_offsets_json(ledger, partitions)
+    return topic_stream(spark, bootstrap_servers=bootstrap_servers, topics=list(partitions), starting_offsets=starts, **options)
+
+
 def text_folder_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

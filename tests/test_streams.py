@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from logweave.functions import timefmt
 from logweave.operators import metrics
+from logweave.operators.flatten import FieldSpec
 from logweave.plans import streams, streams_sql, topic
 from logweave.sources.tables import read_table
 from logweave.streaming import events as sev
-from logweave.streaming.sinks import read_latest_snapshot, run_available
-from logweave.streaming.sources import received_lines, topic_stream
+from logweave.streaming.sinks import read_batches, read_latest_snapshot, run_available
+from logweave.streaming.sources import received_lines, saved_offsets_json, topic_stream
 from tests.conftest import assert_same_rows, rows_of_spark
 
 CASES = [
@@ -41,6 +43,68 @@ def test_uv_approx_within_five_percent(spark, sf01):
         assert abs(approx[k][1] - uv) <= 0.05 * uv
 
 
+def made_up_records(spark, path, batches):
+    """Writes one file of made-up uploads per batch; each event is (event id, minutes after noon, arrival likewise)."""
+    noon = 1_772_366_400_000
+    for batch in batches:
+        rows = []
+        for i, (event, minute, arrived) in enumerate(batch):
+            upload = {"device_id": "d", "app_version": "1", "event_log": [{"event_id": event, "event_time": str(noon + minute * 60_000)}]}
+            rows.append(("t", 0, i, noon + arrived * 60_000, json.dumps({"message": json.dumps(upload), "host": "h"})))
+        df = spark.createDataFrame(rows, "topic string, partition int, offset long, ms long, value string")
+        df = df.select("topic", "partition", "offset", F.timestamp_millis("ms").alias("timestamp"), F.encode("value", "UTF-8").alias("value"))
+        df.coalesce(1).write.mode("append").parquet(path)
+        yield
+
+
+def test_a_wrong_clock_closes_no_window_of_others(spark, scratch_dir):
+    feed, out, checkpoint = (os.path.join(scratch_dir, name) for name in ("feed", "out", "checkpoint"))
+    far = 74 * 365 * 24 * 60  # minutes to the year 2100
+    batches = [[("a", 0, 1), ("a", far, 2), ("b", 1, 2)], [("a", 3, 4), ("b", 3, 4), ("a", 3, 5)], [("z", 60, 60)], [("z", 61, 61)]]
+    for _ in made_up_records(spark, feed, batches):
+        run_available(streams.start_minute_window_watermark(topic_stream(spark, feed), out, checkpoint, available_now=True))
+    rows = spark.read.schema(streams.WINDOW_SCHEMA).parquet(out).selectExpr("minute(window_start)", "event_id", "clock_wrong", "events")
+    assert {tuple(r) for r in rows.where("event_id <> 'z'").collect()} == {
+        (0, "a", False, 1), (2, "a", True, 1), (1, "b", False, 1), (3, "a", False, 2), (3, "b", False, 1)
+    }
+
+
+def test_each_batch_on_its_own(spark, scratch_dir):
+    """An upload that is sent again counts once in its batch, and once more in the next one."""
+    feed = os.path.join(scratch_dir, "feed")
+    batches = [[("a", 0, 1), ("a", 0, 2), ("b", 1, 2)], [("a", 0, 3), ("a", 0, 4), ("a", 2, 4)]]
+    jobs = {"rows": streams.start_flatten_events, "metrics": streams.start_batch_metrics}
+    for _ in made_up_records(spark, feed, batches):
+        for name, start in jobs.items():
+            run_available(start(topic_stream(spark, feed), f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-checkpoint", available_now=True))
+    found = lambda folder, schema, *columns: {tuple(r) for r in read_batches(spark, f"{scratch_dir}/{folder}", schema).select("batch_id", *columns).collect()}
+    assert found("rows", streams.ROWS_SCHEMA, "event_id", "device_id", "app_version", "event_time") == {
+        (i, event, "d", "1", str(1_772_366_400_000 + minute * 60_000)) for i, batch in enumerate(batches) for event, minute, _ in batch
+    }
+    assert read_batches(spark, f"{scratch_dir}/rows", streams.ROWS_SCHEMA).count() == 4
+    assert found("metrics/minutes", streams.MINUTE_SCHEMA, "event_id", "minute", "events") == {
+        (0, "a", "2026-03-01 12:00", 1), (0, "b", "2026-03-01 12:01", 1), (1, "a", "2026-03-01 12:00", 1), (1, "a", "2026-03-01 12:02", 1)
+    }
+    assert found("metrics/pv_uv", streams.PV_UV_SCHEMA, "event_id", "pv", "uv") == {(0, "a", 1, 1), (0, "b", 1, 1), (1, "a", 2, 1)}
+
+
+def test_offsets_saved_in_the_ledger_start_a_stream(spark):
+    rows = [(1, "t", 0, 5, 9), (2, "t", 0, 9, 12), (2, "t", 0, 9, 12), (1, "t", 2, 3, 4), (7, "other", 0, 1, 2)]
+    ledger = spark.createDataFrame(rows, "batch_id long, topic string, partition int, from_offset long, until_offset long")
+    assert json.loads(saved_offsets_json(ledger, {"t": 3, "u": 1})) == {"t": {"0": 9, "1": -2, "2": 3}, "u": {"0": -2}}
+    assert saved_offsets_json(ledger.where("false"), {"t": 3}) == "latest"
+
+
+def test_metrics_take_a_field_list(spark, odd, scratch_dir):
+    records = streams._records(spark, odd)
+    with pytest.raises(ValueError, match="lacks .'app_version'"):
+        streams.start_event_metrics(records, scratch_dir, scratch_dir, spec=FieldSpec.parse("event_log[event_id],device_id,event_log[event_time]"))
+    spec = FieldSpec.parse("event_log[event_id],channel,device_id,app_version,event_log[event_time]")
+    out = os.path.join(scratch_dir, "out")
+    run_available(streams.start_event_metrics(records, out, os.path.join(scratch_dir, "checkpoint"), available_now=True, spec=spec))
+    assert rows_of_spark(streams.running_totals(spark, out)) == rows_of_spark(streams.stream_event_metrics(spark, odd))
+
+
 def test_word_totals_of_each_date_survive_restarts(spark, scratch_dir):
     """Lines of made-up dates arrive file by file; one date comes in two files, one has no words."""
     files = [("2026-01-01 23:59:59", ["a b a", ""]), ("2026-01-02 00:00:00", ["b  É"]), ("2026-01-02 09:00:00", ["a"]), ("2026-01-04 01:00:00", ["  "])]
