@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.stored import stored
+from logweave.llm.stored import stored, stored_by
 from logweave.llm.text import ascii_lower, bind, words
 from logweave.operators.graph import components
 
@@ -27,6 +27,8 @@ from logweave.operators.graph import components
 COUNTERS = 1 << 18
 # The order is cut into this many ranges of hashes.
 FRAGMENT_BITS = 3
+# From this size on, sets are also kept with hashes of 64 bits.
+LONG_SET = 10_000
 
 
 def ngram_set(text: Column, n: int) -> Column:
@@ -45,10 +47,9 @@ def frequent_counters(sets: DataFrame) -> np.ndarray:
 
     Each n-gram adds to one of COUNTERS; the counts are summed in Spark.
     """
-    counts = sets.select(F.explode("tokens").alias("token")).groupBy((F.pmod("token", F.lit(COUNTERS))).cast("int").alias("counter")).count()
-    got = counts.toPandas()
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy((F.pmod("token", F.lit(COUNTERS))).cast("int").alias("counter")).count().toArrow()
     table = np.zeros(COUNTERS, dtype=np.int64)
-    table[got["counter"].to_numpy(dtype=np.int64)] = got["count"].to_numpy(dtype=np.int64)
+    table[counts["counter"].to_numpy()] = counts["count"].to_numpy()
     usual = np.median(table)
     return table > usual + 6 * np.sqrt(usual) + 10
 
@@ -86,42 +87,51 @@ class NearCopies:
         return (self.of * F.least(a, b) >= self.similar * F.greatest(a, b)) & self.linked(a, b, most)
 
     def overlaps(self, pairs: DataFrame, sets: DataFrame, fragments: range) -> DataFrame:
-        """What each pair shares in ``fragments``, and the size of both parts; only these parts of the sets are moved."""
+        """What each pair shares in ``fragments``, counted one by one and summed, and the size of both parts.
+
+        The parts of the first set go to where the second one is stored.
+        """
         of_fragment = lambda f: F.filter("tokens", lambda t: F.shiftright(t, 32 - FRAGMENT_BITS) == f)
         parts = F.array(*[of_fragment(f) for f in fragments])
-
-        def cut(x: str) -> DataFrame:
-            moved = sets.select(F.col("row").alias(x), F.col("n").alias(f"n_{x}"), parts.alias("parts"))
-            return pairs.select("a", "b").join(moved, x).select("a", "b", f"n_{x}", F.posexplode("parts").alias("fragment", f"part_{x}"))
-
-        both = cut("a").join(cut("b"), ["a", "b", "fragment"])
-        sizes = F.size("part_a").alias("size_a"), F.size("part_b").alias("size_b")
-        both = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("shared"), *sizes)
-        return both.groupBy("a", "b", "n_a", "n_b").agg(*[F.sum(c).alias(c) for c in ("shared", "size_a", "size_b")])
-
-    def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        side = lambda x: sets.select(F.col("row").alias(x), F.col("n").alias(f"n_{x}"), parts.alias(f"parts_{x}"))
+        both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+        total = lambda sizes: F.aggregate(sizes, F.lit(0), lambda x, y: x + y)
+        shared = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
+        sizes = [total(F.transform(f"parts_{x}", F.size)).alias(f"size_{x}") for x in "ab"]
+        return both.select("a", "b", "n_a", "n_b", total(shared).alias("shared"), *sizes)
+
+    def verify(self, pairs: DataFrame, sets: DataFrame, long: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) that link: overlaps are counted by fragment and summed per pair.
 
-        Pairs that share too little of the first fragment can't link, whatever
-        the others hold, so the rest is counted for the others alone.
+        Pairs that share too little of the first fragments can't link, whatever
+        the others hold, so the rest is counted for the others alone. Where both
+        sets are ``long``, equal hashes of 32 bits can hide a link, so all pairs
+        that come close are counted again in 64 bits.
         """
         pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         side = 1 << (FRAGMENT_BITS - 1)
         n_a, n_b, shared = F.col("n_a"), F.col("n_b"), F.col("shared")
+        both_long = F.least(n_a, n_b) >= LONG_SET
+        # Four times as many as are expected to meet by chance.
+        hidden = F.when(both_long, 8 + F.pow(F.greatest(n_a, n_b), F.lit(2)) / (1 << 31)).otherwise(0)
         begun = self.overlaps(pairs, sets, range(-side, 1 - side))
         most = shared + F.least(n_a - F.col("size_a"), n_b - F.col("size_b"))
-        begun = stored(begun.where(self.linked(n_a, n_b, most)))
-        summed = begun.unionByName(self.overlaps(begun, sets, range(1 - side, side)))
-        summed = summed.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-        return stored(summed.where(self.linked(n_a, n_b, shared)).select("a", "b"))
-
-    def links(self, sets: DataFrame, single: DataFrame) -> DataFrame:
+        begun = stored(begun.where(self.linked(n_a, n_b, most + hidden)))
+        rest = self.overlaps(begun, sets, range(1 - side, side)).select("a", "b", F.col("shared").alias("more"))
+        summed = begun.join(rest, ["a", "b"]).withColumn("shared", shared + F.col("more"))
+        close = stored(summed.where(self.linked(n_a, n_b, shared + hidden)).select("a", "b", "n_a", "n_b", "shared", both_long.alias("long")))
+        full = lambda x: long.select(F.col("row").alias(x), F.col("full").alias(f"full_{x}"))
+        again = close.where("long").select("a", "b", "n_a", "n_b").join(full("a"), "a").join(full("b"), "b")
+        again = again.where(self.linked(n_a, n_b, F.size(F.array_intersect("full_a", "full_b"))))
+        return stored(close.where(~F.col("long") & self.linked(n_a, n_b, shared)).select("a", "b").unionByName(again.select("a", "b")))
+
+    def links(self, sets: DataFrame, single: DataFrame, long: DataFrame) -> DataFrame:
         """Links (``a``, ``b``) that hold together every group among the sets named in ``single``."""
         index = stored(self.first_tokens(sets, frequent_counters(sets), single))
         lists = index.groupBy("token").agg(F.min("x").alias("y"), F.count("*").alias("sets"))
         index = stored(index.join(stored(lists.where("sets > 1").drop("sets")), "token"))
         central = index.where(F.col("x.row") != F.col("y.row")).where(self.may_link("x", "y"))
-        links = self.verify(central.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")), sets)
+        links = self.verify(central.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")), sets, long)
 
         group = stored(components(links).select(F.col("node").alias("row"), "component"))
         placed = index.select("token", "x", F.col("x.row").alias("row")).join(group, "row", "left")
@@ -130,7 +140,7 @@ class NearCopies:
         main = main.agg(F.max_by("own", F.struct("count", "own")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
         strays = placed.join(main, "token").where("own <> main").select("token", F.col("x").alias("y"), F.col("own").alias("other"))
         apart = placed.join(strays, "token").where("own <> other").where(self.may_link("x", "y"))
-        return links.unionByName(self.verify(apart.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")), sets))
+        return links.unionByName(self.verify(apart.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")), sets, long))
 
 
 def group_near_copies(
@@ -144,23 +154,25 @@ def group_near_copies(
     and link with nothing, and so do rows with a NULL key. Rows that share a key
     are one document, with one of their texts.
 
-    Overlaps are counted on 32-bit hashes, so about one pair in a million is
-    judged by an overlap that is one too high or too low; sizes are exact.
+    Overlaps of sets below LONG_SET are counted on 32-bit hashes, so for a few
+    pairs the overlap is one too high or too low; sizes are exact.
     """
     whole = docs.select(F.col(key).alias("id"), F.explode(F.array(F.sort_array(ngram_set(F.col(text), ngram)))).alias("full"))
-    sets = stored(
+    sets = stored_by(
         whole.select(
             "id",
             F.monotonically_increasing_id().alias("row"),
             F.size("full").alias("n"),
             F.struct(F.xxhash64("full").alias("a"), F.xxhash64(F.lit(1), "full").alias("b")).alias("whole"),
             F.array_distinct(F.transform("full", lambda x: F.shiftright(x, 32).cast("int"))).alias("tokens"),
-        )
+            F.when(F.size("full") >= LONG_SET, F.col("full")).alias("full"),
+        ),
+        "row",
     )
     # One row stands for all equal sets, and one for each key.
     equal = stored(sets.where("id is not null and n > 0").groupBy("n", "whole").agg(F.min(F.struct("id", "row")).alias("first")))
     single = stored(equal.groupBy("first.id").agg(F.min("first.row").alias("row")))
-    group = components(NearCopies(similar, of).links(sets, single)).select(F.col("node").alias("row"), "component")
+    group = components(NearCopies(similar, of).links(sets, single, sets.where("full IS NOT NULL"))).select(F.col("node").alias("row"), "component")
     group = stored(group.join(single, "row"))
     group = group.join(group.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("id", "component_id")
     equal = equal.select("n", "whole", F.col("first.id").alias("id")).join(group, "id", "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 from logweave.session import work_path
@@ -16,3 +18,17 @@ def stored(df: DataFrame) -> DataFrame:
     path = work_path(df.sparkSession, "stored", unique=True)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` stored in buckets of ``key``: joins on it move the other side only.
+
+    It is moved once, when it is written. The table is known to the session's
+    catalog under a name of its own.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"logweave_stored_{uuid4().hex}"
+    path = work_path(spark, "stored", name)
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("compression", "zstd").option("path", path).saveAsTable(name)
+    return spark.table(name)

@@ -52,3 +52,12 @@ def test_odd_tables(spark):
     rows = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "a b c"), (10, "x " * 90_000)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in group_near_copies(rows).collect())
     assert got == [(0, 0), (4, 4), (4, 4), (9, 4), (10, 10)]
+
+
+def test_links_between_very_long_texts(spark):
+    """Three made-up texts of 190,000 words; the second has exactly 90 % in common with the first, the third one word less."""
+    shared, own = 180_000, 10_000
+    words = [f"w{i}" for i in range(shared)]
+    texts = [" ".join(words + [f"{name}{i}" for i in range(own)]) for name in "ab"] + [" ".join(words[:-1] + [f"c{i}" for i in range(own + 1)])]
+    rows = group_near_copies(documents(spark, texts), ngram=1, similar=90, of=100).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in rows] == [(190_000, 1), (190_000, 1), (190_000, 3)]
