@@ -110,6 +110,17 @@ def fit_suffix_tree(texts: DataFrame, depth: int = 2, least: int = 20, divergenc
     return SuffixTree(stored(table), frequent, depth, tokens, -math.log10(room))
 
 
+def most_common(weights: DataFrame, most: int) -> pa.Table:
+    """Up to ``most`` of the most frequent phrases, told by a count that all others stay below."""
+    step = F.floor(F.log2("n") * 16).alias("step")
+    room, lowest = most, None
+    for found, phrases in sorted(weights.groupBy(step).count().collect(), reverse=True):
+        if phrases > room:
+            break
+        room, lowest = room - phrases, found
+    return weights.where(step >= F.lit(lowest)).select("phrase", "weight", "base", "known").toArrow()
+
+
 def score_texts(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs``, with ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each text.
 
@@ -117,16 +128,14 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
     included, and ``base_score`` that by single words alone. A NULL text is an
     empty one, which has its end only.
     """
-    spark = docs.sparkSession
-    common = tree.weights.orderBy(F.desc("n"), "phrase").limit(COMMON).drop("n").toPandas()
-    place = {phrase.encode(): i for i, phrase in enumerate(common["phrase"])}
-    # Behind the common phrases' values stand those of any other, which are added later.
-    values = np.vstack([common[["weight", "base", "known"]].to_numpy(dtype=np.float64), np.zeros(3)])
-    shared = spark.sparkContext.broadcast((place, values, tree.frequent))
+    shared = docs.sparkSession.sparkContext.broadcast((most_common(tree.weights, COMMON), tree.frequent))
     depth = tree.depth
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, values, frequent = shared.value
+        common, frequent = shared.value
+        place = {phrase.encode(): i for i, phrase in enumerate(common["phrase"].to_pylist())}
+        # Behind the common phrases' values stand those of any other, which are added later.
+        values = np.vstack([np.column_stack([common[name] for name in ("weight", "base", "known")]), np.zeros(3)])
         for rows, lot in windows.lots(batches, text_tokens):
             texts = len(rows)
             sums, asked = np.zeros((3, texts)), [[] for _ in range(texts)]
