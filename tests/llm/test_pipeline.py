@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import corpus_pipeline
 from logweave.llm import queries
@@ -23,6 +24,16 @@ def test_result(spark, odd):
     rows = corpus_pipeline.run(spark, odd).collect()
     assert rows and all(len(r.token_ids) == 4 * r.n_tokens for r in rows)
     assert len({r.doc_id for r in rows}) == len(rows)
+    assert [(r.slot, r.place) for r in rows] == sorted((r.slot, r.place) for r in rows)
+
+
+def test_places_survive_several_files(spark, odd):
+    docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).repartition(7)
+    mixed = corpus_pipeline.mix(spark, docs, odd)
+    want = [r.doc_id for r in mixed.collect()]
+    path = os.path.join(tempfile.mkdtemp(prefix="logweave-mix-"), "docs")
+    mixed.repartition(5).write.parquet(path)
+    assert [r.doc_id for r in corpus_pipeline.encode(spark, spark.read.parquet(path), odd).collect()] == want
 
 
 def test_queries_return_every_document(spark, odd):
