@@ -34,14 +34,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of the mix, which their files and rows keep."""
+    """All documents, sorted by their place in the mix."""
     return mixing.mix_sources(docs).orderBy("slot", "place").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's source and packed token ids, in the same order."""
-    return bpe.encode_documents(docs, queries.rank_file()).select(
-        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
+    """Each document's source and packed token ids, with its ``slot`` and ``place`` in the mix, sorted by these.
+
+    Files are read in no certain order, so the mix, which depends on the documents
+    alone, is worked out once more and its places stay with the rows.
+    """
+    mixed = mixing.mix_sources(docs).orderBy("slot", "place")
+    return bpe.encode_documents(mixed, queries.rank_file()).select(
+        "slot", "place", "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
     )
 
 
