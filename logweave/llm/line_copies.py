@@ -5,8 +5,9 @@ equal: the same place in both for a changed word, one place in the longer for a
 missing word. So every line would emit its variants, each without one word, as
 hashed keys, and equal keys meet. Since one edit leaves the first or the last
 half of a line whole, only lines that share a half with another line emit
-variants. Groups of equal keys are reduced to their earliest line, never to
-pairs, and the edit between a line and that earliest one is verified.
+variants, and only of their other half. Groups of equal keys are reduced to
+their earliest line, never to pairs, and the edit between a line and that
+earliest one is verified.
 """
 
 from __future__ import annotations
@@ -14,32 +15,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.spread import spread_join
 from logweave.llm.stored import stored
 from logweave.llm.text import ascii_lower, bind, even_spaces
 from logweave.operators.staging import once
 
-# Shorter lines say too little to call them copies.
+# Of shorter lines only exact copies are repeats: one word of few may be all that they say.
 LEAST_WORDS = 6
 
 
 def normal_lines(text: Column) -> Column:
-    """Lines of a text as they are compared: A to Z lower-cased, white space evened out."""
+    """Lines of a text, A to Z lower-cased, with spaces for other white space."""
     return F.split(even_spaces(ascii_lower(text), keep="\n"), "\n")
 
 
-def line_words(line: Column) -> Column:
-    """The words of a normal line."""
-    return F.array_remove(F.split(line, " "), "")
+def single_spaced(line: Column) -> Column:
+    """The words of a line with one space between them."""
+    return F.when(F.contains(line, F.lit("  ")), F.array_join(F.array_remove(F.split(line, " "), ""), " ")).otherwise(F.trim(line))
 
 
-def halves(word: Column) -> Column:
-    """Hashes of the first and last half; of both halves that a line one word longer or shorter would have."""
-    size = F.size(word)
-    key = lambda side, n, part: F.xxhash64(F.lit(side), n, part)
-    keys = []
+def size_in_words(line: Column) -> Column:
+    """Number of words of a single-spaced line that has any."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+
+
+def some_words(line: Column, n: Column) -> Column:
+    """The first ``n`` words of a single-spaced line, or the last ``-n``."""
+    return F.call_function("substring_index", line, F.lit(" "), n)
+
+
+def halves(line: Column, size: Column) -> list[tuple[Column, Column, Column]]:
+    """Each half of a line as a hash, with the other words and their number.
+
+    Two ways to halve it: as it is, and as a line one word shorter would be.
+    """
+    found = []
     for n in (F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")):
-        keys += [key("first", n, F.slice(word, F.lit(1), n)), key("last", n, F.slice(word, size - n + 1, n))]
-    return F.array_distinct(F.array(*keys))
+        for side, half, rest in (("first", n, n - size), ("last", -n, size - n)):
+            found.append((F.xxhash64(F.lit(side), n, some_words(line, half)), some_words(line, rest), size - n))
+    return found
 
 
 def one_edit(a: Column, b: Column) -> Column:
@@ -57,68 +71,77 @@ def one_edit(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & bind(F.struct(longer.alias("longer"), shorter.alias("shorter")), verify)
 
 
-def variants(word: Column) -> Column:
-    """Keys of a line: each ``key`` with whether the line is ``whole`` there.
+def variants(half: Column) -> Column:
+    """Keys of a line that has ``half.key`` in common with others: each ``key`` with whether the line is ``whole`` there.
 
-    One key per place leaves out the word there, and one cuts the whole line
-    there, as if a word had been left out. Two lines that share a key at a place
-    differ in the word there, or one has a word more.
+    One key per place in ``half.rest``, of ``half.size`` words, leaves out the
+    word there, and one cuts the whole line there, as if a word had been left
+    out. Two lines that share a key at a place differ in the word there, or one
+    has a word more.
     """
 
     def entry(i: Column, after: Column, whole: bool) -> Column:
-        key = F.xxhash64(i, F.slice(word, F.lit(1), i), F.lit(0), F.slice(word, after + 1, F.size(word)))
+        key = F.xxhash64(half["key"], i, some_words(half["rest"], i), some_words(half["rest"], after - half["size"]))
         return F.struct(key.alias("key"), F.lit(whole).alias("whole"))
 
     return F.concat(
-        F.transform(F.sequence(F.lit(0), F.size(word) - 1), lambda i: entry(i, i + 1, False)),
-        F.transform(F.sequence(F.lit(0), F.size(word)), lambda i: entry(i, i, True)),
+        F.transform(F.sequence(F.lit(0), half["size"] - 1), lambda i: entry(i, i + 1, False)),
+        F.transform(F.sequence(F.lit(0), half["size"]), lambda i: entry(i, i, True)),
     )
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
-    """``key`` and ``numbers``: the lines (from 0) of each document that repeat an earlier one.
+def near_repeats(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """``hash`` of each line that is one word apart from a line found earlier.
 
-    Earlier means a smaller key, or a smaller number in the same document. A
-    line counts as repeated whatever becomes of the earlier one. Documents
-    without such lines are left out, and so are rows with a NULL key. Lines of
-    fewer than ``least_words`` words are never repeated.
+    ``lines`` has all places of lines (``doc``, ``number``, ``hash``, ``line``),
+    ``first`` one row per different line with its ``first`` place and ``halves``.
     """
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), normal_lines(F.col(text)).alias("lines"))
-    lines = texts.select("doc", F.posexplode("lines").alias("number", "line"))
-    lines = once(lines, ["doc", "number"], line_words(F.col("line")), "words").where(F.size("words") >= least_words)
-    long = stored(lines.select("doc", "number", F.xxhash64("words").alias("line"), halves(F.col("words")).alias("halves")))
-    # One row per different line, with its first place; copies are reduced in each task.
-    place = F.struct("doc", "number")
-    first = stored(long.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("halves").alias("halves")))
-
-    half = F.explode("halves").alias("half")
-    shared = stored(first.select(half).groupBy("half").count().where("count > 1").select("half"))
-    near = first.select("line", "first", half).join(shared, "half", "left_semi").select("line", "first").distinct()
-    wanted = stored(near.groupBy("first.doc").agg(F.collect_list(F.struct("first.number", "line")).alias("wanted")))
-    words = texts.join(wanted, "doc").select("doc", "lines", F.explode("wanted").alias("x"))
-    words = once(words.select("doc", "x.*", F.get("lines", F.col("x.number")).alias("text")), ["doc", "number", "line"], line_words(F.col("text")), "words")
-    # Rows may share a key: only the text that has the line counts.
-    words = words.where(F.xxhash64("words") == F.col("line")).select("doc", "number", "line", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
-    words = stored(words.dropDuplicates(["line"]))
-
-    keys = words.select(F.struct("doc", "number", "line").alias("place"), F.explode(variants(F.col("words"))).alias("v")).select("place", "v.*")
+    parts = stored(first.select("hash", "first.doc", "first.number", F.explode("first.halves").alias("half")))
+    common = stored(parts.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1"))
+    near = spread_join(parts, common, "half", "lines").groupBy("hash", "doc", "number").agg(F.collect_list("half").alias("shared"))
+    # A merge join at every size: the near lines grow with the collection. Rows may share a key, so the hash counts too.
+    near = lines.join(near.hint("merge"), ["hash", "doc", "number"]).dropDuplicates(["hash"])
+    # Numbered in order of their places, lines are compared by one number.
+    near = stored(near.orderBy("doc", "number").select(F.monotonically_increasing_id().alias("id"), "hash", "line", "shared"))
+
+    cut = [F.struct(key.alias("key"), rest.alias("rest"), n.alias("size")) for key, rest, n in halves(F.col("line"), F.col("size"))]
+    sized = once(near, ["id", "line", "shared"], size_in_words(F.col("line")), "size")
+    half = sized.select("id", "shared", F.explode(F.array_distinct(F.array(*cut))).alias("half")).where(F.array_contains("shared", F.col("half.key")))
+    keys = stored(half.select("id", F.explode(variants(F.col("half"))).alias("v")).select("id", "v.*"))
     earliest = keys.groupBy("key").agg(
-        F.min(F.when(~F.col("whole"), F.col("place"))).alias("cut"), F.min(F.when(F.col("whole"), F.col("place"))).alias("uncut"), F.count("*").alias("lines")
+        F.min(F.when(~F.col("whole"), F.col("id"))).alias("cut"), F.min(F.when(F.col("whole"), F.col("id"))).alias("uncut"), F.count("*").alias("lines")
     )
-    earliest = stored(earliest.where("lines > 1").drop("lines"))
     # A whole line meets lines with a word more; any other meets those too that differ in the word.
     before = F.when(F.col("whole"), F.col("cut")).otherwise(F.least("cut", "uncut"))
-    found = keys.join(earliest, "key").select("place", before.alias("before")).where("before < place")
-    found = found.select(F.col("place.line").alias("line"), F.col("before.line").alias("before")).distinct()
-    verified = (
-        found.join(words.select("line", "words"), "line")
-        .join(words.select(F.col("line").alias("before"), F.col("words").alias("earlier")), "before")
-        .where(one_edit(F.col("words"), F.col("earlier")))
-        .select("line", F.lit(True).alias("near"))
-        .distinct()
+    found = spread_join(keys, stored(earliest.where("lines > 1")), "key", "lines").select("id", before.alias("before")).where("before < id").distinct()
+    found = stored(found.join(near.select("id", "hash", "line"), "id"))
+    earlier = found.groupBy("before").agg(F.count("*").alias("later")).join(near.select(F.col("id").alias("before"), F.col("line").alias("earlier")), "before")
+    checked = spread_join(found, stored(earlier), "before", "later").where(one_edit(F.split("line", " "), F.split("earlier", " ")))
+    return checked.select("hash").distinct()
+
+
+def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
+    """``key`` and ``numbers``: the lines (from 0) of each document that repeat an earlier one.
+
+    Earlier means a smaller key, or a smaller number in the same document. A
+    line counts as repeated whatever becomes of the earlier one. Lines of fewer
+    than ``least_words`` words are repeated by exact copies only, lines without
+    words never. Documents without repeated lines are left out, and so are rows
+    with a NULL key; an empty table gives an empty one.
+    """
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(normal_lines(F.col(text))).alias("number", "raw"))
+    lines = once(texts, ["doc", "number"], single_spaced(F.col("raw")), "line").where("line <> ''")
+    lines = once(lines, ["doc", "number", "line"], size_in_words(F.col("line")), "size")
+    parts = F.array_distinct(F.array(*[half for half, _, _ in halves(F.col("line"), F.col("size"))]))
+    lines = stored(
+        lines.select("doc", "number", F.xxhash64("line").alias("hash"), F.when(F.col("size") >= least_words, F.col("line")).alias("line"), F.when(F.col("size") >= least_words, parts).alias("halves"))
     )
-    known = first.join(verified, "line", "left").where("copies > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    repeated = long.drop("halves").join(known, "line").where(F.col("near") | (place > F.col("first")))
+    # One row per different line, with its first place; copies are reduced in each task.
+    first = stored(lines.groupBy("hash").agg(F.min(F.struct("doc", "number", "halves")).alias("first"), F.count("*").alias("copies")))
+    near = near_repeats(lines.where("line is not null").drop("halves"), first).withColumn("near", F.lit(True))
+    known = first.join(near, "hash", "left").where("copies > 1 or near")
+    known = stored(known.select("hash", F.struct("first.doc", "first.number").alias("first"), "copies", F.coalesce("near", F.lit(False)).alias("near")))
+    repeated = spread_join(lines.select("doc", "number", "hash"), known, "hash", "copies").where(F.col("near") | (F.struct("doc", "number") > F.col("first")))
     return repeated.groupBy(F.col("doc").alias(key)).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
 
@@ -127,15 +150,17 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     See ``repeated_lines`` for what counts. Documents of which no word is left
     are copies and go; those that had no word before stay as they are, and so do
-    rows with a NULL key.
+    rows with a NULL key. Any further columns are kept, whatever their names.
     """
-    found = repeated_lines(docs, text, key, least_words).select(F.col(key).alias("_key"), F.col("numbers").alias("_numbers"))
-    lines = F.split(text, "\n")
+    found = repeated_lines(docs, text, key, least_words).select(F.col(key).alias("of"), "numbers")
 
     def left(line: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), F.col("_numbers"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), F.col("numbers"))
         return F.array_join(F.transform(kept, lambda i: F.get(line, i)), "\n")
 
-    joined = docs.join(found, F.col(key) == F.col("_key"), "left")
-    joined = joined.withColumn(text, F.when(F.col("_numbers").isNull(), F.col(text)).otherwise(bind(lines, left)))
-    return joined.where(F.col("_numbers").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]")).drop("_key", "_numbers")
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(found, F.col("row")[key] == F.col("of"), "left")
+    whole = F.col("row")[text]
+    joined = joined.select("row", "numbers", F.when(F.col("numbers").isNull(), whole).otherwise(bind(F.split(whole, "\n"), left)).alias("left"))
+    joined = joined.where(F.col("numbers").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    return joined.select(*[F.col("left").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
