@@ -1,11 +1,12 @@
 """Exact duplicates of whole texts, found through an extendible-hash index on shared files.
 
-Each different text has one index entry: its hash key, a digest, the document
-that stays and the number of copies. A directory over the keys' leading bits
-doubles as long as a bucket holds too many entries, and overfull buckets split.
-Buckets are written in key order, so a task owns a range of keys and its files.
-Texts of one key are told apart by comparing their bytes: such collisions
-become a chain of entries.
+A text belongs to the bucket that the directory names for the leading bits of
+its hash key. The directory doubles as long as a bucket would hold too many
+keys, and overfull buckets split. Within a bucket, texts of one key form a chain
+and are told apart by comparing their bytes; equal ones become one entry: a
+digest, the document that stays and the number of copies. Buckets are written in
+key order, so a task owns a range of keys and its files, and each document looks
+its text up in its bucket.
 """
 
 from __future__ import annotations
@@ -16,19 +17,18 @@ from pyspark.sql import functions as F
 from logweave.llm.text import ascii_lower, constant_array
 from logweave.session import work_path
 
-# Entries that a bucket may hold before it splits, and how often the directory may double.
+# Keys that a bucket may hold before it splits, and how often the directory may double.
 BUCKET_ENTRIES = 100_000
-MOST_DOUBLINGS = 12
+MOST_DOUBLINGS = 18
 
 
-def directory(entries: dict[int, int], capacity: int = BUCKET_ENTRIES) -> list[int]:
+def directory(entries: dict[int, int], capacity: int = BUCKET_ENTRIES, doublings: int = MOST_DOUBLINGS) -> list[int]:
     """Bucket of every value of the keys' leading bits.
 
-    ``entries`` counts index entries per value of the first MOST_DOUBLINGS
-    bits. A bucket is named by the first value that belongs to it. Starting
+    ``entries`` counts keys per value of the first ``doublings`` bits. A bucket is named by the first value that belongs to it. Starting
     from one bucket, the directory doubles while a bucket is overfull.
     """
-    size = 1 << MOST_DOUBLINGS
+    size = 1 << doublings
     buckets = {0: size}  # first value and number of values
     width = size
     while width > 1 and any(n == width and sum(entries.get(v, 0) for v in range(b, b + n)) > capacity for b, n in buckets.items()):
@@ -39,28 +39,31 @@ def directory(entries: dict[int, int], capacity: int = BUCKET_ENTRIES) -> list[i
     return [b for b, n in sorted(buckets.items()) for _ in range(n)]
 
 
-def _leading(key: Column) -> Column:
-    return F.shiftrightunsigned(key, 64 - MOST_DOUBLINGS).cast("int")
+def _leading(key: Column, doublings: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - doublings).cast("int")
 
 
-def build_index(texts: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Write the index of ``texts`` (columns ``id`` and ``body``) to ``path`` and return it.
+def bucket_of(texts: DataFrame, capacity: int = BUCKET_ENTRIES) -> Column:
+    """The bucket of a ``key``, by a directory that fits the keys of ``texts``."""
+    keys = texts.select("key").distinct().groupBy(_leading(F.col("key"), MOST_DOUBLINGS).alias("leading")).count().checkpoint()
+    # Hashed keys are spread evenly: four values to a full bucket leave room to split the fuller ones.
+    total = keys.agg(F.sum("count")).first()[0] or 0
+    doublings = min(MOST_DOUBLINGS, max(1, (4 * total // capacity).bit_length()))
+    leading = F.shiftright("leading", MOST_DOUBLINGS - doublings)
+    counts = dict(keys.groupBy(leading).agg(F.sum("count")).collect())
+    return F.get(constant_array(directory(counts, capacity, doublings), "int"), _leading(F.col("key"), doublings))
+
+
+def build_index(texts: DataFrame, bucket: Column, path: str) -> DataFrame:
+    """Write the index of ``texts`` (columns ``id``, ``key`` and ``body``) to ``path`` and return it.
 
     Entries: ``bucket``, ``key``, ``digest`` (SHA-256 of the text), ``keep_id``
     (the largest id) and ``group_size``. Spark combines copies of a text within
     each task before anything is shuffled, comparing whole texts.
     """
-    entries = (
-        texts.groupBy(F.xxhash64("body").alias("key"), "body")
-        .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size")
-        .checkpoint()
-    )
-    # At most 2 ** MOST_DOUBLINGS counts.
-    counts = dict(entries.groupBy(_leading(F.col("key"))).count().collect())
-    buckets = constant_array(directory(counts, capacity), "int")
-    placed = entries.withColumn("bucket", F.get(buckets, _leading(F.col("key"))))
-    placed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(path)
+    entries = texts.groupBy(bucket.alias("bucket"), "key", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    entries = entries.select("bucket", "key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size").checkpoint()
+    entries.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(path)
     return texts.sparkSession.read.parquet(path)
 
 
@@ -71,13 +74,15 @@ def find_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", capaci
     empty. Columns: ``key``, ``keep_id`` (largest key among the equals),
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text. Rows
     with a NULL key are compared too and give way to any other. Of repeated
-    rows with the same key, all that carry the key that stays are kept.
+    rows with the same key, all that carry the key that stays are kept. An
+    empty table gives an empty one.
     """
     body = ascii_lower(F.coalesce(F.col(text), F.lit("")))
-    texts = docs.select(F.col(key).alias("id"), body.alias("body"))
-    index = build_index(texts, work_path(docs.sparkSession, "copies", unique=True), capacity)
-    found = texts.select("id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("digest"))
-    return found.join(index, ["key", "digest"]).select(
+    texts = docs.select(F.col(key).alias("id"), body.alias("body")).withColumn("key", F.xxhash64("body"))
+    bucket = bucket_of(texts, capacity)
+    index = build_index(texts, bucket, work_path(docs.sparkSession, "copies", unique=True))
+    found = texts.select("id", bucket.alias("bucket"), "key", F.sha2("body", 256).alias("digest"))
+    return found.join(index, ["bucket", "key", "digest"]).select(
         F.col("id").alias(key),
         "keep_id",
         "group_size",

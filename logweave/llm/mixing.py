@@ -12,17 +12,21 @@ scheduled and documents find their slot by a join.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Characters in a block; slots that all sources share in a cycle, roughly.
+# Characters in a block; slots in a cycle when weights follow from the sources' sizes.
 BLOCK_CHARS = 20_000
 CYCLE_SLOTS = 500
-# Each source is dealt over this many stretches, whose sizes are summed up apart.
-STRETCHES = 1024
+# A cycle for given weights has so many slots at most.
+MOST_SLOTS = 1 << 20
+# Each source is dealt over stretches of about so many rows, whose sizes are summed up apart.
+STRETCH_ROWS = 50_000
 
 
 def schedule(shares: dict[str, int]) -> list[str]:
@@ -47,16 +51,36 @@ def schedule(shares: dict[str, int]) -> list[str]:
     return order
 
 
-def slot_shares(chars: dict[str, int], weights: dict[str, float] | None, flatness: float, slots: int) -> dict[str, int]:
-    """Slots per cycle of each source, 1 at least."""
-    if weights is None:
-        weighed = {name: max(n, 1) ** flatness for name, n in chars.items()}
-    else:
-        weighed = {name: weights.get(name, min(weights.values(), default=1.0)) for name in chars}
+def own_shares(chars: dict[str, int], flatness: float, slots: int) -> dict[str, int]:
+    """Slots per cycle of each source by its size to the power of ``flatness``, 1 at least."""
+    weighed = {name: max(n, 1) ** flatness for name, n in chars.items()}
     total = sum(weighed.values())
     return {name: max(1, round(slots * w / total)) for name, w in weighed.items()}
 
 
+def exact_shares(weights: dict[str, float], most: int = MOST_SLOTS) -> dict[str, int]:
+    """The smallest whole numbers in proportion to ``weights``, read as the decimals they are written as.
+
+    If they add up to more than ``most``, the slots of ``most`` are dealt out by
+    largest remainder, 1 at least; a source is then less than one block off
+    after a whole cycle.
+    """
+    exact = {name: Fraction(str(w)) for name, w in weights.items()}
+    if any(w <= 0 for w in exact.values()):
+        raise ValueError("weights must be above 0")
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {name: int(w * scale) for name, w in exact.items()}
+    common = math.gcd(*whole.values())
+    total = sum(whole.values())
+    if total // max(common, 1) <= most:
+        return {name: n // common for name, n in whole.items()}
+    shares = {name: n * most // total for name, n in whole.items()}
+    by_rest = sorted(whole, key=lambda name: (-(whole[name] * most % total), name))
+    for name in by_rest[: most - sum(shares.values())]:
+        shares[name] += 1
+    return {name: max(1, n) for name, n in shares.items()}
+
+
 def mix_sources(
     docs: DataFrame,
     weights: dict[str, float] | None = None,
@@ -69,47 +93,52 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with their place in the mix: sort by ``slot``, then ``place``.
 
-    Weights are shares of characters by source name; sources not named get the
-    least weight given. Without weights a source weighs its characters to the
-    power of ``flatness``, which lifts small sources. Every row stays, once:
-    when a source is used up, its slots are empty and the others go on in
+    Weights are shares of characters by source name, kept exactly (see
+    ``exact_shares``). Sources not named get the least weight given. Without
+    weights a source weighs its characters to the power of ``flatness``, which
+    lifts small sources, rounded to whole ones of ``slots``. Every row stays,
+    once: when a source is used up, its slots are empty and the others go on in
     proportion. Within a source the order is shuffled by a hash of the key.
     Rows without source are a source of their own, NULL or empty texts take no
     room, and a text longer than a block keeps its source's next slots free.
-    Columns ``slot`` and ``place`` are replaced if ``docs`` has them. The
-    driver sees one row per source.
+    Columns ``slot`` and ``place`` are replaced if ``docs`` has them; all others
+    stay, whatever their names. An empty table gives an empty one. The driver
+    sees one row per source.
     """
+    stretches = docs.count() // STRETCH_ROWS + 1
     shuffled = F.xxhash64(F.col(key), F.lit("mix"))
-    rows = docs.drop("slot", "place").withColumns(
-        {
-            "_source": F.coalesce(F.col(source).cast("string"), F.lit("")),
-            "_stretch": F.pmod(shuffled, F.lit(STRETCHES)).cast("int"),
-            "_shuffled": shuffled,
-            "_chars": F.coalesce(F.char_length(text), F.lit(0)).cast("long"),
-        }
+    kept = [c for c in docs.columns if c not in ("slot", "place")]
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+        F.col(key).alias("key"),
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
+        F.pmod(shuffled, F.lit(stretches)).alias("stretch"),
+        shuffled.alias("shuffled"),
+        F.coalesce(F.char_length(text), F.lit(0)).cast("long").alias("chars"),
     )
     # Rows per source and stretch are summed in each task first; what is left is small.
-    stretches = rows.groupBy("_source", "_stretch").agg(F.sum("_chars").alias("chars")).checkpoint()
-    sizes = {r["_source"]: r["chars"] for r in stretches.groupBy("_source").agg(F.sum("chars").alias("chars")).collect()}
-    shares = slot_shares(sizes, weights, flatness, slots)
+    sizes = rows.groupBy("source", "stretch").agg(F.sum("chars").alias("chars")).checkpoint()
+    chars = {r["source"]: r["chars"] for r in sizes.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
+    if weights and chars:
+        shares = exact_shares({name: weights.get(name, min(weights.values())) for name in chars})
+    else:
+        shares = own_shares(chars, flatness, slots)
     turns: dict[str, int] = defaultdict(int)
     cycle = []
     for at, name in enumerate(schedule(shares)):
         cycle.append((name, turns[name], at, shares[name]))
         turns[name] += 1
-    cycle = docs.sparkSession.createDataFrame(cycle, "_source string, _turn long, _at long, _share long")
+    cycle = docs.sparkSession.createDataFrame(cycle, "source string, turn long, at long, share long")
 
     # Where a document starts within its source: the stretches before its own, and the documents before it there.
-    earlier = Window.partitionBy("_source").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stretches.select(
-        "_source", "_stretch", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("_before")
-    ).join(cycle.where("_turn = 0").select("_source", "_share"), "_source")
-    own = Window.partitionBy("_source", "_stretch").orderBy("_shuffled", key).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_within", F.coalesce(F.sum("_chars").over(own), F.lit(0))).join(starts, ["_source", "_stretch"])
-    block = F.floor(F.col("place") / block_chars)
-    rows = rows.withColumn("place", F.col("_before") + F.col("_within")).withColumns(
-        {"_cycle": F.floor(block / F.col("_share")), "_turn": block % F.col("_share")}
+    earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("source", "stretch", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before")).join(
+        cycle.where("turn = 0").select("source", "share"), "source"
     )
-    mixed = rows.drop("_share").join(cycle.drop("_share"), ["_source", "_turn"])
-    slot = F.col("_cycle") * sum(shares.values()) + F.col("_at")
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("slot", "place")], slot.alias("slot"), "place")
+    own = Window.partitionBy("source", "stretch").orderBy("shuffled", "key").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("within", F.coalesce(F.sum("chars").over(own), F.lit(0))).join(starts, ["source", "stretch"])
+    block = F.floor(F.col("place") / block_chars)
+    rows = rows.withColumn("place", F.col("before") + F.col("within")).withColumns({"cycle": F.floor(block / F.col("share")), "turn": block % F.col("share")})
+    mixed = rows.drop("share").join(cycle.drop("share"), ["source", "turn"])
+    slot = F.col("cycle") * sum(shares.values()) + F.col("at")
+    return mixed.select(*[F.col("row")[c].alias(c) for c in kept], slot.alias("slot"), "place")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from logweave.llm.exact_copies import MOST_DOUBLINGS, directory, find_copies
+from logweave.llm.exact_copies import bucket_of, build_index, directory, find_copies
 from tests.llm.helpers import documents
 
 
@@ -32,12 +32,23 @@ def test_null_and_repeated_keys(spark):
     assert find_copies(rows.limit(0)).count() == 0
 
 
+def test_equal_texts_meet_in_their_bucket_only(spark, tmp_path):
+    """Copies are found through the directory: where it names other buckets for equal keys, they stay apart."""
+    rows = [(i, f"text {i % 100}") for i in range(400)]
+    texts = spark.createDataFrame(rows, "id long, body string").withColumn("key", F.xxhash64("body"))
+    index = build_index(texts, bucket_of(texts, 10), str(tmp_path / "right"))
+    assert index.count() == 100 and index.select("bucket").distinct().count() > 5
+    assert index.groupBy("bucket").count().where("count > 10").count() == 0
+    wrong = F.when(F.col("id") < 200, 0).otherwise(1)
+    assert build_index(texts, wrong, str(tmp_path / "wrong")).count() == 200
+
+
 def test_directory_splits_overfull_buckets_only():
     assert set(directory({5: 10}, 10)) == {0}
-    size = 1 << MOST_DOUBLINGS
+    size = 1 << 12
     rng = random.Random(1)
     counts = {v: rng.randint(0, 9) for v in range(size)} | {7: 500}
-    buckets = directory(counts, 100)
+    buckets = directory(counts, 100, 12)
     held = defaultdict(int)
     for v, b in enumerate(buckets):
         held[b] += counts[v]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from logweave.llm.mixing import mix_sources, schedule
+from logweave.llm.mixing import exact_shares, mix_sources, schedule
 from tests.llm.helpers import documents
 
 
@@ -20,12 +20,28 @@ def test_schedule_stays_within_a_block():
         assert had == Counter(shares)
 
 
+def test_small_weights_are_exact():
+    weights = {"rare": 0.0005, "b": 0.3, "a": 0.6995}
+    shares = exact_shares(weights)
+    assert shares == {"rare": 1, "b": 600, "a": 1399}
+    order, had = schedule(shares), Counter()
+    for now in range(1, 50_001):
+        had[order[(now - 1) % len(order)]] += 1
+        assert all(abs(had[s] - w * now) < 1 + 1e-6 for s, w in weights.items())
+
+
+def test_weights_that_need_long_cycles():
+    weights = {"a": 0.123456789, "b": 0.876543211, "c": 1e-12}
+    shares = exact_shares(weights, 1000)
+    assert shares == {"a": 123, "b": 877, "c": 1}
+
+
 def test_mix_follows_weights_and_keeps_rows(spark):
     rng = random.Random(1)
     sources = [rng.choice(["a", "a", "a", "a", "b", "b", None]) for _ in range(3000)]
     texts = [rng.choice([None, "", "x" * rng.randint(1, 300)]) for _ in sources]
     texts[5] = "y" * 20_000
-    docs = documents(spark, texts, sources).withColumnRenamed("lang", "slot")
+    docs = documents(spark, texts, sources).withColumnRenamed("lang", "slot").withColumnRenamed("n_chars", "share")
     rows = mix_sources(docs, {"a": 2, "b": 1, "": 1}, block_chars=1000, slots=40).orderBy("slot", "place").collect()
     assert sorted(r.doc_id for r in rows) == list(range(1, 3001))
     sizes = Counter()
