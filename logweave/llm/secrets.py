@@ -2,7 +2,7 @@
 
 Keys and passwords follow each other's characters at random, words and
 identifiers don't. Two Markov models of neighbouring characters are counted,
-one on samples labelled as secrets and one on ordinary words. A string whose
+one on samples labelled as secrets and one on ordinary words, dates and numbers. A string whose
 log-likelihood ratio per character favours the first is reported. Spark has no function
 for the places of matches, so texts are split at them: the lengths of the
 pieces and of the matches give the places.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.text import bind, constant_array
@@ -27,7 +27,9 @@ FORMS = {
 KINDS = [*FORMS, "random"]
 
 # Strings that the models judge: long runs of letters, digits and signs used in keys, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+# UUIDs are as random as keys, but they name things and open none.
+UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9+/_-])"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?!{UUID})(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{16,}}"
 # Log-likelihood ratio per pair of characters from which a string counts as random.
 LEAST_RATIO = 0.5
 
@@ -121,16 +123,26 @@ def _followers(counts: list[int]) -> list[float]:
     return out
 
 
+def ordinary_numbers(spark: SparkSession) -> DataFrame:
+    """``value``: the dates of thirty years as file names and page addresses have them, and numbers as long."""
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int"))
+    forms = [F.date_format(day, form) for form in ("yyyy-MM-dd-", "/yyyy/MM/dd/", "yyyyMMdd_")]
+    # A multiplier spreads the numbers over all digits.
+    number = F.lpad((F.col("id") * 7_919_317 % 100_000_000).cast("string"), 8, "0")
+    return spark.range(30 * 365).select(F.explode(F.array(*forms, F.concat(number, F.lit("-")))).alias("value"))
+
+
 def samples_of(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Labelled strings from the texts themselves: values in a known secret form, and ordinary words.
+    """Labelled strings: values in a known secret form, and ordinary words of the texts, with dates and numbers.
 
     Words are those of letters and connecting signs, the stuff of identifiers;
-    each different word of a text counts once.
+    each different word of the texts counts once.
     """
     forms = [F.transform(matches(F.col(text), *form), lambda m: m["value"]) for form in FORMS.values()]
     secret = docs.select(F.explode(F.flatten(F.array(*forms))).alias("value"), F.lit(True).alias("secret"))
-    plain = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\S)[A-Za-z][a-z]*(?:[_-][A-Za-z]+)*(?!\S)"), F.lit(0)))).alias("value"))
-    return secret.unionByName(plain.groupBy("value").count().select("value", F.lit(False).alias("secret")))
+    plain = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\S)(?:[A-Z]+|[A-Za-z][a-z]*)(?:[_-][A-Za-z]+)*(?!\S)"), F.lit(0)))).alias("value"))
+    plain = plain.groupBy("value").count().select("value").unionByName(ordinary_numbers(docs.sparkSession))
+    return secret.unionByName(plain.select("value", F.lit(False).alias("secret")))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", found: str = "secrets") -> DataFrame:

@@ -40,11 +40,30 @@ def test_models_tell_random_strings_from_identifiers(spark):
     rng = random.Random(9)
     key = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=28))
     names = "the connection manager reads from another settings section and returns configuration elements over there version"
-    train = [f"password={key()} {names} {'_'.join(rng.sample(names.split(), 3))}" for _ in range(150)] + [None, ""]
+    prose = """In the early spring people from all over the country travel to the old town by the river where the best
+    market of the season opens on Saturday morning Farmers bring fresh vegetables cheese honey and flowers while musicians
+    play in front of the town hall Visitors often stay for several days because there is so much to see The photographer
+    who lives next to the station shows pictures of past festivals and sells postcards Children like the small zoo and the
+    steam engine which still runs on holidays NASA IBM USA HTML PDF IMAGE DRAFT""".replace("\n", " ")
+    train = [prose] + [f"password={key()} {names} {'_'.join(rng.sample(names.split(), 3))}" for _ in range(150)] + [None, ""]
     ratios = fit_models(samples_of(documents(spark, train)))
     keys = [f"see {key()} here" for _ in range(40)]
     identifiers = [f"see {'_'.join(rng.sample(names.split(), 3))}_{i % 9} here" for i in range(40)]
+    ordinary = [
+        "2024-05-12-release-notes",
+        "https://example.org/2024/05/12/spring-festival-photos",
+        "ISBN 978-3-16-148410-0",
+        "id 3f2b8c1e-9d47-4a6b-8e05-7c1d2f9ab364",
+        "IMG_20240512_183022_holiday",
+        "call 0049-30-1234567-89",
+    ]
+    assert [r.secrets for r in find_secrets(documents(spark, ordinary), ratios).collect()] == [[]] * len(ordinary)
     rows = find_secrets(documents(spark, keys + identifiers), ratios).orderBy("doc_id").collect()
     hits = [[(s.start, s.kind, s.end) for s in r.secrets] for r in rows]
     assert sum(h == [(4, "random", 32)] for h in hits[:40]) >= 38
     assert sum(bool(h) for h in hits[40:]) <= 1
+
+
+def test_empty_table(spark):
+    none = documents(spark, [])
+    assert find_secrets(none, fit_models(samples_of(none))).count() == 0
