@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.spread import spread_join
+from logweave.llm.spread import likely_members, spread_join
 from logweave.llm.stored import stored
 from logweave.llm.text import ascii_lower, bind, even_spaces
 from logweave.operators.staging import once
@@ -98,9 +98,9 @@ def near_repeats(lines: DataFrame, first: DataFrame) -> DataFrame:
     """
     parts = stored(first.select("hash", "first.doc", "first.number", F.explode("first.halves").alias("half")))
     common = stored(parts.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1"))
-    near = spread_join(parts, common, "half", "lines").groupBy("hash", "doc", "number").agg(F.collect_list("half").alias("shared"))
-    # A merge join at every size: the near lines grow with the collection. Rows may share a key, so the hash counts too.
-    near = lines.join(near.hint("merge"), ["hash", "doc", "number"]).dropDuplicates(["hash"])
+    near = stored(spread_join(parts, common, "half", "lines").groupBy("hash", "doc", "number").agg(F.collect_list("half").alias("shared")))
+    # Rows may share a key, so the hash counts too.
+    near = likely_members(lines, near, "hash").join(near.hint("merge"), ["hash", "doc", "number"]).dropDuplicates(["hash"])
     # Numbered in order of their places, lines are compared by one number.
     near = stored(near.orderBy("doc", "number").select(F.monotonically_increasing_id().alias("id"), "hash", "line", "shared"))
 
@@ -139,7 +139,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
     # One row per different line, with its first place; copies are reduced in each task.
     first = stored(lines.groupBy("hash").agg(F.min(F.struct("doc", "number", "halves")).alias("first"), F.count("*").alias("copies")))
     near = near_repeats(lines.where("line is not null").drop("halves"), first).withColumn("near", F.lit(True))
-    known = first.join(near, "hash", "left").where("copies > 1 or near")
+    known = first.join(near.hint("merge"), "hash", "left").where("copies > 1 or near")
     known = stored(known.select("hash", F.struct("first.doc", "first.number").alias("first"), "copies", F.coalesce("near", F.lit(False)).alias("near")))
     repeated = spread_join(lines.select("doc", "number", "hash"), known, "hash", "copies").where(F.col("near") | (F.struct("doc", "number") > F.col("first")))
     return repeated.groupBy(F.col("doc").alias(key)).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
