@@ -18,12 +18,12 @@ from logweave.operators.graph import components
 
 # No phrase goes beyond these characters.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
-_TO_BREAKS = bytes.maketrans(PIECE_ENDS, windows.BREAK * len(PIECE_ENDS))
+_TO_BREAKS = bytes.maketrans(PIECE_ENDS + b"\t", windows.BREAK * len(PIECE_ENDS) + b" ")
 
 
-def piece_words(text: bytes) -> list[bytes]:
-    """The words of a text, A to Z lower-cased, with a break at each piece end."""
-    return text.lower().translate(_TO_BREAKS).replace(windows.BREAK, b" %b " % windows.BREAK).split()
+def piece_words(text: bytes) -> bytes:
+    """A text with A to Z lower-cased, spaces between its words and a break at each piece end."""
+    return text.lower().translate(_TO_BREAKS)
 
 
 def count_phrases(
@@ -36,7 +36,7 @@ def count_phrases(
     has no words, and an empty table gives two empty ones.
     """
     texts = docs.select(F.coalesce(language, F.lit("und")).alias("group"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
-    frequent = windows.frequent_pairs(texts, piece_words, least)
+    frequent = windows.frequent_phrases(texts, piece_words, least)
     counted = stored(windows.window_counts(texts, piece_words, longest, frequent))
     total = counted.groupBy(F.col("group").alias("lang")).agg(F.sum("n").alias("n"))
     phrases = windows.phrase_counts(counted, longest, least)

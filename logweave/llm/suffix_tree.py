@@ -22,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +37,12 @@ COMMON = 1 << 18
 # Taken off each count, and left to the shorter context.
 DISCOUNT = 0.5
 
+_TO_SPACES = bytes.maketrans(b"\t\n\x0b\f\r", b" " * 5)
 
-def text_tokens(text: bytes) -> list[bytes]:
-    """The words of a text, A to Z lower-cased, between the two marks."""
-    return [START.encode(), *text.lower().split(), END.encode()]
+
+def text_tokens(text: bytes) -> bytes:
+    """A text with A to Z lower-cased and spaces between its words, between the two marks."""
+    return b"%b%b%b" % (START.encode(), text.lower().translate(_TO_SPACES), END.encode())
 
 
 @dataclass
@@ -47,7 +50,7 @@ class SuffixTree:
     """What ``score_texts`` needs; ``tokens`` is the number of tokens learnt from, ends included."""
 
     weights: DataFrame  # phrase, n, weight (of the tree), base (of the word alone), known (1, but 0 for START)
-    frequent: np.ndarray  # see windows.frequent_pairs
+    passing: windows.Passing  # all phrases of the tree pass, and few others
     depth: int
     tokens: int
     unseen: float  # weight of a word without a count
@@ -76,7 +79,7 @@ def fit_suffix_tree(texts: DataFrame, depth: int = 2, least: int = 20, divergenc
     table nothing is learnt: every word is unseen.
     """
     texts = texts.select(F.lit("").alias("group"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
-    frequent = windows.frequent_pairs(texts, text_tokens, least)
+    frequent = windows.frequent_phrases(texts, text_tokens, least, depth + 1)
     counted = stored(windows.window_counts(texts, text_tokens, depth + 1, frequent))
     phrases = stored(windows.phrase_counts(counted, depth + 1, least, least_single=1))
     predicted = F.col("phrase") != START
@@ -107,7 +110,22 @@ def fit_suffix_tree(texts: DataFrame, depth: int = 2, least: int = 20, divergenc
     table = reduce(DataFrame.unionByName, weights).select(
         "phrase", "n", "weight", F.when(single, F.col("own")).otherwise(0.0).alias("base"), (single & predicted).cast("int").alias("known")
     )
-    return SuffixTree(stored(table), frequent, depth, tokens, -math.log10(room))
+    table = stored(table)
+    return SuffixTree(table, tree_phrases(table, depth + 1), depth, tokens, -math.log10(room))
+
+
+def tree_phrases(weights: DataFrame, size: int) -> windows.Passing:
+    """What phrases of up to ``size`` tokens must pass to be among ``weights``."""
+
+    def counters(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, lot in windows.lots(batches, bytes):
+            first = np.flatnonzero(np.diff(lot.text, prepend=-1))
+            length = np.bincount(lot.text) - 1  # without the break
+            for words, (_, _, counter) in enumerate(lot.phrases(size, {}), 1):
+                yield counter[first[length == words]]
+
+    known = windows.reached(weights.select(F.col("phrase").cast("binary").alias("text")), counters, 1)
+    return dict.fromkeys(range(1, size + 1), known)
 
 
 def most_common(weights: DataFrame, most: int) -> pa.Table:
@@ -128,30 +146,40 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
     included, and ``base_score`` that by single words alone. A NULL text is an
     empty one, which has its end only.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((most_common(tree.weights, COMMON), tree.frequent))
-    depth = tree.depth
+    shared = docs.sparkSession.sparkContext.broadcast((most_common(tree.weights, COMMON), tree.passing))
+    depth, unseen_word = tree.depth, tree.unseen
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, frequent = shared.value
-        place = {phrase.encode(): i for i, phrase in enumerate(common["phrase"].to_pylist())}
+        common, passing = shared.value
+        words = pc.add(pc.count_substring(common["phrase"], " "), 1)
+        common = [common.filter(pc.equal(words, size)).combine_chunks() for size in range(1, depth + 2)]
         # Behind the common phrases' values stand those of any other, which are added later.
-        values = np.vstack([np.column_stack([common[name] for name in ("weight", "base", "known")]), np.zeros(3)])
+        values = [np.vstack([np.column_stack([c[name] for name in ("weight", "base", "known")]), np.zeros(3)]) for c in common]
         for rows, lot in windows.lots(batches, text_tokens):
             texts = len(rows)
-            sums, asked = np.zeros((3, texts)), [[] for _ in range(texts)]
-            for size, (on, kind) in enumerate(lot.phrases(depth + 1, frequent), 1):
+            sums, asked = np.zeros((3, texts)), []
+            for size, (on, kind, _) in enumerate(lot.phrases(depth + 1, passing), 1):
+                if size == 1:
+                    # Words that don't pass are not in the tree; the start always is, unless the tree is empty.
+                    unseen = np.bincount(lot.text[lot.whole & ~on], minlength=texts) * unseen_word
+                    sums[:2] += unseen
                 at = np.flatnonzero(on)
                 number, start = windows.distinct(kind, at)
-                phrases = [b" ".join(lot.tokens[i : i + size]) for i in start.tolist()]
-                known = np.array([place.get(phrase, -1) for phrase in phrases], dtype=np.int64)
+                phrases = lot.written(start, size)
+                known = pc.index_in(phrases, common[size - 1]["phrase"].combine_chunks()).fill_null(-1).to_numpy()
+                text = lot.text[at]
                 for i in range(3):
-                    sums[i] += np.bincount(lot.text[at], values[known, i][number], texts)
+                    sums[i] += np.bincount(text, values[size - 1][known, i][number], texts)
                 other = known[number] < 0
-                both, times = np.unique(lot.text[at][other] * len(phrases) + number[other], return_counts=True)
-                for one, n in zip(both.tolist(), times.tolist()):
-                    asked[one // len(phrases)].append((phrases[one % len(phrases)].decode(errors="replace"), n))
+                both, times = np.unique(text[other] * len(phrases) + number[other], return_counts=True)
+                asked.append((both // max(len(phrases), 1), phrases.take(pa.array(both % max(len(phrases), 1))), times))
+            of = np.concatenate([text for text, _, _ in asked])
+            order = pa.array(np.argsort(of, kind="stable"))
+            phrases = pa.concat_arrays([phrases for _, phrases, _ in asked]).take(order)
+            times = pa.array(np.concatenate([times for _, _, times in asked]), pa.int64()).take(order)
+            ends = np.append(0, np.cumsum(np.bincount(of, minlength=texts))).astype(np.int32)
+            asked = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([phrases, times], ["phrase", "n"]))
             n_tokens = pa.array(np.bincount(lot.text, minlength=texts) - 2, pa.int64())
-            asked = pa.array(asked, pa.list_(pa.struct([("phrase", pa.string()), ("n", pa.int64())])))
             columns = [rows.column("id"), rows.column("row"), n_tokens, *map(pa.array, sums), asked]
             yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n_tokens", "weight", "base", "known", "asked"])
 

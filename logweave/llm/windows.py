@@ -1,15 +1,16 @@
 """Counts of word windows over a whole collection, for phrases and language models.
 
 Every token starts one window of up to ``size`` tokens. A window ends early at
-a break and at a pair of tokens that occurs fewer than ``least`` times, since no
-frequent phrase spans either. So each phrase that occurs ``least`` times or more
-is the beginning of exactly as many windows, and rare text, most of any
-collection, shrinks to single words before anything is shuffled.
-
-Rare pairs are told by a table of counters of fixed size, to which all pairs are
-hashed. A counter is never below the count of a pair that it holds, so frequent
-pairs always pass. Beyond some billions of pairs more rare ones pass too: windows
-then take more room, and the counts stay the same.
+a break and where it would come to hold a pair of tokens (or a longer phrase, if
+these are told as well) that occurs fewer than ``least`` times, since no frequent
+phrase spans one. So each phrase that occurs ``least`` times or more is the
+beginning of exactly as many windows, and rare text, most of any collection,
+shrinks to single words before anything is shuffled.
+
+Rare phrases are told by a table of counters of fixed size, to which all phrases
+of one length are hashed. A counter is never below the count of a phrase that it
+holds, so frequent phrases always pass. Beyond some billions of phrases more rare
+ones pass too: windows then take more room, and the counts stay the same.
 """
 
 from __future__ import annotations
@@ -20,56 +21,88 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Stands between tokens that no window may join; never part of UTF-8 text.
 BREAK = b"\xff"
-# Pairs are hashed to 2^26 counters, moved in parts; their bits take 8 MB.
+# Bytes that are a token each, whatever stands beside them.
+_ALONE = np.isin(np.arange(256), list(b"\r\n" + BREAK))
+# Phrases are hashed to 2^26 counters, moved in parts; their bits take 8 MB.
 COUNTER_BITS = 26
 PARTS = 1024
 # Texts are worked on in lots of about so many bytes; a longer text is a lot of its own.
 LOT_BYTES = 4 << 20
 
-Tokens = Callable[[bytes], list[bytes]]
+# Writes a text so that spaces part its tokens; carriage returns, line feeds and BREAK are tokens of their own.
+Tokens = Callable[[bytes], bytes]
+# Bits of the counters that phrases must reach, by the phrases' number of tokens.
+Passing = dict[int, np.ndarray]
 
 
 class Lot:
     """Tokens of some texts as numbers: ``code`` into ``words``, with the text and its group at each token."""
 
-    def __init__(self, texts: list[list[bytes]], groups: list[str] | None = None):
-        length = [len(text) + 1 for text in texts]
-        self.tokens = [token for text in texts for token in (*text, BREAK)]
-        self.code, self.words = pd.factorize(np.array(self.tokens, dtype=object))
+    def __init__(self, texts: list[bytes], groups: list[str] | None = None):
+        data = np.frombuffer(BREAK.join([*texts, b""]), dtype=np.uint8)
+        alone, in_word = _ALONE[data], data != ord(" ")
+        begins = in_word.copy()
+        begins[1:] &= alone[1:] | alone[:-1] | ~in_word[:-1]
+        starts = np.append(np.flatnonzero(begins[in_word]), np.count_nonzero(in_word)).astype(np.int32)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data[in_word])]
+        tokens = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers).dictionary_encode()
+        self.code, self.words = tokens.indices.to_numpy().astype(np.int64), tokens.dictionary
+        ends = np.searchsorted(np.flatnonzero(begins), np.cumsum([len(text) + 1 for text in texts]))
+        length = np.diff(ends, prepend=0)
         self.text = np.repeat(np.arange(len(texts)), length)
         group, self.groups = pd.factorize(np.array(groups or [""] * len(texts), dtype=object))
         self.group = np.repeat(group, length)
-        self.whole = np.array(self.words != BREAK, dtype=bool)[self.code]
+        self.whole = pc.not_equal(self.words, BREAK).to_numpy(zero_copy_only=False)[self.code]
 
-    def counters(self) -> tuple[np.ndarray, np.ndarray]:
-        """Which tokens start a pair, and the counter of each of these pairs."""
-        first = np.flatnonzero(self.whole[:-1] & self.whole[1:])
-        word = pd.util.hash_array(self.words, categorize=False)[self.code]
-        group = pd.util.hash_array(self.groups, categorize=False)[self.group]
-        mixed = (word[first] * np.uint64(0x9E3779B97F4A7C15) + word[first + 1]) ^ group[first]
-        return first, (mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - COUNTER_BITS)
+    def phrases(self, size: int, passing: Passing) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For 1 to ``size`` tokens: at which tokens a phrase of that length starts, the kind of each token's window so far, and its counter.
 
-    def phrases(self, size: int, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For 1 to ``size`` tokens: at which tokens a phrase of that length starts, and the kind of each token's window so far.
-
-        Windows are of one kind if they are equal; those that ended stay apart
-        from those that went on.
+        Phrases must pass, and so must all parts of them. Windows are of one kind
+        if they are equal; those that ended stay apart from those that went on.
         """
-        first, counter = self.counters()
-        joined = np.zeros(len(self.code) + size, dtype=bool)
-        joined[first] = frequent[counter >> np.uint64(3)] >> (counter & np.uint64(7)).astype(np.uint8) & 1
-        code = np.append(self.code, np.zeros(size, dtype=self.code.dtype))
-        on, kind = self.whole.copy(), self.group * len(self.words) + self.code
-        yield on, kind
-        for ahead in range(1, size):
-            on = on & joined[ahead - 1 : ahead - 1 + len(on)]
-            kind = pd.factorize(kind)[0] * (len(self.words) + 1) + np.where(on, code[ahead : ahead + len(on)] + 1, 0)
-            yield on, kind
+        word = hashes(self.words)[self.code]
+        mixed = word ^ pd.util.hash_array(self.groups, categorize=False)[self.group]
+        on, kind, kinds = self.whole, self.group * len(self.words) + self.code, len(self.groups) * len(self.words)
+        for length in range(1, size + 1):
+            if length > 1:
+                on = on & np.append(on[1:], False)
+                mixed = mixed * np.uint64(0x9E3779B97F4A7C15)
+                mixed[: 1 - length] += word[length - 1 :]
+            counter = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - COUNTER_BITS)
+            if length in passing:
+                at = np.flatnonzero(on)
+                of = counter[at]
+                on = on.copy()
+                on[at] = passing[length][of >> np.uint64(3)] >> (of & np.uint64(7)).astype(np.uint8) & 1
+            if length > 1:
+                if kinds * (len(self.words) + 1) >= 1 << 63:
+                    kind, different = pd.factorize(kind)
+                    kinds = len(different)
+                kind, kinds = kind * (len(self.words) + 1), kinds * (len(self.words) + 1)
+                at = np.flatnonzero(on)
+                kind[at] += self.code[at + length - 1] + 1
+            yield on, kind, counter
+
+    def written(self, start: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` tokens that start at the tokens ``start``, joined by spaces."""
+        parts = [self.words.take(pa.array(self.code[start + i])) for i in range(length)]
+        return pc.binary_join_element_wise(*parts, b" ").cast(pa.string(), safe=False)
+
+
+def hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit number for each of ``words``, none of them empty, from its bytes and their places."""
+    starts = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset : words.offset + len(words) + 1]
+    length = np.diff(starts)
+    powers = np.cumprod(np.full(length.max(initial=0), 0x100000001B3, dtype=np.uint64))
+    place = np.arange(starts[0], starts[-1]) - np.repeat(starts[:-1], length)
+    data = np.frombuffer(words.buffers()[2], dtype=np.uint8)[starts[0] : starts[-1]]
+    return np.add.reduceat((data + np.uint64(1)) * powers[place], starts[:-1] - starts[0])
 
 
 def distinct(kind: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,17 +127,17 @@ def lots(batches: Iterable[pa.RecordBatch], tokens: Tokens) -> Iterator[tuple[pa
                 texts, start, size = [], end, 0
 
 
-def frequent_pairs(texts: DataFrame, tokens: Tokens, least: int) -> np.ndarray:
-    """Bits of the counters that reach ``least`` pairs; 8 MB, whatever the size of ``texts`` (see ``window_counts``)."""
+def reached(rows: DataFrame, counters: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], least: int) -> np.ndarray:
+    """Bits of the counters that ``counters`` names ``least`` times over all ``rows``; 8 MB, whatever their number."""
     least = min(least, 255)
 
     def add(table: np.ndarray, at: np.ndarray | slice, number: np.ndarray) -> None:
-        table[at] = np.minimum(table[at].astype(np.int64) + number, least)
+        table[at] = np.minimum(table[at] + np.minimum(number, least).astype(np.uint16), least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
-        for _, lot in lots(batches, tokens):
-            add(table, *np.unique(lot.counters()[1].astype(np.int64), return_counts=True))
+        for named in counters(batches):
+            add(table, *np.unique(named.astype(np.uint32), return_counts=True))
         for part, counts in enumerate(table.reshape(PARTS, -1)):
             if counts.any():
                 yield pa.RecordBatch.from_pydict({"part": [part], "counts": [zlib.compress(counts.tobytes(), 1)]})
@@ -120,32 +153,50 @@ def frequent_pairs(texts: DataFrame, tokens: Tokens, least: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"part": [part], "counts": [bits]})
 
     schema = "part long, counts binary"
-    summed = texts.mapInArrow(count, schema).repartition("part").mapInArrow(total, schema)
+    summed = rows.mapInArrow(count, schema).repartition("part").mapInArrow(total, schema)
     bits = np.zeros((PARTS, (1 << COUNTER_BITS) // PARTS // 8), dtype=np.uint8)
     for part, counts in summed.collect():
         bits[part] = np.frombuffer(counts, dtype=np.uint8)
     return bits.reshape(-1)
 
 
-def window_counts(texts: DataFrame, tokens: Tokens, size: int, frequent: np.ndarray) -> DataFrame:
+def frequent_phrases(texts: DataFrame, tokens: Tokens, least: int, size: int = 2) -> Passing:
+    """What phrases of 2 to ``size`` tokens must pass to occur ``least`` times; reads ``texts`` (see ``window_counts``) once for each length."""
+    passing: Passing = {}
+    for length in range(2, size + 1):
+        shared = texts.sparkSession.sparkContext.broadcast(passing)
+
+        def counters(batches: Iterator[pa.RecordBatch], length: int = length, shared=shared) -> Iterator[np.ndarray]:
+            for _, lot in lots(batches, tokens):
+                *_, (on, _, counter) = lot.phrases(length, shared.value)
+                yield counter[on]
+
+        passing = {**passing, length: reached(texts, counters, least)}
+    return passing
+
+
+def window_counts(texts: DataFrame, tokens: Tokens, size: int, frequent: Passing) -> DataFrame:
     """``group``, ``phrase`` and ``n``: how many windows of a group read ``phrase`` (joined by spaces).
 
     ``texts`` has a ``group`` and a ``text`` (its bytes), neither NULL. ``tokens``
     cuts a text into tokens, with BREAK between those that must stay apart.
-    ``frequent`` are the bits of ``frequent_pairs`` over the same texts.
+    ``frequent`` is from ``frequent_phrases`` over the same texts.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lot in lots(batches, tokens):
             length = np.zeros(len(lot.code), dtype=np.int64)
-            for on, kind in lot.phrases(size, shared.value):
+            for on, kind, _ in lot.phrases(size, shared.value):
                 length += on
             number, start = distinct(kind, np.flatnonzero(lot.whole))
-            phrases = [b" ".join(lot.tokens[i : i + n]) for i, n in zip(start.tolist(), length[start].tolist())]
-            groups = pa.array(lot.groups, pa.string()).take(pa.array(lot.group[start]))
-            columns = [groups, pa.array(phrases, pa.binary()).cast(pa.string(), safe=False), pa.array(np.bincount(number), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["group", "phrase", "n"])
+            times = np.bincount(number, minlength=len(start))
+            for words in range(1, size + 1):
+                chosen = length[start] == words
+                at = start[chosen]
+                groups = pa.array(lot.groups, pa.string()).take(pa.array(lot.group[at]))
+                columns = [groups, lot.written(at, words), pa.array(times[chosen], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "phrase", "n"])
 
     counted = texts.mapInArrow(count, "group string, phrase string, n long")
     return counted.groupBy("group", "phrase").agg(F.sum("n").alias("n"))
