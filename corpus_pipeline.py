@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, sorted by their place in the mix."""
-    return mixing.mix_sources(docs).orderBy("slot", "place").select(docs.columns)
+    return mixing.mix_sources(docs).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +44,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Files are read in no certain order, so the mix, which depends on the documents
     alone, is worked out once more and its places stay with the rows.
     """
-    mixed = mixing.mix_sources(docs).orderBy("slot", "place")
-    return bpe.encode_documents(mixed, queries.rank_file()).select(
+    return bpe.encode_documents(mixing.mix_sources(docs), queries.rank_file()).select(
         "slot", "place", "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
     )
 

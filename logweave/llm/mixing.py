@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from logweave.llm.stored import stored
+
 # Characters in a block; slots in a cycle when weights follow from the sources' sizes.
 BLOCK_CHARS = 20_000
 CYCLE_SLOTS = 500
@@ -104,20 +106,25 @@ def mix_sources(
     Columns ``slot`` and ``place`` are replaced if ``docs`` has them; all others
     stay, whatever their names. An empty table gives an empty one. The driver
     sees one row per source.
+
+    The result is in the order of the mix. Places are worked out on the lengths of
+    the texts, so a document moves once, to its part of the mix. Where keys
+    repeat, documents are sorted once more.
     """
-    stretches = docs.count() // STRETCH_ROWS + 1
-    shuffled = F.xxhash64(F.col(key), F.lit("mix"))
+    spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("slot", "place")]
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+        *[F.col(f"`{c}`").alias(f"kept{i}") for i, c in enumerate(kept)],
         F.col(key).alias("key"),
         F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
-        F.pmod(shuffled, F.lit(stretches)).alias("stretch"),
-        shuffled.alias("shuffled"),
+        F.xxhash64(F.col(key), F.lit("mix")).alias("shuffled"),
         F.coalesce(F.char_length(text), F.lit(0)).cast("long").alias("chars"),
     )
+    lengths = stored(rows.select("source", "shuffled", "chars"))
+    stretch = F.pmod("shuffled", F.lit(lengths.count() // STRETCH_ROWS + 1))
+    rows, lengths = rows.withColumn("stretch", stretch), lengths.withColumn("stretch", stretch)
     # Rows per source and stretch are summed in each task first; what is left is small.
-    sizes = rows.groupBy("source", "stretch").agg(F.sum("chars").alias("chars")).checkpoint()
+    sizes = stored(lengths.groupBy("source", "stretch").agg(F.sum("chars").alias("chars")))
     chars = {r["source"]: r["chars"] for r in sizes.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
     if weights and chars:
         shares = exact_shares({name: weights.get(name, min(weights.values())) for name in chars})
@@ -128,17 +135,38 @@ def mix_sources(
     for at, name in enumerate(schedule(shares)):
         cycle.append((name, turns[name], at, shares[name]))
         turns[name] += 1
-    cycle = docs.sparkSession.createDataFrame(cycle, "source string, turn long, at long, share long")
+    cycle = spark.createDataFrame(cycle, "source string, turn long, at long, share long")
+
+    def with_slot(placed: DataFrame) -> DataFrame:
+        block = F.floor(F.col("place") / block_chars)
+        placed = placed.join(F.broadcast(cycle.where("turn = 0").select("source", "share")), "source")
+        placed = placed.withColumns({"cycle": F.floor(block / F.col("share")), "turn": block % F.col("share")}).drop("share")
+        slot = F.col("cycle") * sum(shares.values()) + F.col("at")
+        return placed.join(F.broadcast(cycle.drop("share")), ["source", "turn"]).withColumn("slot", slot)
 
     # Where a document starts within its source: the stretches before its own, and the documents before it there.
     earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("source", "stretch", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before")).join(
-        cycle.where("turn = 0").select("source", "share"), "source"
-    )
-    own = Window.partitionBy("source", "stretch").orderBy("shuffled", "key").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("within", F.coalesce(F.sum("chars").over(own), F.lit(0))).join(starts, ["source", "stretch"])
-    block = F.floor(F.col("place") / block_chars)
-    rows = rows.withColumn("place", F.col("before") + F.col("within")).withColumns({"cycle": F.floor(block / F.col("share")), "turn": block % F.col("share")})
-    mixed = rows.drop("share").join(cycle.drop("share"), ["source", "turn"])
-    slot = F.col("cycle") * sum(shares.values()) + F.col("at")
-    return mixed.select(*[F.col("row")[c].alias(c) for c in kept], slot.alias("slot"), "place")
+    starts = sizes.select("source", "stretch", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before"))
+    own = Window.partitionBy("source", "stretch").orderBy("shuffled")
+    placed = lengths.withColumns({
+        "within": F.coalesce(F.sum("chars").over(own.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "again": F.lag("shuffled").over(own) == F.col("shuffled"),
+    }).join(starts, ["source", "stretch"])
+    placed = with_slot(placed.withColumn("place", F.col("before") + F.col("within")))
+
+    # The mix is cut into parts; each holds one run of a stretch's documents, told by its first hash.
+    parts = placed.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "slot", "place")
+    parts = parts.withColumn("part", F.spark_partition_id()).groupBy("source", "stretch", "part")
+    parts = parts.agg(F.min("shuffled").alias("first"), F.min("place").alias("start"), F.max("again").alias("again"))
+    following = F.lead("first").over(Window.partitionBy("source", "stretch").orderBy("part"))
+    parts = stored(parts.withColumn("following", following))
+    in_run = (F.col("shuffled") >= F.col("first")) & (F.col("following").isNull() | (F.col("shuffled") < F.col("following")))
+    rows = rows.join(parts.drop("again"), ["source", "stretch"]).where(in_run).drop("first", "following")
+
+    run = Window.partitionBy("part", "source", "stretch").orderBy("shuffled", "key").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum("chars").over(run), F.lit(0))
+    mixed = with_slot(rows.repartitionByRange("part").withColumn("place", F.col("start") + within))
+    # Documents with one key stay together, and the last of them may belong to a later part.
+    repeated = parts.agg(F.max("again")).first()[0]
+    mixed = mixed.orderBy("slot", "place") if repeated else mixed.sortWithinPartitions("slot", "place")
+    return mixed.select(*[F.col(f"kept{i}").alias(c) for i, c in enumerate(kept)], "slot", "place")

@@ -62,3 +62,20 @@ def test_odd_tables(spark):
     assert mix_sources(documents(spark, [])).count() == 0
     twice = documents(spark, ["a", "b"]).union(documents(spark, ["a", None]))
     assert mix_sources(twice).count() == 4
+
+
+def test_documents_move_once_into_order(spark):
+    rng = random.Random(3)
+    texts = ["x" * rng.randint(0, 3000) for _ in range(2000)]
+    docs = documents(spark, texts, [rng.choice("aaab") for _ in texts]).repartition(5).localCheckpoint()
+    mixed = mix_sources(docs, block_chars=5000)
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and plan.count("Exchange hashpartitioning") == 0
+    for some, number in ((mixed, 2000), (mix_sources(docs.union(docs), block_chars=5000), 4000)):  # keys repeat in the second
+        rows = some.collect()
+        assert [(r.slot, r.place) for r in rows] == sorted((r.slot, r.place) for r in rows)
+        room = Counter()
+        for r in rows:  # each source's documents follow one another without gaps
+            assert r.place == room[r.source]
+            room[r.source] += len(r.text)
+        assert len(rows) == number
