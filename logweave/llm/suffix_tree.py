@@ -172,32 +172,35 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
                     sums[i] += np.bincount(text, values[size - 1][known, i][number], texts)
                 other = known[number] < 0
                 both, times = np.unique(text[other] * len(phrases) + number[other], return_counts=True)
-                asked.append((both // max(len(phrases), 1), phrases.take(pa.array(both % max(len(phrases), 1))), times))
-            of = np.concatenate([text for text, _, _ in asked])
-            order = pa.array(np.argsort(of, kind="stable"))
-            phrases = pa.concat_arrays([phrases for _, phrases, _ in asked]).take(order)
-            times = pa.array(np.concatenate([times for _, _, times in asked]), pa.int64()).take(order)
-            ends = np.append(0, np.cumsum(np.bincount(of, minlength=texts))).astype(np.int32)
-            asked = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([phrases, times], ["phrase", "n"]))
+                of, which = (pa.array(part) for part in np.divmod(both, max(len(phrases), 1)))
+                asked.append((rows.column("id").take(of), phrases.take(which), pa.array(times, pa.int64())))
             n_tokens = pa.array(np.bincount(lot.text, minlength=texts) - 2, pa.int64())
-            columns = [rows.column("id"), rows.column("row"), n_tokens, *map(pa.array, sums), asked]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n_tokens", "weight", "base", "known", "asked"])
+            whole = pa.StructArray.from_arrays([rows.column("row"), n_tokens, *map(pa.array, sums)], ["row", "n_tokens", "weight", "base", "known"])
+            nothing = pa.nulls(texts, pa.string()), pa.array(np.zeros(texts, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([rows.column("id"), whole, *nothing], ["id", "whole", "phrase", "n"])
+            for ids, phrases, times in asked:
+                yield pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), whole.type), phrases, times], ["id", "whole", "phrase", "n"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*keep).alias("row"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
-    kept = T.StructType([*rows.select("id", "row").schema])
-    for name in ("n_tokens", "weight", "base", "known"):
-        kept = kept.add(name, "long" if name == "n_tokens" else "double")
-    asked_type = T.ArrayType(T.StructType([T.StructField("phrase", T.StringType()), T.StructField("n", T.LongType())]))
-    scored = stored(rows.mapInArrow(score, kept.add("asked", asked_type)))
-
-    asked = scored.select("id", F.explode("asked").alias("x")).select("id", "x.*").join(tree.weights.drop("n"), "phrase", "left")
-    unseen = F.when(~F.col("phrase").contains(" "), tree.unseen).otherwise(0.0)
-    rest = asked.groupBy("id").agg(
-        F.sum(F.col("n") * F.coalesce("weight", unseen)).alias("weight_rest"),
-        F.sum(F.col("n") * F.coalesce("base", unseen)).alias("base_rest"),
-        F.sum(F.col("n") * F.coalesce("known", F.lit(0))).alias("known_rest"),
+    whole = T.StructType([rows.schema["row"], T.StructField("n_tokens", T.LongType())])
+    for name in ("weight", "base", "known"):
+        whole = whole.add(name, "double")
+    # One row for each text, and one for each of its phrases that is still to be looked up.
+    asked = rows.mapInArrow(score, T.StructType([rows.schema["id"]]).add("whole", whole).add("phrase", "string").add("n", "long"))
+    # Phrases move as hashes of 64 bits: among 100 million, two are alike once in some thousand collections.
+    # The rows of texts, which ask for nothing, are spread by their ids.
+    asked = asked.select(
+        "id", "whole", "n", F.xxhash64(F.coalesce("phrase", F.col("id").cast("string"))).alias("key"), F.contains("phrase", F.lit(" ")).alias("several")
     )
-    whole = lambda name: F.col(name) + F.coalesce(f"{name}_rest", F.lit(0))
-    return scored.drop("asked").join(rest, "id", "left").select(
-        "row.*", "n_tokens", whole("known").cast("long").alias("n_known"), whole("base").alias("base_score"), whole("weight").alias("score")
+    weights = tree.weights.select(F.xxhash64("phrase").alias("key"), "weight", "base", "known")
+    unseen = F.when(F.col("several"), 0.0).otherwise(tree.unseen)
+    summed = asked.join(weights, "key", "left").groupBy("id").agg(
+        F.first("whole", ignorenulls=True).alias("whole"),
+        F.sum(F.col("n") * F.coalesce("weight", unseen)).alias("weight"),
+        F.sum(F.col("n") * F.coalesce("base", unseen)).alias("base"),
+        F.sum(F.col("n") * F.coalesce("known", F.lit(0))).alias("known"),
+    )
+    total = lambda name: F.col(f"whole.{name}") + F.col(name)
+    return summed.select(
+        "whole.row.*", "whole.n_tokens", total("known").cast("long").alias("n_known"), total("base").alias("base_score"), total("weight").alias("score")
     )

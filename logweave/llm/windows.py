@@ -127,11 +127,24 @@ def lots(batches: Iterable[pa.RecordBatch], tokens: Tokens) -> Iterator[tuple[pa
                 texts, start, size = [], end, 0
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Up to 2^16 counters, most of them zero, as the steps between the others and their counts."""
+    at = np.flatnonzero(counts)
+    step = np.diff(at, prepend=0)
+    return zlib.compress(np.concatenate([step & 255, step >> 8, counts[at]]).astype(np.uint8).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the counters that aren't zero, and their counts."""
+    low, high, counts = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(3, -1)
+    return np.cumsum(low + high.astype(np.int64) * 256), counts
+
+
 def reached(rows: DataFrame, counters: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], least: int) -> np.ndarray:
     """Bits of the counters that ``counters`` names ``least`` times over all ``rows``; 8 MB, whatever their number."""
     least = min(least, 255)
 
-    def add(table: np.ndarray, at: np.ndarray | slice, number: np.ndarray) -> None:
+    def add(table: np.ndarray, at: np.ndarray, number: np.ndarray) -> None:
         table[at] = np.minimum(table[at] + np.minimum(number, least).astype(np.uint16), least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,14 +153,14 @@ def reached(rows: DataFrame, counters: Callable[[Iterator[pa.RecordBatch]], Iter
             add(table, *np.unique(named.astype(np.uint32), return_counts=True))
         for part, counts in enumerate(table.reshape(PARTS, -1)):
             if counts.any():
-                yield pa.RecordBatch.from_pydict({"part": [part], "counts": [zlib.compress(counts.tobytes(), 1)]})
+                yield pa.RecordBatch.from_pydict({"part": [part], "counts": [packed(counts)]})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 table = tables.setdefault(part, np.zeros((1 << COUNTER_BITS) // PARTS, dtype=np.uint8))
-                add(table, slice(None), np.frombuffer(zlib.decompress(counts.as_py()), dtype=np.uint8))
+                add(table, *unpacked(counts.as_py()))
         for part, table in tables.items():
             bits = np.packbits(table >= least, bitorder="little").tobytes()
             yield pa.RecordBatch.from_pydict({"part": [part], "counts": [bits]})

@@ -86,6 +86,16 @@ def test_equals_model_by_hand(spark, texts, common, monkeypatch):
             assert row.score == pytest.approx(model.score(some[row.doc_id - 1], 2))
 
 
+def test_lookups_are_not_stored(spark, texts, monkeypatch):
+    docs = documents(spark, texts)
+    tree = fit_suffix_tree(docs, least=4)
+    written = []
+    monkeypatch.setattr(suffix_tree, "COMMON", 4)
+    monkeypatch.setattr(suffix_tree, "stored", lambda df: written.append(df) or df)
+    assert score_texts(docs, tree, ["doc_id"]).count() == len(texts)
+    assert not written
+
+
 def test_states_sum_to_one(texts):
     model = ByHand(texts, 2, 4, 0.01)
     for context in model.states:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from logweave.llm import windows
 from logweave.llm.suffix_tree import END, START, text_tokens
 
@@ -24,3 +26,14 @@ def test_tokens_of_odd_texts():
     for i, text in enumerate(texts):
         want = [start, *text.encode().lower().split(), end, windows.BREAK]
         assert [words[code] for code in lot.code[lot.text == i]] == want
+
+
+def test_sparse_counters_take_little_room():
+    counts = np.zeros(1 << 16, dtype=np.uint8)
+    counts[[0, 1, 300, -1]] = 1, 255, 7, 20
+    for case in (counts, counts[::-1], np.ones_like(counts), np.eye(1, 1 << 16, (1 << 16) - 1, dtype=np.uint8)[0]):
+        restored = np.zeros_like(counts)
+        at, number = windows.unpacked(windows.packed(case))
+        restored[at] = number
+        assert (restored == case).all()
+    assert len(windows.packed(counts)) < 30
