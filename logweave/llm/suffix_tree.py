@@ -153,8 +153,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
         common, passing = shared.value
         words = pc.add(pc.count_substring(common["phrase"], " "), 1)
         common = [common.filter(pc.equal(words, size)).combine_chunks() for size in range(1, depth + 2)]
-        # Behind the common phrases' values stand those of any other, which are added later.
-        values = [np.vstack([np.column_stack([c[name] for name in ("weight", "base", "known")]), np.zeros(3)]) for c in common]
+        # Behind the common phrases' values stand those of one that the tree doesn't know; what others have beyond these is added later.
+        unknown = [(unseen_word, unseen_word, 0)] + [(0, 0, 0)] * depth
+        values = [np.vstack([np.column_stack([c[name] for name in ("weight", "base", "known")]), u]) for c, u in zip(common, unknown)]
         for rows, lot in windows.lots(batches, text_tokens):
             texts = len(rows)
             sums, asked = np.zeros((3, texts)), []
@@ -189,15 +190,13 @@ def score_texts(docs: DataFrame, tree: SuffixTree, keep: list[str], text: str =
     asked = rows.mapInArrow(score, T.StructType([rows.schema["id"]]).add("whole", whole).add("phrase", "string").add("n", "long"))
     # Phrases move as hashes of 64 bits: among 100 million, two are alike once in some thousand collections.
     # The rows of texts, which ask for nothing, are spread by their ids.
-    asked = asked.select(
-        "id", "whole", "n", F.xxhash64(F.coalesce("phrase", F.col("id").cast("string"))).alias("key"), F.contains("phrase", F.lit(" ")).alias("several")
-    )
-    weights = tree.weights.select(F.xxhash64("phrase").alias("key"), "weight", "base", "known")
-    unseen = F.when(F.col("several"), 0.0).otherwise(tree.unseen)
+    asked = asked.select("whole", "n", "id", F.xxhash64(F.coalesce("phrase", F.col("id").cast("string"))).alias("key"))
+    unseen = F.when(F.contains("phrase", F.lit(" ")), 0.0).otherwise(tree.unseen)
+    weights = tree.weights.select(F.xxhash64("phrase").alias("key"), (F.col("weight") - unseen).alias("weight"), (F.col("base") - unseen).alias("base"), "known")
     summed = asked.join(weights, "key", "left").groupBy("id").agg(
         F.first("whole", ignorenulls=True).alias("whole"),
-        F.sum(F.col("n") * F.coalesce("weight", unseen)).alias("weight"),
-        F.sum(F.col("n") * F.coalesce("base", unseen)).alias("base"),
+        F.sum(F.col("n") * F.coalesce("weight", F.lit(0.0))).alias("weight"),
+        F.sum(F.col("n") * F.coalesce("base", F.lit(0.0))).alias("base"),
         F.sum(F.col("n") * F.coalesce("known", F.lit(0))).alias("known"),
     )
     total = lambda name: F.col(f"whole.{name}") + F.col(name)

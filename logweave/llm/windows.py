@@ -25,6 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.stored import shuffles_freed
+
 # Stands between tokens that no window may join; never part of UTF-8 text.
 BREAK = b"\xff"
 # Bytes that are a token each, whatever stands beside them.
@@ -166,9 +168,10 @@ def reached(rows: DataFrame, counters: Callable[[Iterator[pa.RecordBatch]], Iter
             yield pa.RecordBatch.from_pydict({"part": [part], "counts": [bits]})
 
     schema = "part long, counts binary"
-    summed = rows.mapInArrow(count, schema).repartition("part").mapInArrow(total, schema)
     bits = np.zeros((PARTS, (1 << COUNTER_BITS) // PARTS // 8), dtype=np.uint8)
-    for part, counts in summed.collect():
+    with shuffles_freed(rows.sparkSession):
+        summed = rows.mapInArrow(count, schema).repartition("part").mapInArrow(total, schema).collect()
+    for part, counts in summed:
         bits[part] = np.frombuffer(counts, dtype=np.uint8)
     return bits.reshape(-1)
 
