@@ -36,7 +36,7 @@ def count_phrases(
     has no words, and an empty table gives two empty ones.
     """
     texts = docs.select(F.coalesce(language, F.lit("und")).alias("group"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
-    frequent = windows.frequent_phrases(texts, piece_words, least)
+    frequent = windows.frequent_phrases(texts, piece_words, least, longest)
     counted = stored(windows.window_counts(texts, piece_words, longest, frequent))
     total = counted.groupBy(F.col("group").alias("lang")).agg(F.sum("n").alias("n"))
     phrases = windows.phrase_counts(counted, longest, least)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from logweave.llm import collocations as module
 from logweave.llm.collocations import collocations, count_phrases, fixed_passages
 from tests.llm.helpers import SCHEMA, documents
 
@@ -53,6 +54,16 @@ def test_equals_counts_by_hand(spark):
         assert sorted(map(tuple, got.collect())) == by_hand(rows, 5, best)
 
 
+def test_rare_long_phrases_are_cut_before_they_are_counted(spark, monkeypatch):
+    # Every pair is frequent, but "a b c" and "b c d" are not.
+    texts = ["a b"] * 5 + ["b c"] * 5 + ["c d"] * 5 + ["a b c d"]
+    tables, stored = [], module.stored
+    monkeypatch.setattr(module, "stored", lambda df: tables.append(stored(df)) or tables[-1])
+    phrases, _ = count_phrases(documents(spark, texts), least=4)
+    assert {r.phrase for r in tables[0].collect()} == {"a b", "b c", "c d", "b", "c", "d"}
+    assert {r.phrase: r.a for r in phrases.collect()} == {"a b": 6, "b c": 6, "c d": 6, "a": 6, "b": 11, "c": 11, "d": 6}
+
+
 def test_fixed_passage_is_found_whole(spark):
     passage = "the quick brown fox jumps over the lazy dog again"
     docs = documents(spark, [f"{i} {passage} {i}" for i in range(40)])
